@@ -1,0 +1,51 @@
+"""Cutting a sort order into slices, so that a window over all rows can run in parallel.
+
+A window without a partition key, or with a hot one, sorts its rows in a single task. Instead, a
+fixed number of rows are drawn as cuts, and each row finds the slice between two cuts that it
+falls into. The window then runs per slice, and a table with one row per slice carries over what
+came before. The cuts only balance the work; any cuts give the same result.
+
+The pieces are SQL, so that a catalog view can use them as well as a DataFrame.
+"""
+
+from pyspark.sql import SparkSession
+
+from starhouse.session import shuffle_width
+
+# Slices between random cuts differ in size; several per task even that out.
+SLICES_PER_TASK = 16
+# The upper bound on the cuts and on the per-slice table, which are both sent to every task.
+MAX_CUTS = 2**16 - 1
+
+
+def cut_count(spark: SparkSession) -> int:
+    """How many cuts keep all tasks of a shuffle busy."""
+    return min(SLICES_PER_TASK * shuffle_width(spark) - 1, MAX_CUTS)
+
+
+def cuts_sql(relation: str, sort_key: str, count: int) -> str:
+    """A query for one sorted array of up to ``count`` values of ``sort_key``.
+
+    They are the values with the smallest hashes. Unlike a random sample, that is the same set
+    however often and on whichever executors the query is evaluated.
+    """
+    return f"""
+        SELECT sort_array(collect_list(cut))
+        FROM (SELECT {sort_key} AS cut FROM {relation} ORDER BY xxhash64(cut), cut LIMIT {count})
+    """
+
+
+def slice_sql(cuts: str, sort_key: str, count: int) -> str:
+    """An expression for how many of the sorted ``cuts`` are at or before ``sort_key``.
+
+    It is a binary search over an array of up to ``count`` elements.
+    """
+    strides = ", ".join(str(2**bit) for bit in reversed(range(count.bit_length())))
+    return f"""
+        aggregate(
+            array({strides}),
+            0,
+            (passed, stride) ->
+                if(get({cuts}, passed + stride - 1) <= {sort_key}, passed + stride, passed)
+        )
+    """
