@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import estimates, orders, reports, segments, shares, trends
 from starhouse.analytics.segments import STANDARD_SEGMENTS, SegmentRule
+from starhouse.gold.dimensions import PRODUCT_DIMENSION
 from starhouse.gold.jobs import read_star
-from starhouse.gold.star import build_dim_products
+from starhouse.gold.star import Star
 from starhouse.plans.reports import MONTHLY_REPORT
 from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
@@ -25,7 +26,8 @@ def report_sales_monthly(
 ) -> DataFrame:
     """Revenue, buying customers and units per month, stored as ``gold.report_sales_monthly``."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.replace(MONTHLY_REPORT, trends.monthly_sales(read_star(spark, folder).fact))
+    fact = read_star(spark, folder, "customer_key").fact
+    warehouse.replace(MONTHLY_REPORT, trends.monthly_sales(fact))
     return warehouse.read(MONTHLY_REPORT)
 
 
@@ -37,7 +39,7 @@ def report_customers(
     age_breakpoints: Sequence[int] = reports.AGE_BREAKPOINTS,
 ) -> DataFrame:
     """The key figures of every buying customer, offered as the view ``report_customers``."""
-    star = read_star(spark, folder, as_of).staged()
+    star = read_star(spark, folder, as_of=as_of)
     report = reports.customer_report(star.fact, star.customers, as_of, rule, age_breakpoints)
     return _offer(report, "report_customers")
 
@@ -49,84 +51,86 @@ def report_products(
     mid_tier: tuple[int, int] = reports.MID_TIER_SALES,
 ) -> DataFrame:
     """The key figures of every sold product, offered as the view ``report_products``."""
-    star = read_star(spark, folder, as_of).staged()
+    star = read_star(spark, folder, as_of=as_of)
     report = reports.product_report(star.fact, star.products, as_of, mid_tier)
     return _offer(report, "report_products")
 
 
 def sales_aggregate_table(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, country and category with all subtotals, as the view ``report_sales_cube``."""
-    return _offer(shares.sales_cube(read_star(spark, folder).flat), "report_sales_cube")
+    flat = read_star(spark, folder, "customer_key", "country", "category").flat
+    return _offer(shares.sales_cube(flat), "report_sales_cube")
 
 
 def cumulative_sales(
     spark: SparkSession, folder: str, price_months: int | None = None
 ) -> DataFrame:
     """The running total of revenue and the moving average price, month by month."""
-    return trends.cumulative_sales(read_star(spark, folder).fact, price_months)
+    return trends.cumulative_sales(Star.over(read_silver(spark, folder), []).fact, price_months)
 
 
 def product_moving_price(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Each product's daily revenue, its running total and its mean price over recent days."""
-    return trends.product_moving_price(read_star(spark, folder).fact, days)
+    return trends.product_moving_price(read_star(spark, folder, "product_key").fact, days)
 
 
 def yoy_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's yearly revenue compared with the year before and with its own mean."""
-    star = read_star(spark, folder)
+    star = read_star(spark, folder, "product_key", "product_name")
     return trends.year_over_year(star.fact, star.products)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers come back in each month after their first, and what they spend."""
-    return trends.cohort_retention(read_star(spark, folder).fact)
+    return trends.cohort_retention(read_star(spark, folder, "customer_key").fact)
 
 
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """The mean, median and 90th percentile of days until shipping, per month and country."""
-    return trends.shipping_lead_times(read_star(spark, folder).flat)
+    return trends.shipping_lead_times(read_star(spark, folder, "country").flat)
 
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """What each product category contributes to revenue."""
-    return shares.category_shares(read_star(spark, folder).flat)
+    return shares.category_shares(read_star(spark, folder, "category").flat)
 
 
 def top_products_by_country(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The best sellers of each country and year, with their share of its revenue."""
-    star = read_star(spark, folder)
+    star = read_star(spark, folder, "country", "product_key", "product_name")
     return shares.top_products(star.flat, star.products, count)
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All customers ranked by revenue, to show how much of the business rests on how few."""
-    return shares.revenue_concentration(read_star(spark, folder).fact)
+    return shares.revenue_concentration(read_star(spark, folder, "customer_key").fact)
 
 
 def segment_products_by_cost(
     spark: SparkSession, folder: str, breakpoints: Sequence[int] = segments.COST_BREAKPOINTS
 ) -> DataFrame:
     """The current products counted by cost range."""
-    return segments.products_by_cost(build_dim_products(read_silver(spark, folder)), breakpoints)
+    products = PRODUCT_DIMENSION.rows(read_silver(spark, folder))
+    return segments.products_by_cost(products, breakpoints)
 
 
 def segment_customers(
     spark: SparkSession, folder: str, rule: SegmentRule = STANDARD_SEGMENTS
 ) -> DataFrame:
     """Customers and their revenue by segment: VIP, Regular or New."""
-    return segments.customers_by_segment(read_star(spark, folder).fact, rule)
+    return segments.customers_by_segment(read_star(spark, folder, "customer_key").fact, rule)
 
 
 def segment_migration(
     spark: SparkSession, folder: str, rule: SegmentRule = STANDARD_SEGMENTS
 ) -> DataFrame:
     """How customers move between the segments from year to year."""
-    return segments.segment_migration(read_star(spark, folder).fact, rule)
+    return segments.segment_migration(read_star(spark, folder, "customer_key").fact, rule)
 
 
 def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer order by order: sequence, spend so far and days since the previous order."""
-    return orders.running_spend(read_star(spark, folder).fact)
+    return orders.running_spend(read_star(spark, folder, "customer_key").fact)
 
 
 def margin_at_historical_cost(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,20 @@ AGE_BREAKPOINTS = (30, 40, 50)
 MID_TIER_SALES = (10_000, 50_000)
 
 
-def customer_figures(fact: DataFrame, as_of: date) -> DataFrame:
-    """The part of the customer report that comes from the fact alone."""
+def key_figures(fact: DataFrame, key: str, as_of: date, *more: Column) -> DataFrame:
+    """Per non-null ``key``: orders, revenue, units, last sale, lifespan, recency and ``more``."""
     return (
-        filled(fact, "customer_key", "sales_date")
-        .groupBy("customer_key")
-        .agg(*_key_figures(as_of), F.count_distinct("product_key").alias("product_count"))
+        filled(fact, key, "sales_date")
+        .groupBy(key)
+        .agg(
+            F.count_distinct("order_number").alias("order_count"),
+            total("sales_amount").alias("total_sales"),
+            total("quantity").alias("total_quantity"),
+            F.max("sales_date").alias("last_sale_date"),
+            lifespan_months().alias("lifespan_months"),
+            months_apart(F.max("sales_date"), F.lit(as_of)).alias("recency_months"),
+            *more,
+        )
     )
 
 
@@ -38,7 +46,8 @@ def customer_report(
     age_breakpoints: Sequence[int] = AGE_BREAKPOINTS,
 ) -> DataFrame:
     """Per buying customer: age, segment, totals, recency and spend per order and per month."""
-    figures = customer_figures(fact, as_of)
+    product_count = F.count_distinct("product_key").alias("product_count")
+    figures = key_figures(fact, "customer_key", as_of, product_count)
     age = completed_years(F.col("birthdate"), F.lit(as_of))
     return figures.join(customers, "customer_key", "left").select(
         "customer_key",
@@ -64,14 +73,12 @@ def product_report(
     fact: DataFrame, products: DataFrame, as_of: date, mid_tier: tuple[int, int] = MID_TIER_SALES
 ) -> DataFrame:
     """Per sold product: tier, totals, recency, mean selling price and revenue per month."""
-    figures = (
-        filled(fact, "product_key", "sales_date")
-        .groupBy("product_key")
-        .agg(
-            *_key_figures(as_of),
-            F.count_distinct("customer_key").alias("customer_count"),
-            F.avg(F.try_divide("sales_amount", "quantity")).alias("avg_selling_price"),
-        )
+    figures = key_figures(
+        fact,
+        "product_key",
+        as_of,
+        F.count_distinct("customer_key").alias("customer_count"),
+        F.avg(F.try_divide("sales_amount", "quantity")).alias("avg_selling_price"),
     )
     sales, (low, high) = F.col("total_sales"), mid_tier
     return figures.join(products, "product_key", "left").select(
@@ -94,17 +101,6 @@ def product_report(
     )
 
 
-def _key_figures(as_of: date) -> list[Column]:
-    return [
-        F.count_distinct("order_number").alias("order_count"),
-        total("sales_amount").alias("total_sales"),
-        total("quantity").alias("total_quantity"),
-        F.max("sales_date").alias("last_sale_date"),
-        lifespan_months().alias("lifespan_months"),
-        months_apart(F.max("sales_date"), F.lit(as_of)).alias("recency_months"),
-    ]
-
-
 def _sales_per_month() -> Column:
     """Revenue over lifespan. Sales within a single month count as one month."""
     return F.col("total_sales") / F.greatest("lifespan_months", F.lit(1))

@@ -5,30 +5,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.gold.catalogue import describe_star
-from starhouse.gold.star import Star, define_session_views
+from starhouse.gold.star import FLAT_COLUMNS, Star, define_session_views
 from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE
 
 # Customers, buyers, orders and revenue by country, gender and marital status.
 CUSTOMER_MIX_QUESTION = """
-    WITH orders AS (
-        SELECT customer_key AS buyer_key, order_number, sum(sales_amount) AS order_sales
-        FROM fact_sales
+    SELECT country, gender, marital_status, sum(customers) AS customer_count,
+        sum(buyers) AS buyer_count, sum(orders) AS order_count, sum(sales) AS total_sales
+    FROM (
+        SELECT country, gender, marital_status, count(*) AS customers, 0 AS buyers, 0 AS orders,
+            0 AS sales
+        FROM dim_customers
         GROUP BY ALL
+        UNION ALL
+        SELECT country, gender, marital_status, 0, count(DISTINCT customer_key),
+            count(DISTINCT order_number), sum(sales_amount)
+        FROM fact_sales JOIN dim_customers USING (customer_key)
+        GROUP BY country, gender, marital_status
     )
-    SELECT country, gender, marital_status,
-        count(DISTINCT customer_key) AS customer_count,
-        count(DISTINCT customer_key) FILTER (WHERE buyer_key IS NOT NULL) AS buyer_count,
-        count(DISTINCT order_number) AS order_count,
-        coalesce(sum(order_sales), 0) AS total_sales
-    FROM dim_customers LEFT JOIN orders ON buyer_key = customer_key
     GROUP BY ALL
 """
 
 
-def read_star(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> Star:
-    """The star over the folder's six tables, cleaned on the fly and not stored."""
-    return Star.over(read_silver(spark, folder, as_of))
+def read_star(spark: SparkSession, folder: str, *wanted: str, as_of: date = SNAPSHOT_DATE) -> Star:
+    """The star over the folder's six tables, with the ``wanted`` dimension columns or with all."""
+    return Star.over(read_silver(spark, folder, as_of), wanted or FLAT_COLUMNS)
 
 
 def query_gold(
@@ -56,9 +58,9 @@ def fact_sales(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) ->
 
 def flat_sales(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The fact with every customer and product attribute, for tools that cannot join."""
-    return read_star(spark, folder, as_of).flat
+    return read_star(spark, folder, as_of=as_of).flat
 
 
 def gold_catalog(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The data catalogue: every gold column with its type, meaning and number of nulls."""
-    return describe_star(read_star(spark, folder, as_of).staged())
+    return describe_star(read_star(spark, folder, as_of=as_of))

@@ -1,104 +1,85 @@
-"""The star schema over silver: ``dim_customers``, ``dim_products`` and ``fact_sales``.
+"""The star schema: sales lines linked to both dimensions, as DataFrames and as catalog views.
 
-Each is defined once, as SQL with its inputs in braces. The same text becomes a catalog view in
-a warehouse, a temporary view in a session, or a DataFrame.
+A line without a match keeps a null key, and one whose business key stands on several dimension
+rows is multiplied. The star keeps both; the gold checks report them.
 
-The sources declare no keys, so a business key may stand on several dimension rows and then
-multiplies the sales lines that refer to it. The star keeps that; the gold checks report it.
-No join is forced to broadcast a dimension, because both grow with the business.
+No join is forced to broadcast a dimension, because both grow with the business. Spark does so
+while one measures small, and otherwise shuffles the lines and splits their hot keys.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.text import UNKNOWN
 from starhouse.gold.descriptions import DESCRIPTIONS
-from starhouse.operators.numbering import numbering_sql
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
 from starhouse.operators.slices import cut_count
-from starhouse.scratch import stage
 from starhouse.session import concurrently
-from starhouse.warehouse.tables import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SILVER,
-    Layer,
-)
+from starhouse.warehouse.tables import SALES, SILVER, Layer
 
+SURROGATE_KEYS = (CUSTOMER_DIMENSION.key, PRODUCT_DIMENSION.key)
 FACT_COLUMNS = tuple(DESCRIPTIONS["fact_sales"])
-_ATTRIBUTES = [name for view in DESCRIPTIONS.values() for name in view if name not in FACT_COLUMNS]
-
-# The CRM is the master for gender. The ERP only fills in where the CRM doesn't know.
-RESOLVED_GENDER = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
-
-_CUSTOMER_ROWS = f"""
-    SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name,
-        cst_lastname AS last_name, cntry AS country, cst_marital_status AS marital_status,
-        {RESOLVED_GENDER} AS gender, bdate AS birthdate, cst_create_date AS create_date
-    FROM {{crm_cust_info}}
-    LEFT JOIN {{erp_cust_az12}} AS demographics ON demographics.cid = cst_key
-    LEFT JOIN {{erp_loc_a101}} AS locations ON locations.cid = cst_key
-"""
-_CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
-
-_PRODUCT_ROWS = """
-    SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
-        cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
-        prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
-    FROM {crm_prd_info}
-    LEFT JOIN {erp_px_cat_g1v2} AS categories ON categories.id = cat_id
-    WHERE prd_end_dt IS NULL
-"""
-_PRODUCT_ORDER = (
-    "start_date",
-    "product_number",
-    "product_id",
-    "product_name",
-    "category_id",
-    "category",
-    "subcategory",
-    "maintenance",
-    "cost",
-    "product_line",
+FLAT_COLUMNS = tuple(
+    DESCRIPTIONS["fact_sales"] | DESCRIPTIONS["dim_customers"] | DESCRIPTIONS["dim_products"]
 )
 
 # The fact's names for the columns of the sales lines, and how a line finds each dimension.
-_LINE_COLUMNS = {
-    "order_number": "sls_ord_num",
-    "sales_date": "sls_order_dt",
-    "shipping_date": "sls_ship_dt",
-    "due_date": "sls_due_dt",
-    "sales_amount": "sls_sales",
-    "quantity": "sls_quantity",
-    "price": "sls_price",
+_FACT_NAMES = {
+    "sls_ord_num": "order_number",
+    "sls_order_dt": "sales_date",
+    "sls_ship_dt": "shipping_date",
+    "sls_due_dt": "due_date",
+    "sls_sales": "sales_amount",
+    "sls_quantity": "quantity",
+    "sls_price": "price",
 }
-_FACT_SELECT = [f"{_LINE_COLUMNS.get(name, name)} AS {name}" for name in FACT_COLUMNS]
 _FINDS_CUSTOMER = "customer_id = sls_cust_id"
 _FINDS_PRODUCT = "product_number = sls_prd_key"
 
-_FACT_ROWS = f"""
-    SELECT {", ".join(_FACT_SELECT)}
-    FROM {{crm_sales_details}}
-    LEFT JOIN {{dim_customers}} ON {_FINDS_CUSTOMER}
-    LEFT JOIN {{dim_products}} ON {_FINDS_PRODUCT}
-"""
 
+@dataclass(frozen=True)
+class Star:
+    """The gold layer as DataFrames: two dimensions, and the silver sales lines they describe."""
 
-def star_definitions(spark: SparkSession) -> dict[str, str]:
-    """The SQL of the three gold objects, each after those it depends on."""
-    cuts = cut_count(spark)
-    return {
-        "dim_customers": numbering_sql(_CUSTOMER_ROWS, _CUSTOMER_ORDER, "customer_key", cuts),
-        "dim_products": numbering_sql(_PRODUCT_ROWS, _PRODUCT_ORDER, "product_key", cuts),
-        "fact_sales": _FACT_ROWS,
-    }
+    customers: DataFrame
+    products: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def over(
+        cls, silver: Layer, wanted: Collection[str] = FLAT_COLUMNS, folder: str | None = None
+    ) -> "Star":
+        """The star of a silver layer, with the ``wanted`` columns of its dimensions.
+
+        A dimension whose surrogate key is wanted is numbered now and staged below ``folder``. An
+        analysis that only needs, say, the category spares itself that sort.
+        """
+        builds = [
+            partial(dimension.build, silver, wanted, folder)
+            for dimension in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
+        ]
+        return cls(*concurrently(silver[SALES].sparkSession, builds), silver[SALES])
+
+    @cached_property
+    def flat(self) -> DataFrame:
+        """The fact with the attributes of its customer and product; null where it has none.
+
+        The attributes come from the joins that look up the keys, so they cost no further join.
+        """
+        linked = (
+            self.lines.join(self.customers, F.expr(_FINDS_CUSTOMER), "left")
+            .join(self.products, F.expr(_FINDS_PRODUCT), "left")
+            .withColumnsRenamed(_FACT_NAMES)
+        )
+        return _those_of(FLAT_COLUMNS, linked)
+
+    @property
+    def fact(self) -> DataFrame:
+        """Every sales line with the keys of its customer and product; null where it has none."""
+        return _those_of(FACT_COLUMNS, self.flat)
 
 
 def define_views(
@@ -113,70 +94,29 @@ def define_views(
     The views store no rows, so they always show the present state of silver.
     """
     names = {name: silver_name(name) for name in SILVER}
-    names |= {name: gold_name(name) for name in DESCRIPTIONS}
+    line_columns = {name: source for source, name in _FACT_NAMES.items()}
+    queries = {
+        dimension.name: dimension.view_sql(cut_count(spark)).format(**names)
+        for dimension in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
+    }
+    queries["fact_sales"] = f"""
+        SELECT {", ".join(line_columns.get(name, name) for name in FACT_COLUMNS)}
+        FROM {names[SALES]}
+        LEFT JOIN {gold_name("dim_customers")} ON {_FINDS_CUSTOMER}
+        LEFT JOIN {gold_name("dim_products")} ON {_FINDS_PRODUCT}
+    """
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    for view, query in star_definitions(spark).items():
+    for view, query in queries.items():
         columns = ", ".join(f"{name} COMMENT '{text}'" for name, text in DESCRIPTIONS[view].items())
-        spark.sql(f"CREATE OR REPLACE {kind} {names[view]} ({columns}) AS {query.format(**names)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {gold_name(view)} ({columns}) AS {query}")
 
 
 def define_session_views(spark: SparkSession, silver: Layer) -> None:
     """Offer ``silver`` as ``silver_<table>`` and the star under its own names in this session."""
     for name in SILVER:
         silver[name].createOrReplaceTempView(f"silver_{name}")
-    define_views(spark, "silver_{}".format, str, temporary=True)
+    define_views(spark, lambda name: f"silver_{name}", lambda name: name, temporary=True)
 
 
-def build_dim_customers(silver: Layer) -> DataFrame:
-    """Every CRM customer with its ERP demographics and country, numbered by customer id."""
-    return _build("dim_customers", silver, [CUSTOMERS, DEMOGRAPHICS, LOCATIONS])
-
-
-def build_dim_products(silver: Layer) -> DataFrame:
-    """Every current product version with its ERP category, numbered by start and number."""
-    return _build("dim_products", silver, [PRODUCTS, CATEGORIES])
-
-
-def _build(dimension: str, silver: Layer, inputs: Sequence[str]) -> DataFrame:
-    spark = silver[inputs[0]].sparkSession
-    return spark.sql(star_definitions(spark)[dimension], **{name: silver[name] for name in inputs})
-
-
-@dataclass(frozen=True)
-class Star:
-    """The gold layer as DataFrames: two dimensions and the silver sales lines that they describe."""
-
-    customers: DataFrame
-    products: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def over(cls, silver: Layer) -> "Star":
-        """The star of a silver layer. Nothing is computed yet."""
-        return cls(build_dim_customers(silver), build_dim_products(silver), silver[SALES])
-
-    def staged(self, folder: str | None = None) -> "Star":
-        """The same star with both dimensions computed once, for work that reads them repeatedly."""
-        customers, products = concurrently(
-            self.lines.sparkSession,
-            [lambda: stage(self.customers, folder), lambda: stage(self.products, folder)],
-        )
-        return replace(self, customers=customers, products=products)
-
-    @cached_property
-    def flat(self) -> DataFrame:
-        """The fact with all attributes of its customer and product; null where it has none.
-
-        The attributes come from the joins that look up the keys, so they cost no further join,
-        and Spark reads only those that a query goes on to use.
-        """
-        return (
-            self.lines.join(self.customers, F.expr(_FINDS_CUSTOMER), "left")
-            .join(self.products, F.expr(_FINDS_PRODUCT), "left")
-            .selectExpr(*_FACT_SELECT, *_ATTRIBUTES)
-        )
-
-    @property
-    def fact(self) -> DataFrame:
-        """Every sales line with the keys of its customer and product; null where it has none."""
-        return self.flat.select(*FACT_COLUMNS)
+def _those_of(columns: Collection[str], rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(name for name in columns if name in rows.columns))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.analytics.reports import customer_figures
+from starhouse.analytics.reports import key_figures
 from starhouse.gold.jobs import read_star
 from starhouse.models.clusters import cluster_customers
 from starhouse.models.demand import forecast_demand
@@ -23,8 +23,8 @@ def customer_clusters(
     spark: SparkSession, folder: str, clusters: int = 5, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Customer segments learned from recency, order count and spend instead of fixed thresholds."""
-    fact = read_star(spark, folder, as_of).fact
-    return cluster_customers(customer_figures(fact, as_of), clusters)
+    fact = read_star(spark, folder, "customer_key", as_of=as_of).fact
+    return cluster_customers(key_figures(fact, "customer_key", as_of), clusters)
 
 
 def repeat_purchase_scores(
@@ -38,7 +38,7 @@ def category_demand_forecast(
     spark: SparkSession, folder: str, year: int = BACKTEST_CUTOFF.year
 ) -> DataFrame:
     """The units that each category should sell in each month of a year, from the four before."""
-    return forecast_demand(read_star(spark, folder).flat, year)
+    return forecast_demand(read_star(spark, folder, "category").flat, year)
 
 
 def product_recommendations(

@@ -1,48 +1,54 @@
-"""Dense numbering from 1 in a given order, without sorting all rows in one task."""
+"""Dense numbering from 1, ascending with nulls first, without sorting all rows in one task.
+
+Both ways here number each stretch of the order on its own and shift it by the sizes of the
+stretches before. They give the same numbers.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starhouse.scratch import stage
 
-from starhouse.operators.slices import cut_count, cuts_sql, slice_sql
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
 
 
-def numbering_sql(query: str, order: Sequence[str], name: str, cuts: int) -> str:
-    """SQL for the rows of ``query``, with their position by ``order`` as the first column.
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, folder: str | None = None
+) -> DataFrame:
+    """Stage ``rows`` below ``folder``, with their position by ``order`` in a first column.
 
-    The order is ascending with nulls first. Each slice of it is numbered on its own and then
-    shifted by the sizes of the slices before. Nothing is computed in advance, so a view with
-    this text stays right when its tables change, and Spark drops the whole numbering from any
-    query that doesn't read the column.
+    Staging fixes which sorted partition a row is in, so the numbers survive a lost executor.
+    """
+    # The input partition breaks ties, so that even exact copies are spread over tasks.
+    in_order = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
+    stored = stage(in_order.withColumn("_id", F.monotonically_increasing_id()), folder)
+
+    partition = F.shiftright("_id", _PLACE_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), partition)
+    return stored.select((start + F.col("_id") % 2**_PLACE_BITS).alias(name), *rows.columns)
+
+
+def numbering_sql(sliced: str, order: Sequence[str], name: str) -> str:
+    """SQL for the rows of a ``sliced_sql`` query, with their position by ``order`` put first.
+
+    This is for views, which can store nothing and must stay right when their tables change. The
+    price is that the rows are computed twice. They must be sliced by the leading order columns.
     """
-    columns = ", ".join(order)
-    sort_key = f"struct({columns})"
     return f"""
-        WITH unnumbered AS ({query}),
-        with_cuts AS (
-            SELECT *, {sort_key} AS _sort_key, ({cuts_sql("unnumbered", sort_key, cuts)}) AS _cuts
-            FROM unnumbered
-        ),
-        sliced AS (
-            SELECT * EXCEPT (_sort_key, _cuts), {slice_sql("_cuts", "_sort_key", cuts)} AS _slice
-            FROM with_cuts
-        ),
+        WITH sliced AS ({sliced}),
         offsets AS (
             SELECT _slice, sum(count(*)) OVER (ORDER BY _slice) - count(*) AS _offset
             FROM sliced
             GROUP BY _slice
         )
         SELECT /*+ BROADCAST(offsets) */
-            _offset + row_number() OVER (PARTITION BY _slice ORDER BY {columns}) AS {name},
-            * EXCEPT (_slice, _offset)
+            _offset + row_number() OVER (PARTITION BY _slice ORDER BY {", ".join(order)}) AS {name},
+            * EXCEPT (_slice, _next_cut, _offset)
         FROM sliced LEFT JOIN offsets USING (_slice)
     """
-
-
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """``rows`` with their position by ``order`` in a first column ``name``.
-
-    The rows are read three times and must be the same each time; stage them if they are costly.
-    """
-    spark = rows.sparkSession
-    return spark.sql(numbering_sql("SELECT * FROM {rows}", order, name, cut_count(spark)), rows=rows)

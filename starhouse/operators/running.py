@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.slices import cut_count, cuts_sql, slice_sql
+from starhouse.operators.slices import cut_count, cuts_sql, sliced_sql
 
 
 def with_running_totals(
@@ -27,7 +27,11 @@ def with_running_totals(
     The rows are read three times and must be the same each time; stage them if they are costly.
     """
     previous = previous or {}
-    sliced = _sliced(rows.withColumn("_group", F.struct(*group or [F.lit(0)])), order)
+    count, key = cut_count(rows.sparkSession), ["_group", *order]
+    sliced = rows.sparkSession.sql(
+        sliced_sql("{rows}", key, cuts_sql("{rows}", key, count), count),
+        rows=rows.withColumn("_group", F.struct(*(group or [F.lit(0)]))),
+    )
 
     runs_on = sliced.where(F.col("_group") == F.col("_next_cut._group"))
     per_slice = runs_on.groupBy("_group", "_slice").agg(
@@ -59,17 +63,3 @@ def with_running_totals(
             for name, column in previous.items()
         ),
     )
-
-
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_slice`` and the ``_next_cut``, at which that slice ends."""
-    spark = rows.sparkSession
-    cuts = cut_count(spark)
-    sort_key = f"struct(_group, {', '.join(order)})"
-    with_cuts = spark.sql(
-        f"SELECT *, {sort_key} AS _sort_key, ({cuts_sql('{rows}', sort_key, cuts)}) AS _cuts"
-        " FROM {rows}",
-        rows=rows,
-    )
-    sliced = with_cuts.withColumn("_slice", F.expr(slice_sql("_cuts", "_sort_key", cuts)))
-    return sliced.withColumn("_next_cut", F.get("_cuts", "_slice")).drop("_cuts", "_sort_key")

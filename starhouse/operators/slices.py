@@ -8,6 +8,8 @@ came before. The cuts only balance the work; any cuts give the same result.
 The pieces are SQL, so that a catalog view can use them as well as a DataFrame.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from starhouse.session import shuffle_width
@@ -23,29 +25,47 @@ def cut_count(spark: SparkSession) -> int:
     return min(SLICES_PER_TASK * shuffle_width(spark) - 1, MAX_CUTS)
 
 
-def cuts_sql(relation: str, sort_key: str, count: int) -> str:
-    """A query for one sorted array of up to ``count`` values of ``sort_key``.
+def sort_key_sql(columns: Sequence[str]) -> str:
+    """One value that sorts as the columns do, ascending with nulls first."""
+    return f"struct({', '.join(columns)})"
+
 
-    They are the values with the smallest hashes. Unlike a random sample, that is the same set
-    however often and on whichever executors the query is evaluated.
+def cuts_sql(relation: str, columns: Sequence[str], count: int) -> str:
+    """A query for one sorted array of up to ``count`` sort keys of the rows of ``relation``.
+
+    They are the keys with the smallest hashes. Unlike a random sample, that is the same set
+    however often and on whichever executors the query is evaluated. Only one key in ``count`` is
+    a candidate at all, which keeps the final choice small however many tasks read the rows.
     """
     return f"""
         SELECT sort_array(collect_list(cut))
-        FROM (SELECT {sort_key} AS cut FROM {relation} ORDER BY xxhash64(cut), cut LIMIT {count})
+        FROM (
+            SELECT cut
+            FROM (SELECT {sort_key_sql(columns)} AS cut FROM {relation})
+            WHERE xxhash64(cut) < {2**64 // count - 2**63}
+            ORDER BY xxhash64(cut), cut
+            LIMIT {count}
+        )
     """
 
 
-def slice_sql(cuts: str, sort_key: str, count: int) -> str:
-    """An expression for how many of the sorted ``cuts`` are at or before ``sort_key``.
+def sliced_sql(relation: str, columns: Sequence[str], cuts: str, count: int) -> str:
+    """A query for the rows of ``relation`` with the ``_slice`` that their ``columns`` fall into.
 
-    It is a binary search over an array of up to ``count`` elements.
+    ``cuts`` is a ``cuts_sql`` query for up to ``count`` cuts. The slice is the number of them at
+    or before the row, found by binary search, and ``_next_cut`` is where the slice ends.
     """
     strides = ", ".join(str(2**bit) for bit in reversed(range(count.bit_length())))
     return f"""
-        aggregate(
-            array({strides}),
-            0,
-            (passed, stride) ->
-                if(get({cuts}, passed + stride - 1) <= {sort_key}, passed + stride, passed)
+        SELECT * EXCEPT (_cuts, _key), get(_cuts, _slice) AS _next_cut
+        FROM (
+            SELECT *,
+                aggregate(
+                    array({strides}),
+                    0,
+                    (passed, stride) ->
+                        if(get(_cuts, passed + stride - 1) <= _key, passed + stride, passed)
+                ) AS _slice
+            FROM (SELECT *, ({cuts}) AS _cuts, {sort_key_sql(columns)} AS _key FROM {relation})
         )
     """

@@ -15,7 +15,7 @@ from starhouse.sources.extracts import (
     stage_data_lines,
 )
 from starhouse.warehouse.catalog import Warehouse
-from starhouse.warehouse.load_log import Outcome, Step, run_load
+from starhouse.warehouse.load_log import Outcome, Step, as_waves, run_load
 from starhouse.warehouse.tables import BRONZE, Table
 
 # The lines that the latest load of each table rejected.
@@ -29,16 +29,22 @@ class TooManyRejectedLines(ValueError):
 
 
 def load_bronze_layer(
-    warehouse: Warehouse, extracts: Mapping[str, str], max_rejected_percent: float = 100
+    warehouse: Warehouse,
+    extracts: Mapping[str, str],
+    max_rejected_percent: float = 100,
+    one_by_one: bool = False,
 ) -> str:
     """Replace each bronze table named in ``extracts`` from the file, folder or glob given for it.
 
     Lines that don't fit the declared schema go to ``audit.rejected_lines``. A table fails when
     they are more than ``max_rejected_percent`` of its lines; 0 tolerates none. Its extract is
-    judged before the table is touched, so it then keeps what it held. Returns the run's id in
-    the load log, or raises ``LoadFailed`` at the first table that fails.
+    judged before the table is touched, so it then keeps what it held.
+
+    The tables load side by side, or with ``one_by_one`` in order and only up to the first that
+    fails. Returns the run's id in the load log, or raises ``LoadFailed``.
     """
-    return run_load(warehouse, bronze_steps(warehouse, extracts, max_rejected_percent))
+    steps = bronze_steps(warehouse, extracts, max_rejected_percent)
+    return run_load(warehouse, as_waves(steps, one_by_one))
 
 
 def bronze_steps(

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from starhouse.gold.star import Star
+from starhouse.gold.star import SURROGATE_KEYS, Star
 from starhouse.operators.reshape import union_labelled
 from starhouse.plans.bronze import bronze_steps
 from starhouse.plans.setup import set_up
@@ -38,19 +38,19 @@ def refresh(
     remove nothing; a table that cannot be loaded raises ``LoadFailed``.
     """
     set_up(warehouse)
-    steps = [
-        *bronze_steps(warehouse, extracts, max_rejected_percent),
-        *silver_steps(warehouse, warehouse.bronze(), as_of),
-        Step(QUALITY_REPORT, lambda: store_quality_report(warehouse, as_of)),
+    waves = [
+        bronze_steps(warehouse, extracts, max_rejected_percent),
+        silver_steps(warehouse, warehouse.bronze(), as_of),
+        [Step(QUALITY_REPORT, lambda: store_quality_report(warehouse, as_of))],
     ]
-    return run_load(warehouse, steps)
+    return run_load(warehouse, waves)
 
 
 def store_quality_report(warehouse: Warehouse, as_of: date) -> Outcome:
     """Run the silver and gold suites on the stored tables and replace ``audit.quality_report``."""
     silver = warehouse.silver()
     with temporary_folder(warehouse.spark, "quality") as scratch:
-        star = Star.over(silver).staged(scratch)
+        star = Star.over(silver, SURROGATE_KEYS, scratch)
         suites = {
             "silver": check_silver(silver, as_of),
             "gold": check_gold(star.customers, star.products, star.fact, star.lines),

@@ -10,7 +10,7 @@ from starhouse.gold.star import FACT_COLUMNS, Star
 from starhouse.scratch import stage, temporary_folder
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import Step, replace_table, run_load
-from starhouse.warehouse.tables import Table, columns_of
+from starhouse.warehouse.tables import Layer, Table, columns_of
 
 MONTHLY_REPORT = Table(
     "gold",
@@ -49,10 +49,10 @@ SALES_CUBE = Table(
 REPORT_TABLES = (MONTHLY_REPORT, CUSTOMER_REPORT, PRODUCT_REPORT, SALES_CUBE)
 
 
-def store_reports(warehouse: Warehouse, star: Star, as_of: date) -> str:
+def store_reports(warehouse: Warehouse, silver: Layer, as_of: date) -> str:
     """Replace the four report tables from one computation of the star; returns the run's id."""
     with temporary_folder(warehouse.spark, "reports") as scratch:
-        star = star.staged(scratch)
+        star = Star.over(silver, folder=scratch)
         sales = stage(star.flat.select(*FACT_COLUMNS, "country", "category"), scratch)
         reports = [
             (MONTHLY_REPORT, monthly_sales(sales)),
@@ -63,4 +63,4 @@ def store_reports(warehouse: Warehouse, star: Star, as_of: date) -> str:
         steps = [
             Step(table, partial(replace_table, warehouse, table, rows)) for table, rows in reports
         ]
-        return run_load(warehouse, steps)
+        return run_load(warehouse, [steps])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import holds
 from starhouse.functions.text import UNKNOWN
-from starhouse.gold.star import RESOLVED_GENDER
+from starhouse.gold.dimensions import RESOLVED_GENDER
 from starhouse.operators.dedup import keep_first
 from starhouse.operators.joins import join_summary
 from starhouse.quality.rules import tally

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.gold.jobs import read_star
+from starhouse.gold.star import SURROGATE_KEYS, Star
 from starhouse.operators.reshape import union_labelled
 from starhouse.quality import customers, links, sales, suites, values
 from starhouse.quality.rules import TEXT_WIDTH
@@ -37,7 +38,7 @@ def silver_quality_report(
 
 def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the star has unique keys, intact links and no multiplied sales lines."""
-    star = read_star(spark, folder).staged()
+    star = read_star(spark, folder, *SURROGATE_KEYS)
     return suites.check_gold(star.customers, star.products, star.fact, star.lines)
 
 
@@ -114,13 +115,13 @@ def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines and revenue per month in bronze, silver and gold, side by side."""
-    star = read_star(spark, folder)
+    star = read_star(spark, folder, *SURROGATE_KEYS)
     return sales.reconcile_layers(read_bronze(spark, folder)[SALES], star.lines, star.fact)
 
 
 def check_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that reach no customer or no product."""
-    star = read_star(spark, folder).staged()
+    star = read_star(spark, folder, *SURROGATE_KEYS)
     probed = links.with_missing_side(star.fact, star.customers, star.products)
     return probed.where("missing_side IS NOT NULL")
 
@@ -137,7 +138,7 @@ def check_unused_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys on several dimension rows, and how much they inflate the fact."""
-    return links.join_fanout(read_star(spark, folder))
+    return links.join_fanout(Star.over(read_silver(spark, folder), []))
 
 
 def crm_erp_coverage(spark: SparkSession, folder: str) -> DataFrame:

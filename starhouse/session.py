@@ -24,7 +24,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("starhouse").config(map=dict(settings or {}))
+    # Recording the Python call site of every column takes longer than many a small load.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("starhouse").config(map=settings)
     if master:
         builder = builder.master(master)
     return with_default_settings(builder.getOrCreate())

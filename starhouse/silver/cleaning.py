@@ -5,6 +5,7 @@ four tables, the sales lines among them, are cleaned where they are read.
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ ERP_ID_PREFIX = "NAS"
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
+@cache
 def label_of(column: str) -> Column:
     """The label for the code in one of the ``CODE_LABELS`` columns."""
     return spell_out(F.col(column), CODE_LABELS[column])
@@ -113,14 +115,17 @@ def clean_sales(lines: DataFrame) -> DataFrame:
 
     One projection does both repairs, so each sees the delivered values only.
     """
+    return lines.withColumns(_sales_repairs())
+
+
+@cache
+def _sales_repairs() -> dict[str, Column]:
     amount, quantity, price = map(F.col, SALES_AMOUNTS)
-    return lines.withColumns(
-        {
-            **{name: date_from_integer(F.col(name)) for name in SALES_DATES},
-            "sls_sales": repaired_amount(amount, quantity, price),
-            "sls_price": repaired_price(amount, quantity, price),
-        }
-    )
+    return {
+        **{name: date_from_integer(F.col(name)) for name in SALES_DATES},
+        "sls_sales": repaired_amount(amount, quantity, price),
+        "sls_price": repaired_price(amount, quantity, price),
+    }
 
 
 def clean_demographics(people: DataFrame, as_of: date) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.gold.jobs import read_star
+from starhouse.gold.star import SURROGATE_KEYS
 from starhouse.scratch import temporary_folder
 from starhouse.sources.archive import source_folders, unpack_extracts
 from starhouse.sources.extracts import read_lines
@@ -41,7 +42,7 @@ def stream_bronze_files(
 def stream_fact_sales(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Clean and link sales lines as they arrive, against fixed dimensions; returns the fact."""
     warehouse = Warehouse.temporary(spark)
-    star = read_star(spark, folder).staged(f"{warehouse.root}/dimensions")
+    star = read_star(spark, folder, *SURROGATE_KEYS)
     with _feed(spark, folder, BRONZE[SALES], batches) as (lines, checkpoint):
         drain(sales.fact_stream(warehouse, lines, star.customers, star.products, checkpoint))
     return warehouse.read(sales.STREAMED_FACT).drop(BATCH)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,8 +18,8 @@ class Warehouse:
 
     A table is created with its declared schema when it is first used. The tables are external,
     so a session whose catalog doesn't persist finds the rows of earlier sessions again. All
-    writes go through the catalog and become visible when their Spark job commits. Each table
-    must have one writer at a time.
+    writes go through the catalog and become visible when their Spark job commits. Each table,
+    or each partition of a partitioned one, must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -28,6 +29,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._registered: set[str] = set()
+        self._registering = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -54,11 +56,12 @@ class Warehouse:
     def create(self, table: Table) -> str:
         """Register a table unless it is registered, and return its name in the catalog."""
         name = self.name_of(table.layer, table.name)
-        if name not in self._registered:
-            self.create_layer(table.layer)
-            if not self.spark.catalog.tableExists(name):
-                self._register(table, name)
-            self._registered.add(name)
+        with self._registering:
+            if name not in self._registered:
+                self.create_layer(table.layer)
+                if not self.spark.catalog.tableExists(name):
+                    self._register(table, name)
+                self._registered.add(name)
         return name
 
     def holds(self, table: Table) -> bool:

@@ -1,15 +1,17 @@
-"""Running the steps of a load in order and keeping a log of what each did."""
+"""Running the steps of a load and keeping a log of what each did."""
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starhouse.session import concurrently
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import Table, columns_of
 
@@ -48,7 +50,7 @@ class Step:
 
 
 class LoadFailed(RuntimeError):
-    """A load stopped at a table. The tables before it stay loaded; the log has the details."""
+    """A load stopped at a table. Finished tables stay loaded; the log has the details."""
 
     def __init__(self, run_id: str, table: Table, reason: str) -> None:
         super().__init__(f"load {run_id} stopped at {table.layer}.{table.name}: {reason}")
@@ -56,30 +58,39 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
-def run_load(warehouse: Warehouse, steps: Sequence[Step]) -> str:
-    """Run the steps in order and return the id under which the run is logged.
+def run_load(warehouse: Warehouse, waves: Sequence[Sequence[Step]]) -> str:
+    """Run the waves in order, and the steps of each side by side. Returns the id of the run.
 
-    Each table is logged as soon as it is done. The first error is logged too, the remaining
-    tables are logged as skipped, and ``LoadFailed`` is raised.
+    A wave is logged as soon as it is done. If one of its steps failed, the later waves are logged
+    as skipped and ``LoadFailed`` is raised.
     """
-    run = _Run(warehouse, steps)
-    for step in steps:
-        started_at = datetime.now(UTC)
-        try:
-            outcome = step.load()
-        except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            run.record_failure(started_at, reason)
-            raise LoadFailed(run.run_id, step.table, reason) from error
-        run.record_success(started_at, outcome)
-    return run.run_id
+    run_id, started_at = uuid4().hex, _now()
+    steps = [step for wave in waves for step in wave]
+    done: list[_Entry] = []
+    for wave in filter(None, waves):
+        entries = concurrently(warehouse.spark, [partial(_attempt, step) for step in wave])
+        done += entries
+        failure = next((entry for entry in entries if entry.error), None)
+        if failure or len(done) == len(steps):
+            entries += [_Entry(step, SKIPPED, _now()) for step in steps[len(done) :]]
+            entries.append(_summary(done, failure, started_at))
+        _write(warehouse, [_log_row(run_id, steps, entry) for entry in entries])
+        if failure:
+            raise LoadFailed(run_id, failure.step.table, failure.outcome.message) from failure.error
+    return run_id
+
+
+def as_waves(steps: Sequence[Step], one_by_one: bool) -> list[Sequence[Step]]:
+    """Independent steps as a single wave or, to stop at the first failure, as a wave each."""
+    return [[step] for step in steps] if one_by_one else [steps]
 
 
 def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> Outcome:
     """The simplest way to load: replace a table's contents, counting rows as they are written."""
     written = Observation()
     warehouse.replace(table, rows.observe(written, F.count("*").alias("rows")))
-    return Outcome(rows_read=written.get["rows"], rows_written=written.get["rows"])
+    count = written.get["rows"]
+    return Outcome(rows_read=count, rows_written=count)
 
 
 def logged_tables(warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -88,62 +99,57 @@ def logged_tables(warehouse: Warehouse, run_id: str) -> DataFrame:
     return log.where((F.col("run_id") == run_id) & F.col("table_name").isNotNull())
 
 
-class _Run:
-    """Writes the log rows of one run, step by step."""
-
-    def __init__(self, warehouse: Warehouse, steps: Sequence[Step]) -> None:
-        self.run_id = uuid4().hex
-        self._warehouse = warehouse
-        self._pending = [
-            {"load_order": order, "layer": step.table.layer, "table_name": step.table.name}
-            for order, step in enumerate(steps, start=1)
-        ]
-        self._outcomes: list[Outcome] = []
-        self._started_at = datetime.now(UTC)
-
-    def record_success(self, started_at: datetime, outcome: Outcome) -> None:
-        self._outcomes.append(outcome)
-        entries = [self._entry(self._pending.pop(0), LOADED, started_at, outcome)]
-        if not self._pending:
-            entries.append(self._summary(LOADED))
-        self._write(entries)
-
-    def record_failure(self, started_at: datetime, reason: str) -> None:
-        failed, *remaining = self._pending
-        self._write(
-            [
-                self._entry(failed, FAILED, started_at, Outcome(message=reason)),
-                *(self._entry(table, SKIPPED, datetime.now(UTC), Outcome()) for table in remaining),
-                self._summary(FAILED, reason),
-            ]
-        )
-
-    def _summary(self, status: str, message: str | None = None) -> dict[str, object]:
-        totals = Outcome(
-            sum(outcome.rows_read for outcome in self._outcomes),
-            sum(outcome.rows_written for outcome in self._outcomes),
-            sum(outcome.rows_rejected for outcome in self._outcomes),
-            message,
-        )
-        return self._entry({}, status, self._started_at, totals)
-
-    def _entry(
-        self, table: Mapping[str, object], status: str, started_at: datetime, outcome: Outcome
-    ) -> dict[str, object]:
-        ended_at = datetime.now(UTC)
-        return {
-            "run_id": self.run_id,
-            **table,
-            "status": status,
-            "started_at": started_at.isoformat(),
-            "ended_at": ended_at.isoformat(),
-            "seconds": (ended_at - started_at).total_seconds(),
-            **asdict(outcome),
-        }
-
-    def _write(self, entries: Sequence[Mapping[str, object]]) -> None:
-        for entry in entries:
-            logger.log(logging.ERROR if entry["status"] == FAILED else logging.INFO, "%s", entry)
-        parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{LOAD_LOG.schema}>>")
-        one_task = self._warehouse.spark.range(1, numPartitions=1)
-        self._warehouse.append(LOAD_LOG, one_task.select(F.inline(parsed)))
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """How a step, or without one the whole run, has just ended."""
+
+    step: Step | None
+    status: str
+    started_at: datetime
+    outcome: Outcome = Outcome()
+    error: Exception | None = None
+    ended_at: datetime = field(default_factory=_now)
+
+
+def _attempt(step: Step) -> _Entry:
+    started_at = _now()
+    try:
+        return _Entry(step, LOADED, started_at, step.load())
+    except Exception as error:
+        reason = Outcome(message=f"{type(error).__name__}: {error}")
+        return _Entry(step, FAILED, started_at, reason, error)
+
+
+def _summary(done: Sequence[_Entry], failure: _Entry | None, started_at: datetime) -> _Entry:
+    totals = Outcome(
+        sum(entry.outcome.rows_read for entry in done),
+        sum(entry.outcome.rows_written for entry in done),
+        sum(entry.outcome.rows_rejected for entry in done),
+        failure.outcome.message if failure else None,
+    )
+    return _Entry(None, FAILED if failure else LOADED, started_at, totals)
+
+
+def _log_row(run_id: str, steps: Sequence[Step], entry: _Entry) -> dict[str, object]:
+    row = {
+        "run_id": run_id,
+        "status": entry.status,
+        "started_at": entry.started_at.isoformat(),
+        "ended_at": entry.ended_at.isoformat(),
+        "seconds": (entry.ended_at - entry.started_at).total_seconds(),
+        **asdict(entry.outcome),
+    }
+    if step := entry.step:
+        row.update(load_order=steps.index(step) + 1, layer=step.table.layer, table_name=step.table.name)
+    return row
+
+
+def _write(warehouse: Warehouse, rows: Sequence[dict[str, object]]) -> None:
+    for row in rows:
+        logger.log(logging.ERROR if row["status"] == FAILED else logging.INFO, json.dumps(row))
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{LOAD_LOG.schema}>>")
+    warehouse.append(LOAD_LOG, warehouse.spark.range(1, numPartitions=1).select(F.inline(parsed)))
