@@ -10,11 +10,14 @@ Pairing up a basket costs the square of its size, so three things keep that in c
 * What remains of oversized baskets is cut into chunks and paired chunk by chunk, across tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.dedup import top_ranked
 from starhouse.operators.joins import join_summary
+from starhouse.operators.reshape import filled
 from starhouse.scratch import stage
 from starhouse.session import concurrently, shuffle_width
 
@@ -33,20 +36,21 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     items = stage(items.select("basket", "item").distinct())
     supports = items.groupBy("item").agg(F.count("*").alias("baskets"))
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    seen = Observation()
-    counted = sizes.observe(seen, F.count("*").alias("baskets"))
-    frequent, oversized = concurrently(
+    # One row per oversized basket, and one with a null basket that stands for all the others.
+    census = sizes.groupBy(F.when(F.col("size") > chunk_size, F.col("basket")).alias("basket")).agg(
+        F.max("size").alias("size"), F.count("*").alias("stands_for")
+    )
+    frequent, census = concurrently(
         items.sparkSession,
-        [
-            lambda: stage(supports.where(F.col("baskets") >= min_baskets)),
-            lambda: stage(counted.where(F.col("size") > chunk_size)),
-        ],
+        [partial(stage, supports.where(F.col("baskets") >= min_baskets)), partial(stage, census)],
     )
+    all_baskets, oversized_baskets = census.agg(F.sum("stands_for"), F.count("basket")).first()
+    oversized = filled(census, "basket").drop("stands_for")
 
     candidates = items.join(frequent, "item", "left_semi")
     ordinary = candidates.join(oversized, "basket", "left_anti")
     occurrences = _pairs_within(ordinary.groupBy("basket").agg(_sorted_items()))
-    if oversized.isEmpty():
+    if not oversized_baskets:
         pairs = _count(occurrences)
     else:
         large = stage(candidates.join(oversized, "basket"))
@@ -57,7 +61,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
         .join(frequent.toDF("item_a", "baskets_a"), "item_a")
         .join(frequent.toDF("item_b", "baskets_b"), "item_b")
         .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
-        .withColumn("all_baskets", F.lit(seen.get["baskets"]).cast("bigint"))
+        .withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))
     )
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starhouse.operators.reshape import union_labelled
 from starhouse.scratch import temporary_folder
 from starhouse.sources.extracts import (
     REJECTION_COLUMNS,
@@ -18,10 +19,8 @@ from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import Outcome, Step, as_waves, run_load
 from starhouse.warehouse.tables import BRONZE, Table
 
-# The lines that the latest load of each table rejected.
-REJECTED_LINES = Table(
-    "audit", "rejected_lines", {**REJECTION_COLUMNS, "target_table": "string"}, "target_table"
-)
+# Per bronze table, the lines that its latest load rejected.
+QUARANTINES = {name: Table("audit", f"rejected_{name}", REJECTION_COLUMNS) for name in BRONZE}
 
 
 class TooManyRejectedLines(ValueError):
@@ -36,7 +35,7 @@ def load_bronze_layer(
 ) -> str:
     """Replace each bronze table named in ``extracts`` from the file, folder or glob given for it.
 
-    Lines that don't fit the declared schema go to ``audit.rejected_lines``. A table fails when
+    Lines that don't fit the declared schema go to ``audit.rejected_<table>``. A table fails when
     they are more than ``max_rejected_percent`` of its lines; 0 tolerates none. Its extract is
     judged before the table is touched, so it then keeps what it held.
 
@@ -60,6 +59,12 @@ def bronze_steps(
     ]
 
 
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """The quarantined lines of all tables, each with its target_table."""
+    quarantined = {name: warehouse.read(table) for name, table in QUARANTINES.items()}
+    return union_labelled(quarantined, "target_table")
+
+
 def _load_table(
     warehouse: Warehouse, table: Table, path: str, max_rejected_percent: float
 ) -> Outcome:
@@ -71,8 +76,7 @@ def _load_table(
         counted = lines.observe(
             counts, F.count("*").alias("read"), F.count_if(is_rejected()).alias("rejected")
         )
-        rejections = counted.where(is_rejected()).withColumn("target_table", F.lit(table.name))
-        warehouse.replace_partitions(REJECTED_LINES, rejections, [table.name])
+        warehouse.replace(QUARANTINES[table.name], counted.where(is_rejected()))
 
         read, rejected = counts.get["read"], counts.get["rejected"]
         if rejected * 100 > read * max_rejected_percent:

@@ -4,7 +4,7 @@ from starhouse.incremental.customers import CUSTOMER_KEYS, LIVE_CUSTOMERS
 from starhouse.incremental.live import LiveTable
 from starhouse.incremental.products import LIVE_PRODUCTS, REJECTED_PRODUCT_CHANGES
 from starhouse.incremental.sales import LIVE_SALES, MONTHLY_TOTALS, REJECTED_SALES_CHANGES
-from starhouse.plans.bronze import REJECTED_LINES
+from starhouse.plans.bronze import QUARANTINES
 from starhouse.plans.publish import PUBLISHED_TABLES
 from starhouse.plans.refresh import QUALITY_REPORT
 from starhouse.plans.reports import REPORT_TABLES
@@ -23,7 +23,7 @@ ALL_TABLES = (
     *BRONZE.values(),
     *SILVER.values(),
     LOAD_LOG,
-    REJECTED_LINES,
+    *QUARANTINES.values(),
     QUALITY_REPORT,
     *PUBLISHED_TABLES,
     *REPORT_TABLES,
