@@ -8,7 +8,6 @@ from starhouse.operators.asof import as_of_join
 from starhouse.operators.pairs import frequent_pairs
 from starhouse.operators.reshape import filled
 from starhouse.operators.running import with_running_totals
-from starhouse.scratch import stage
 from starhouse.warehouse.tables import SALES_LINE_KEY
 
 
@@ -17,7 +16,7 @@ def running_spend(fact: DataFrame) -> DataFrame:
 
     The orders of a walk-in account are spread over all tasks like anyone else's.
     """
-    orders = stage(
+    orders = (
         filled(fact, "customer_key", "order_number", "sales_date")
         .groupBy("customer_key", "order_number")
         .agg(F.min("sales_date").alias("order_date"), total("sales_amount").alias("order_sales"))

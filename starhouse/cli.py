@@ -16,13 +16,13 @@ from starhouse.plans.refresh import refresh
 from starhouse.plans.reports import store_reports
 from starhouse.plans.setup import inventory
 from starhouse.plans.silver import load_silver_layer, unfinished_tables
-from starhouse.plans.updates import MERGES, STREAMS, stream_writer
+from starhouse.plans.updates import MERGES, STREAMS, stream_writers
 from starhouse.quality.suites import check_bronze, check_gold, check_silver
 from starhouse.registry import JOBS
 from starhouse.session import build_session
 from starhouse.sources.archive import source_folders
 from starhouse.streaming.extracts import landed_bronze
-from starhouse.streaming.feeds import drain
+from starhouse.streaming.feeds import drain, keep_running
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import LoadFailed, logged_tables
 from starhouse.warehouse.tables import BRONZE
@@ -118,11 +118,11 @@ def _merge(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Work off the files that have landed in a folder, once or again and again."""
-    writer = stream_writer(_warehouse(options), options.what, options.folder, options.checkpoint)
+    writers = stream_writers(_warehouse(options), options.what, options.folder, options.checkpoint)
     if options.every:
-        writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+        keep_running(*writers, every_seconds=options.every)
     else:
-        drain(writer)
+        drain(*writers)
 
 
 def _job(options: Namespace) -> DataFrame:

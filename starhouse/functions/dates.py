@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import whole_quotient
 
+# The most days that each month can have, by its number.
+_MOST_DAYS = [0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+
 
 def has_eight_digits(number: Column) -> Column:
     """Whether an integer is positive and as long as yyyymmdd."""
@@ -20,9 +23,10 @@ def date_from_integer(number: Column) -> Column:
     year = whole_quotient(number, F.lit(10_000))
     month = whole_quotient(number, F.lit(100)) % 100
     day = number % 100
-    well_formed = has_eight_digits(number) & month.between(1, 12) & (day >= 1)
-    fits_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(well_formed, F.when(fits_month, F.make_date(year, month, day)))
+    fits_month = has_eight_digits(number) & day.between(1, F.get(F.lit(_MOST_DAYS), month))
+    is_leap_year = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) == 366
+    fits_year = (number % 10_000 != 229) | is_leap_year
+    return F.when(fits_month & fits_year, F.make_date(year, month, day))
 
 
 def is_impossible_date(number: Column) -> Column:

@@ -8,11 +8,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starhouse.functions.text import UNKNOWN
 from starhouse.gold.descriptions import DESCRIPTIONS
 from starhouse.operators.numbering import numbered, numbering_sql
-from starhouse.operators.slices import cuts_sql, sliced_sql
+from starhouse.scratch import stage
 from starhouse.warehouse.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -31,36 +32,51 @@ class Dimension:
     """A dimension: its rows, and the order in which the surrogate ``key`` numbers them.
 
     ``rows_sql`` names its silver ``inputs`` in braces. ``silver_order`` gives the leading columns
-    of ``order`` as the first input calls them. Sales lines refer to the ``business_key``.
+    of ``order`` as the first input calls them. A sales line refers to the ``business_key`` in its
+    ``line_column``.
     """
 
     name: str
     key: str
     business_key: str
+    line_column: str
     inputs: Sequence[str]
     rows_sql: str
     order: Sequence[str]
     silver_order: Sequence[str]
 
+    @property
+    def link(self) -> str:
+        """The SQL condition under which a sales line belongs to a row."""
+        return f"{self.business_key} = {self.line_column}"
+
     def rows(self, silver: Layer) -> DataFrame:
         """The dimension without its surrogate key. Nothing is computed yet."""
         inputs = {name: silver[name] for name in self.inputs}
         return inputs[self.inputs[0]].sparkSession.sql(self.rows_sql, **inputs)
 
     def build(self, silver: Layer, wanted: Collection[str], folder: str | None) -> DataFrame:
-        """The business key and the ``wanted`` columns; staged if the surrogate key is wanted."""
+        """Stage what sales lines must be joined to for the ``wanted`` columns of this dimension.
+
+        The sort is spared unless the surrogate key is wanted. If no column is, the dimension only
+        matters where it multiplies lines, and just the few repeated business keys are kept.
+        """
         columns = [name for name in DESCRIPTIONS[self.name] if name in {self.business_key, *wanted}]
         rows = self.rows(silver)
-        if self.key in columns:
+        if self.key in wanted:
             needed = [name for name in rows.columns if name in {*columns, *self.order}]
-            rows = numbered(rows.select(*needed), self.order, self.key, folder)
-        return rows.select(*columns)
+            return numbered(rows.select(needed), self.order, self.key, folder).select(columns)
+        if set(wanted).isdisjoint(columns):
+            repeated = rows.groupBy(self.business_key).count().where("count > 1")
+            rows = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        return stage(rows.select(columns), folder)
 
-    def view_sql(self, cuts: int) -> str:
-        """SQL for the whole dimension. Any cuts will do, so they are drawn before the joins."""
-        drawn = cuts_sql(f"{{{self.inputs[0]}}}", self.silver_order, cuts)
-        sliced = sliced_sql(f"({self.rows_sql})", self.order[: len(self.silver_order)], drawn, cuts)
-        return numbering_sql(sliced, self.order, self.key)
+    def view_sql(self, tasks: int) -> str:
+        """SQL for the whole dimension, numbered by about as many tasks."""
+        leading = ", ".join(self.order[: len(self.silver_order)])
+        rows = f"SELECT *, struct({leading}) AS _key FROM ({self.rows_sql})"
+        likely_keys = f"SELECT struct({', '.join(self.silver_order)}) AS _key FROM {{{self.inputs[0]}}}"
+        return numbering_sql(rows, self.order, self.key, likely_keys, tasks)
 
 
 # The ERP tables are as long as the CRM's however well they compress, so they are never broadcast.
@@ -70,6 +86,7 @@ CUSTOMER_DIMENSION = Dimension(
     name="dim_customers",
     key="customer_key",
     business_key="customer_id",
+    line_column="sls_cust_id",
     inputs=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
     rows_sql=f"""
         SELECT /*+ MERGE(people, places) */
@@ -94,6 +111,7 @@ PRODUCT_DIMENSION = Dimension(
     name="dim_products",
     key="product_key",
     business_key="product_number",
+    line_column="sls_prd_key",
     inputs=(PRODUCTS, CATEGORIES),
     rows_sql="""
         SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
@@ -116,3 +134,5 @@ PRODUCT_DIMENSION = Dimension(
     ),
     silver_order=("prd_start_dt", "prd_key", "prd_id"),
 )
+
+DIMENSIONS = (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.gold.descriptions import DESCRIPTIONS
-from starhouse.gold.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
-from starhouse.operators.slices import cut_count
-from starhouse.session import concurrently
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION
+from starhouse.session import concurrently, shuffle_width
 from starhouse.warehouse.tables import SALES, SILVER, Layer
 
 SURROGATE_KEYS = (CUSTOMER_DIMENSION.key, PRODUCT_DIMENSION.key)
@@ -26,7 +25,7 @@ FLAT_COLUMNS = tuple(
     DESCRIPTIONS["fact_sales"] | DESCRIPTIONS["dim_customers"] | DESCRIPTIONS["dim_products"]
 )
 
-# The fact's names for the columns of the sales lines, and how a line finds each dimension.
+# The fact's names for the columns of the sales lines.
 _FACT_NAMES = {
     "sls_ord_num": "order_number",
     "sls_order_dt": "sales_date",
@@ -36,8 +35,6 @@ _FACT_NAMES = {
     "sls_quantity": "quantity",
     "sls_price": "price",
 }
-_FINDS_CUSTOMER = "customer_id = sls_cust_id"
-_FINDS_PRODUCT = "product_number = sls_prd_key"
 
 
 @dataclass(frozen=True)
@@ -54,13 +51,10 @@ class Star:
     ) -> "Star":
         """The star of a silver layer, with the ``wanted`` columns of its dimensions.
 
-        A dimension whose surrogate key is wanted is numbered now and staged below ``folder``. An
-        analysis that only needs, say, the category spares itself that sort.
+        Both dimensions are computed now and staged below ``folder``, so that Spark knows their
+        size before it moves any sales line. The fewer columns are wanted, the less that costs.
         """
-        builds = [
-            partial(dimension.build, silver, wanted, folder)
-            for dimension in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
-        ]
+        builds = [partial(dimension.build, silver, wanted, folder) for dimension in DIMENSIONS]
         return cls(*concurrently(silver[SALES].sparkSession, builds), silver[SALES])
 
     @cached_property
@@ -70,8 +64,8 @@ class Star:
         The attributes come from the joins that look up the keys, so they cost no further join.
         """
         linked = (
-            self.lines.join(self.customers, F.expr(_FINDS_CUSTOMER), "left")
-            .join(self.products, F.expr(_FINDS_PRODUCT), "left")
+            self.lines.join(self.customers, F.expr(CUSTOMER_DIMENSION.link), "left")
+            .join(self.products, F.expr(PRODUCT_DIMENSION.link), "left")
             .withColumnsRenamed(_FACT_NAMES)
         )
         return _those_of(FLAT_COLUMNS, linked)
@@ -96,14 +90,14 @@ def define_views(
     names = {name: silver_name(name) for name in SILVER}
     line_columns = {name: source for source, name in _FACT_NAMES.items()}
     queries = {
-        dimension.name: dimension.view_sql(cut_count(spark)).format(**names)
-        for dimension in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
+        dimension.name: dimension.view_sql(shuffle_width(spark)).format(**names)
+        for dimension in DIMENSIONS
     }
     queries["fact_sales"] = f"""
         SELECT {", ".join(line_columns.get(name, name) for name in FACT_COLUMNS)}
         FROM {names[SALES]}
-        LEFT JOIN {gold_name("dim_customers")} ON {_FINDS_CUSTOMER}
-        LEFT JOIN {gold_name("dim_products")} ON {_FINDS_PRODUCT}
+        LEFT JOIN {gold_name("dim_customers")} ON {CUSTOMER_DIMENSION.link}
+        LEFT JOIN {gold_name("dim_products")} ON {PRODUCT_DIMENSION.link}
     """
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     for view, query in queries.items():

@@ -1,11 +1,13 @@
 """A cube with exact distinct counts at every level."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain, combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import total
+from starhouse.operators.reshape import rows_from
 
 
 def cube_with_distinct_counts(
@@ -21,32 +23,53 @@ def cube_with_distinct_counts(
     ``sums`` maps a result column to what it adds up, null counting as 0.
 
     A plain cube would shuffle every row once per way and per distinct count, 24 times for three
-    attributes and two counts. Here rows are reduced to one per cell and id and then moved by id.
-    Each id is expanded to the ways and made distinct where it is, and only counts travel on. A
-    hot id brings no more rows to its task than the cube has cells.
+    attributes and two counts. Here the rows are reduced to one per id and cell. For each way, one
+    of an id's cells per subtotal is marked to count it, and marks can be summed like any measure.
+    A hot id brings no more rows to its task than the cube has cells.
     """
     cell, ids = list(attributes.values()), list(distinct.values())
+    ways = [kept for size in range(len(cell) + 1) for kept in combinations(cell, size)]
+
     in_first_set = F.grouping(ids[0]) == 0
     per_id = (
         rows.withColumns(dict(sums))
         .groupingSets([[*cell, column] for column in ids], *cell, *ids)
         .agg(*(F.when(in_first_set, F.sum(name)).alias(name) for name in sums))
-        .repartition(*ids)
     )
-
-    ways = per_id.withColumn("_way", F.explode(F.lit(list(range(2 ** len(cell))))))
-    flagged = ways.withColumns(
-        {flag: F.getbit("_way", F.lit(bit)) == 1 for bit, flag in enumerate(attributes)}
+    marked = per_id.withColumns(
+        {f"_first_{way}": _is_first_cell(ids, cell, kept) for way, kept in enumerate(ways)}
+    )
+    cells = marked.groupBy(*cell).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(
+            F.expr(f"count({column}) FILTER (WHERE _first_{way}) AS {name}_{way}")
+            for name, column in distinct.items()
+            for way in range(len(ways))
+        ),
     )
-    masked = flagged.withColumns(
-        {name: F.when(F.col(flag), F.col(name)) for flag, name in attributes.items()}
+
+    in_every_way = rows_from(
+        {flag: F.lit(name in kept) for flag, name in attributes.items()}
+        | {name: F.col(f"{name}_{way}") for name in distinct}
+        for way, kept in enumerate(ways)
     )
+    if_kept = (F.when(F.col(flag), F.col(name)).alias(name) for flag, name in attributes.items())
     return (
-        masked.groupBy(*attributes, *cell, *ids)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .groupBy(*attributes, *cell)
-        .agg(
-            *(F.count(column).alias(name) for name, column in distinct.items()),
-            *(total(name).alias(name) for name in sums),
-        )
+        cells.select(in_every_way, *cell, *sums)
+        .groupBy(*attributes, *if_kept)
+        .agg(*(total(name).alias(name) for name in [*distinct, *sums]))
     )
+
+
+def _is_first_cell(ids: Sequence[str], cell: list[str], kept: Sequence[str]) -> Column:
+    """Whether a row is the first of its id among those that agree in the ``kept`` attributes."""
+    if len(kept) == len(cell):
+        return F.lit(True)
+    # Any order that starts with the kept attributes will do. Rotations let ways share a sort.
+    orders = chain((cell[n:] + cell[:n] for n in range(len(cell))), permutations(cell))
+    order = next(order for order in orders if set(order[: len(kept)]) == set(kept))
+    cells_of_id = Window.partitionBy(*ids).orderBy(*order)
+    is_first = F.row_number().over(cells_of_id) == 1
+    for name in kept:
+        is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(cells_of_id))
+    return is_first

@@ -1,7 +1,7 @@
 """Dense numbering from 1, ascending with nulls first, without sorting all rows in one task.
 
-Both ways here number each stretch of the order on its own and shift it by the sizes of the
-stretches before. They give the same numbers.
+The order is cut into slices. Each slice is numbered on its own and shifted by the sizes of the
+slices before it. Where the cuts fall only balances the work; any cuts give the same numbers.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,10 @@ from starhouse.scratch import stage
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# Slices between drawn cuts differ in size; several per task even that out.
+_SLICES_PER_TASK = 8
+# The bound on a view's cuts and on its table of slice sizes, which are both sent to every task.
+MAX_CUTS = 2**14 - 1
 
 
 def numbered(
@@ -21,7 +25,8 @@ def numbered(
 ) -> DataFrame:
     """Stage ``rows`` below ``folder``, with their position by ``order`` in a first column.
 
-    Staging fixes which sorted partition a row is in, so the numbers survive a lost executor.
+    The slices are the partitions of a sort. Staging fixes which of them a row is in, so the
+    numbers survive a lost executor.
     """
     # The input partition breaks ties, so that even exact copies are spread over tasks.
     in_order = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
@@ -34,14 +39,23 @@ def numbered(
     return stored.select((start + F.col("_id") % 2**_PLACE_BITS).alias(name), *rows.columns)
 
 
-def numbering_sql(sliced: str, order: Sequence[str], name: str) -> str:
-    """SQL for the rows of a ``sliced_sql`` query, with their position by ``order`` put first.
+def numbering_sql(query: str, order: Sequence[str], name: str, likely_keys: str, tasks: int) -> str:
+    """SQL for the rows of ``query``, with their position by ``order`` in a first column.
 
     This is for views, which can store nothing and must stay right when their tables change. The
-    price is that the rows are computed twice. They must be sliced by the leading order columns.
+    price is that the rows are computed twice, once to size the slices.
+
+    ``query`` has a further column ``_key``, a struct of the leading columns of ``order``. The cuts
+    are drawn from the ``_key`` of the query ``likely_keys``, which can be a much cheaper one.
     """
+    cuts = min(_SLICES_PER_TASK * tasks - 1, MAX_CUTS)
+    sliced = f"SELECT *, ({_cuts_sql(likely_keys, cuts)}) AS _cuts, 0 AS _slice FROM ({query})"
+    # A binary search, unrolled: inside a lambda, the cuts would be copied into every row.
+    for stride in (2**bit for bit in reversed(range(cuts.bit_length()))):
+        step = f"if(get(_cuts, _slice | {stride - 1}) <= _key, {stride}, 0)"
+        sliced = f"SELECT * EXCEPT (_slice), _slice | {step} AS _slice FROM ({sliced})"
     return f"""
-        WITH sliced AS ({sliced}),
+        WITH sliced AS (SELECT * EXCEPT (_cuts, _key) FROM ({sliced})),
         offsets AS (
             SELECT _slice, sum(count(*)) OVER (ORDER BY _slice) - count(*) AS _offset
             FROM sliced
@@ -49,6 +63,25 @@ def numbering_sql(sliced: str, order: Sequence[str], name: str) -> str:
         )
         SELECT /*+ BROADCAST(offsets) */
             _offset + row_number() OVER (PARTITION BY _slice ORDER BY {", ".join(order)}) AS {name},
-            * EXCEPT (_slice, _next_cut, _offset)
+            * EXCEPT (_slice, _offset)
         FROM sliced LEFT JOIN offsets USING (_slice)
     """
+
+
+def _cuts_sql(keys: str, count: int) -> str:
+    """A query for one sorted array of up to ``count`` values of ``_key``.
+
+    They are the keys with the smallest hashes. Unlike a random sample, that is the same set
+    however often and on whichever executors the query is evaluated. Only one key in ``count`` is
+    a candidate at all, which keeps the final choice small however many tasks read the rows.
+    """
+    return f"""
+        SELECT sort_array(collect_list(_key))
+        FROM (
+            SELECT _key
+            FROM ({keys})
+            WHERE xxhash64(_key) < {2**64 // count - 2**63}
+            ORDER BY xxhash64(_key), _key
+            LIMIT {count}
+        )
+    """

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.slices import cut_count, cuts_sql, sliced_sql
+from starhouse.scratch import stage
+from starhouse.session import shuffle_width
 
 
 def with_running_totals(
@@ -21,36 +22,22 @@ def with_running_totals(
     row; summing 1 numbers the rows. ``previous`` maps each new column to the column whose value
     it takes from the row before. ``order`` must tell the rows of a group apart.
 
-    A large group is spread over many slices. Only the group that runs across a cut has anything
-    to hand to the next slice, so the hand-over table has at most one row per cut.
-
-    The rows are read three times and must be the same each time; stage them if they are costly.
+    Such a window sorts a whole group in one task. Here the rows are range-partitioned into
+    slices of equal size, across the groups, and the window runs within each slice. Only a slice's
+    last group can run on into the next, so what is handed over is one row per slice.
     """
     previous = previous or {}
-    count, key = cut_count(rows.sparkSession), ["_group", *order]
-    sliced = rows.sparkSession.sql(
-        sliced_sql("{rows}", key, cuts_sql("{rows}", key, count), count),
-        rows=rows.withColumn("_group", F.struct(*(group or [F.lit(0)]))),
-    )
-
-    runs_on = sliced.where(F.col("_group") == F.col("_next_cut._group"))
-    per_slice = runs_on.groupBy("_group", "_slice").agg(
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.max_by(column, F.struct(*order)).alias(name) for name, column in previous.items()),
-    )
-    slices_so_far = Window.partitionBy("_group").orderBy("_slice")
-    handed_over = per_slice.select(
-        "_group",
-        (F.col("_slice") + 1).alias("_slice"),
-        F.struct(
-            *(F.sum(name).over(slices_so_far).alias(name) for name in totals), *previous
-        ).alias("_before"),
-    )
+    # Staging fixes which slice a row is in, so all readers agree, even after a lost executor.
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = stage(ranged).withColumn("_group", F.struct(*(group or [F.lit(0)])))
 
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.col("_before")
-    return sliced.join(F.broadcast(handed_over), ["_group", "_slice"], "left").select(
+    handed_over = F.broadcast(_handed_over(sliced, order, totals, previous))
+    # One task per slice; hashing would let several slices of a hot group meet in one task.
+    placed = sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice")
+    return placed.join(handed_over, ["_slice", "_group"], "left").select(
         *rows.columns,
         *(
             (F.coalesce(before[name], F.lit(0)) + F.sum(value).over(so_far)).alias(name)
@@ -63,3 +50,29 @@ def with_running_totals(
             for name, column in previous.items()
         ),
     )
+
+
+def _handed_over(
+    sliced: DataFrame,
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, str],
+) -> DataFrame:
+    """Per slice, the group that ended the slice before, with its totals and last values so far."""
+    last_groups = (
+        sliced.groupBy("_slice")
+        .agg(F.max("_group").alias("_group"))
+        .withColumn("_next_slice", F.lead("_slice").over(Window.orderBy("_slice")))
+    )
+    tails = (
+        sliced.join(F.broadcast(last_groups), ["_slice", "_group"])
+        .groupBy(F.col("_next_slice").alias("_slice"), "_group")
+        .agg(
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+            *(F.max_by(column, F.struct(*order)).alias(name) for name, column in previous.items()),
+        )
+        .where(F.col("_slice").isNotNull())
+    )
+    slices_so_far = Window.partitionBy("_group").orderBy("_slice")
+    carried = F.struct(*(F.sum(name).over(slices_so_far).alias(name) for name in totals), *previous)
+    return tails.select("_slice", "_group", carried.alias("_before"))

@@ -10,7 +10,7 @@ from starhouse.plans.refresh import QUALITY_REPORT
 from starhouse.plans.reports import REPORT_TABLES
 from starhouse.plans.setup import define_gold_views, set_up
 from starhouse.streaming.customers import STREAMED_CUSTOMERS
-from starhouse.streaming.extracts import LANDED, REJECTED_LANDED_LINES
+from starhouse.streaming.extracts import LANDED, LANDED_QUARANTINES
 from starhouse.streaming.sales import SALES_STREAM_TABLES
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import LOAD_LOG
@@ -33,7 +33,7 @@ ALL_TABLES = (
     REJECTED_PRODUCT_CHANGES,
     REJECTED_SALES_CHANGES,
     *LANDED.values(),
-    REJECTED_LANDED_LINES,
+    *LANDED_QUARANTINES.values(),
     *SALES_STREAM_TABLES,
 )
 

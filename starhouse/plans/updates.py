@@ -8,7 +8,7 @@ from starhouse.sources.archive import source_folders
 from starhouse.sources.parquet import CUSTOMER_CHANGES, PRODUCT_CHANGES, SALES_CHANGES
 from starhouse.streaming import sales as sales_streams
 from starhouse.streaming.customers import latest_customers_stream
-from starhouse.streaming.extracts import extract_stream
+from starhouse.streaming.extracts import extract_streams
 from starhouse.streaming.feeds import read_feed
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BRONZE, CUSTOMERS, PRODUCTS, SALES
@@ -63,19 +63,21 @@ _FEED_STREAMS = {
 STREAMS = ("extracts", "fact", *_FEED_STREAMS)
 
 
-def stream_writer(warehouse: Warehouse, name: str, folder: str, checkpoint: str) -> DataStreamWriter:
-    """One of ``STREAMS`` over the files that land in ``folder``.
+def stream_writers(
+    warehouse: Warehouse, name: str, folder: str, checkpoint: str
+) -> list[DataStreamWriter]:
+    """The writers of one of ``STREAMS`` over the files that land in ``folder``.
 
     The fact takes its keys from the stored snapshot, which must stay as it is while that runs.
     """
     spark = warehouse.spark
     if name == "extracts":
-        return extract_stream(warehouse, source_folders(spark, folder), checkpoint)
+        return extract_streams(warehouse, source_folders(spark, folder), checkpoint)
     if name == "fact":
         if not warehouse.holds(CUSTOMER_SNAPSHOT):
             raise ValueError("publish a snapshot first: the streamed fact takes its keys from it")
         dimensions = map(warehouse.read, [CUSTOMER_SNAPSHOT, PRODUCT_SNAPSHOT])
         lines = read_feed(spark, folder, BRONZE[SALES])
-        return sales_streams.fact_stream(warehouse, lines, *dimensions, checkpoint)
+        return [sales_streams.fact_stream(warehouse, lines, *dimensions, checkpoint)]
     table, stream = _FEED_STREAMS[name]
-    return stream(warehouse, read_feed(spark, folder, table), checkpoint)
+    return [stream(warehouse, read_feed(spark, folder, table), checkpoint)]

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.gold.jobs import read_star
-from starhouse.gold.star import SURROGATE_KEYS, Star
+from starhouse.gold.star import SURROGATE_KEYS
 from starhouse.operators.reshape import union_labelled
 from starhouse.quality import customers, links, sales, suites, values
 from starhouse.quality.rules import TEXT_WIDTH
@@ -100,7 +100,7 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines that were ordered after they were shipped or due."""
-    return sales.late_orders(read_silver(spark, folder)[SALES])
+    return sales.late_orders(read_bronze(spark, folder)[SALES])
 
 
 def check_repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def check_unused_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys on several dimension rows, and how much they inflate the fact."""
-    return links.join_fanout(Star.over(read_silver(spark, folder), []))
+    return links.join_fanout(read_silver(spark, folder))
 
 
 def crm_erp_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import total
 from starhouse.functions.text import is_blank
-from starhouse.gold.star import Star
+from starhouse.gold.dimensions import DIMENSIONS, Dimension
 from starhouse.operators.components import connected_components
 from starhouse.operators.joins import join_summary
 from starhouse.operators.reshape import filled, union_labelled
@@ -84,16 +84,17 @@ def _relations(silver: Layer) -> dict[str, tuple[DataFrame, DataFrame]]:
     }
 
 
-def join_fanout(star: Star) -> DataFrame:
+def join_fanout(silver: Layer) -> DataFrame:
     """The business keys on several rows of a dimension, and the lines and revenue they add."""
 
-    def fanout(dimension: DataFrame, key: str, referring: str) -> DataFrame:
-        sold = star.lines.groupBy(F.col(referring).alias(key)).agg(
+    def fanout(dimension: Dimension) -> DataFrame:
+        key = dimension.business_key
+        sold = silver[SALES].groupBy(F.col(dimension.line_column).alias(key)).agg(
             F.count("*").alias("lines"), total("sls_sales").alias("sales")
         )
         extra_rows = F.col("row_count") - 1
         return (
-            repeated_values(dimension, key)
+            repeated_values(dimension.rows(silver), key)
             .join(sold, key, "left")
             .fillna(0, ["lines", "sales"])
             .select(
@@ -105,10 +106,7 @@ def join_fanout(star: Star) -> DataFrame:
             )
         )
 
-    per_dimension = {
-        "dim_customers": fanout(star.customers, "customer_id", "sls_cust_id"),
-        "dim_products": fanout(star.products, "product_number", "sls_prd_key"),
-    }
+    per_dimension = {dimension.name: fanout(dimension) for dimension in DIMENSIONS}
     return union_labelled(per_dimension, "dimension_name")
 
 

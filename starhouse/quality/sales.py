@@ -7,14 +7,21 @@ from starhouse.functions.amounts import is_inconsistent, repaired_amount, repair
 from starhouse.functions.dates import date_from_integer, month_start
 from starhouse.functions.numbers import holds, total
 from starhouse.operators.reshape import filled, union_labelled
-from starhouse.quality.rules import ORDER_DAYS, is_ordered_late, tally
+from starhouse.quality.rules import ORDER_DAYS, is_ordered_late, repeated_values, tally
+from starhouse.scratch import stage
+from starhouse.silver.cleaning import clean_sales
 from starhouse.warehouse.tables import SALES_AMOUNTS, SALES_DATES, SALES_LINE_KEY
 
 
-def late_orders(lines: DataFrame) -> DataFrame:
-    """The cleaned lines that were ordered after they were shipped or after they were due."""
+def late_orders(raw_lines: DataFrame) -> DataFrame:
+    """The lines that, once cleaned, were ordered after they were shipped or after they were due.
+
+    Real days sort as their integers do, so only the few lines that look late are cleaned at all.
+    """
     ordered, shipped, due = map(F.col, SALES_DATES)
-    return lines.where(is_ordered_late(ordered, shipped, due)).select(
+    is_late = is_ordered_late(ordered, shipped, due)
+    suspects = clean_sales(stage(raw_lines.where(is_late)))
+    return suspects.where(is_late).select(
         *SALES_LINE_KEY,
         *SALES_DATES,
         holds(ordered > shipped).alias("after_ship"),
@@ -32,8 +39,14 @@ def inconsistent_amounts(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(raw_lines: DataFrame) -> DataFrame:
-    """The order lines delivered more than once; a version_count of 1 means exact copies."""
-    versions = tally(filled(raw_lines, *SALES_LINE_KEY), "copies")
+    """The order lines delivered more than once; a version_count of 1 means exact copies.
+
+    Nearly all lines are unique. Counting hashes of the keys rules those out cheaply, and only
+    the rest are compared in full, so a collision costs time and never changes the result.
+    """
+    hashed = filled(raw_lines, *SALES_LINE_KEY).withColumn("hash", F.xxhash64(*SALES_LINE_KEY))
+    suspects = hashed.join(stage(repeated_values(hashed, "hash")), "hash", "left_semi")
+    versions = tally(suspects.drop("hash"), "copies")
     amount = repaired_amount(*map(F.col, SALES_AMOUNTS))
     return (
         versions.groupBy(*SALES_LINE_KEY)

@@ -151,27 +151,30 @@ def text_lengths(bronze: Layer, width: int = TEXT_WIDTH) -> DataFrame:
 def column_profile(bronze: Layer) -> DataFrame:
     """Per raw column: rows, nulls, blanks, distinct values and the rows of the commonest value.
 
-    Each table is scanned once, and all columns share one pre-aggregated shuffle.
+    Each table is scanned once, and its columns share one pre-aggregated shuffle.
     """
+    return union_labelled({name: _profile(bronze[name]) for name in BRONZE}, "table_name")
 
-    def cells(rows: DataFrame) -> DataFrame:
-        texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-        # A row without weight makes the columns of an empty table appear.
-        weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
-        weighted = texts.withColumn("weight", F.lit(1)).unionByName(weightless, True)
-        return weighted.unpivot("weight", rows.columns, "column_name", "value")
-
-    value, rows = F.col("value"), F.col("rows")
-    return (
-        union_labelled({name: cells(bronze[name]) for name in BRONZE}, "table_name")
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("weight").alias("rows"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            total(rows).alias("row_count"),
-            total(F.when(value.isNull(), rows)).alias("null_count"),
-            total(F.when(is_blank(value), rows)).alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_count"),
-        )
+
+def _profile(rows: DataFrame) -> DataFrame:
+    # Columns go by position and integers stay integers, which makes the keys cheap to hash.
+    cells = (
+        f"{position}, NULL, bigint({name})"
+        if data_type in ("int", "bigint")
+        else f"{position}, string({name}), NULL"
+        for position, (name, data_type) in enumerate(rows.dtypes)
+    )
+    stack = f"stack({len(rows.columns)}, {', '.join(cells)}) AS (position, text, number)"
+    # A count of 0 for every position makes the columns of an empty table appear.
+    zeros = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    values = tally(rows.selectExpr(stack), "copies").unionByName(
+        zeros.selectExpr("int(id) AS position", "0 AS copies"), allowMissingColumns=True
+    )
+    copies, is_null = F.col("copies"), F.isnull("text") & F.isnull("number")
+    return values.groupBy(F.get(F.lit(rows.columns), "position").alias("column_name")).agg(
+        total(copies).alias("row_count"),
+        total(F.when(is_null, copies)).alias("null_count"),
+        total(F.when(is_blank(F.col("text")), copies)).alias("blank_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max(F.when(is_null, 0).otherwise(copies)).alias("top_count"),
     )

@@ -91,16 +91,17 @@ def stage_data_lines(lines: DataFrame, folder: str) -> DataFrame:
     files are read this once, and the result names each line's ``file_name``.
     """
     stored = stage(lines.withColumn("_position", F.monotonically_increasing_id()), folder)
-    headers = (
+    files = (
         stored.where("in_first_split")
         .groupBy("file_path")
-        .agg(F.min("_position").alias("_position"))
+        .agg(F.min("_position").alias("_header"))
+        .withColumn("file_name", _delivered_name(F.col("file_path")))
     )
     return (
-        stored.join(stage(headers.select("_position"), folder), "_position", "left_anti")
+        stored.join(stage(files, folder), "file_path")
+        .where(F.col("_position") != F.col("_header"))
         .where(F.col("line_text").isNull() | ~is_blank(F.col("line_text")))
-        .withColumn("file_name", _delivered_name(F.col("file_path")))
-        .drop("_position", "in_first_split", "file_path")
+        .drop("_position", "_header", "in_first_split", "file_path")
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starhouse.operators.reshape import union_labelled
 from starhouse.scratch import temporary_folder
-from starhouse.session import concurrently
 from starhouse.sources.extracts import (
     REJECTION_COLUMNS,
     is_rejected,
@@ -19,40 +18,37 @@ from starhouse.sources.extracts import (
 )
 from starhouse.streaming.feeds import FILES_PER_BATCH, each_batch
 from starhouse.warehouse.catalog import Warehouse
-from starhouse.warehouse.tables import BATCH, BRONZE, Layer, Table
+from starhouse.warehouse.tables import BRONZE, Layer, Table
 
 LANDED = {
-    name: Table(
-        "bronze", f"{name}_landed", {**table.columns, "file_name": "string", BATCH: "bigint"}, BATCH
-    )
+    name: Table.in_batches("bronze", f"{name}_landed", {**table.columns, "file_name": "string"})
     for name, table in BRONZE.items()
 }
-REJECTED_LANDED_LINES = Table(
-    "audit",
-    "rejected_landed_lines",
-    {"target_table": "string", **REJECTION_COLUMNS, BATCH: "bigint"},
-    BATCH,
-)
+LANDED_QUARANTINES = {
+    name: Table.in_batches("audit", f"rejected_{name}_landed", REJECTION_COLUMNS) for name in BRONZE
+}
 
 
-def extract_stream(
+def extract_streams(
     warehouse: Warehouse,
     folders: Mapping[str, str],
     checkpoint: str,
     files_per_batch: int = FILES_PER_BATCH,
-) -> DataStreamWriter:
-    """Add the files of each table's folder to ``bronze.<table>_landed``, with their file name.
+) -> list[DataStreamWriter]:
+    """One stream per table, which adds its folder's files to ``bronze.<table>_landed``.
 
-    Lines are judged as in the full load; the rejected go to ``audit.rejected_landed_lines``.
-    Files must land whole, and ``files_per_batch`` applies to each folder.
+    Lines are judged as in the full load and keep their file name; the rejected ones go to
+    ``audit.rejected_<table>_landed``. Files must land whole.
     """
-    spark = warehouse.spark
-    feeds = {
-        name: read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
-        for name, path in sorted(folders.items())
-    }
-    lines = union_labelled(feeds, "target_table")
-    return each_batch(lines, "append", checkpoint, partial(_store_lines, warehouse))
+    return [
+        each_batch(
+            read_lines(warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch), path),
+            "append",
+            f"{checkpoint}/{name}",
+            partial(_store_lines, warehouse, name),
+        )
+        for name, path in folders.items()
+    ]
 
 
 def landed_bronze(warehouse: Warehouse) -> Layer:
@@ -62,11 +58,12 @@ def landed_bronze(warehouse: Warehouse) -> Layer:
 
 def landed_files(warehouse: Warehouse) -> DataFrame:
     """For every file with data lines, how many of them are in bronze and how many were rejected."""
-    loaded = {name: warehouse.read(table).select("file_name") for name, table in LANDED.items()}
-    lines = {
-        "rows_loaded": union_labelled(loaded, "target_table"),
-        "rows_rejected": warehouse.read(REJECTED_LANDED_LINES).select("target_table", "file_name"),
-    }
+
+    def file_names(tables: Mapping[str, Table]) -> DataFrame:
+        stored = {name: warehouse.read(table).select("file_name") for name, table in tables.items()}
+        return union_labelled(stored, "target_table")
+
+    lines = {"rows_loaded": file_names(LANDED), "rows_rejected": file_names(LANDED_QUARANTINES)}
     return (
         union_labelled(lines, "fate")
         .groupBy("target_table", "file_name")
@@ -74,22 +71,8 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _store_lines(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
-    with temporary_folder(warehouse.spark, "landed") as scratch:
-        staged = stage_data_lines(lines, scratch)
-        parsed = {
-            name: parse_lines(staged.where(F.col("target_table") == name), BRONZE[name])
-            for (name,) in staged.select("target_table").distinct().collect()
-        }
-        if not parsed:
-            return
-        writes = [(LANDED[name], rows.where(~is_rejected())) for name, rows in parsed.items()]
-        rejected = {
-            name: rows.where(is_rejected()).select(*REJECTION_COLUMNS)
-            for name, rows in parsed.items()
-        }
-        writes.append((REJECTED_LANDED_LINES, union_labelled(rejected, "target_table")))
-        concurrently(
-            warehouse.spark,
-            [partial(warehouse.write_batch, table, rows, batch) for table, rows in writes],
-        )
+def _store_lines(warehouse: Warehouse, name: str, raw_lines: DataFrame, batch: int) -> None:
+    with temporary_folder(warehouse.spark, name) as scratch:
+        lines = stage_data_lines(parse_lines(raw_lines, BRONZE[name]), scratch)
+        warehouse.write_batch(LANDED_QUARANTINES[name], lines.where(is_rejected()), batch)
+        warehouse.write_batch(LANDED[name], lines.where(~is_rejected()), batch)

@@ -1,19 +1,20 @@
 """File feeds, and the plumbing that all streams share.
 
-Every stream is returned as a ``DataStreamWriter`` that isn't started yet. Give it a trigger and
-start it to keep it running, or hand it to ``drain`` to work off what has landed and stop.
+Every stream is returned as a ``DataStreamWriter`` that isn't started yet. Hand it to ``drain``
+to work off what has landed and stop, or to ``keep_running``.
 
 A stream's progress and state live in its ``checkpoint`` folder, and each sink stores a micro-batch
 under its number or writes absolute values. A batch that is repeated after a failure therefore
 replaces itself. Checkpoint and tables belong together: start both afresh or neither.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starhouse.session import with_default_settings
 from starhouse.warehouse.tables import Table
@@ -55,13 +56,30 @@ def each_batch(
     return writer.foreachBatch(store)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Run a stream over everything that has landed since its checkpoint, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def drain(*writers: DataStreamWriter) -> None:
+    """Run streams side by side over everything that has landed since their checkpoints."""
+    with _running(writers, availableNow=True) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def keep_running(*writers: DataStreamWriter, every_seconds: int) -> None:
+    """Run streams side by side at a steady pace, until one of them fails or is stopped."""
+    with _running(writers, processingTime=f"{every_seconds} seconds") as queries:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
+
+
+@contextmanager
+def _running(writers: Sequence[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
+    queries = []
     try:
-        query.awaitTermination()
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+        yield queries
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

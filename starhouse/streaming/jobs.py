@@ -17,7 +17,7 @@ from starhouse.sources.extracts import read_lines
 from starhouse.sources.parquet import EXTRACT_LINES, SALES_CHANGES, read_source
 from starhouse.streaming import sales
 from starhouse.streaming.customers import STREAMED_CUSTOMERS, latest_customers_stream
-from starhouse.streaming.extracts import extract_stream, landed_files
+from starhouse.streaming.extracts import extract_streams, landed_files
 from starhouse.streaming.feeds import batch_size, drain, replay
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BATCH, BRONZE, CUSTOMERS, LOAD_TIME, SALES, Table
@@ -35,7 +35,7 @@ def stream_bronze_files(
         folders = source_folders(spark, f"{scratch}/files")
         most_files = max(len(read_lines(spark.read, path).inputFiles()) for path in folders.values())
         files_per_batch = batch_size(most_files, batches)
-        drain(extract_stream(warehouse, folders, f"{scratch}/checkpoint", files_per_batch))
+        drain(*extract_streams(warehouse, folders, f"{scratch}/checkpoint", files_per_batch))
     return landed_files(warehouse)
 
 

@@ -25,19 +25,14 @@ from starhouse.warehouse.tables import BATCH, BRONZE, SALES, SALES_AMOUNTS, Tabl
 _MONTH_SUMS = ("line_count", "total_sales", "total_quantity")
 _MONTH_COLUMNS = {"sales_month": "date", **dict.fromkeys(_MONTH_SUMS, "bigint")}
 
-STREAMED_FACT = Table("gold", "fact_sales_streamed", {**FACT_SCHEMA, BATCH: "bigint"}, BATCH)
-DISTINCT_SALES = Table(
-    "bronze", "crm_sales_distinct", {**BRONZE[SALES].columns, BATCH: "bigint"}, BATCH
-)
+STREAMED_FACT = Table.in_batches("gold", "fact_sales_streamed", FACT_SCHEMA)
+DISTINCT_SALES = Table.in_batches("bronze", "crm_sales_distinct", BRONZE[SALES].columns)
 STREAMED_MONTHS = Table(
     "gold", "monthly_totals_streamed", {**_MONTH_COLUMNS, "customer_count": "bigint"}
 )
 # Per micro-batch and month in it: the month's sums so far, and the customers new to the month.
-MONTH_PROGRESS = Table(
-    "audit",
-    "monthly_progress",
-    {**_MONTH_COLUMNS, "new_customers": "bigint", BATCH: "bigint"},
-    BATCH,
+MONTH_PROGRESS = Table.in_batches(
+    "audit", "monthly_progress", {**_MONTH_COLUMNS, "new_customers": "bigint"}
 )
 FEED_QUALITY = Table(
     "audit",

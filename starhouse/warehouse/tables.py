@@ -37,6 +37,11 @@ class Table:
         if self.partition_by not in (None, list(self.columns)[-1]):
             raise ValueError(f"{self.name}: the partition column must be the last column")
 
+    @classmethod
+    def in_batches(cls, layer: str, name: str, columns: Mapping[str, str]) -> "Table":
+        """A table that grows by one numbered partition per merge or micro-batch."""
+        return cls(layer, name, {**columns, BATCH: "bigint"}, BATCH)
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""

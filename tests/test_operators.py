@@ -16,7 +16,6 @@ from starhouse.operators.joins import matching, not_matching
 from starhouse.operators.numbering import numbered, numbering_sql
 from starhouse.operators.pairs import frequent_pairs
 from starhouse.operators.running import with_running_totals
-from starhouse.operators.slices import cuts_sql, sliced_sql
 from starhouse.operators.validity import with_end_date
 from tests.support import bag, frame, settings
 
@@ -49,12 +48,10 @@ def test_staged_numbering_equals_one_global_window(spark, sortable):
     assert bag(result) == bag(plainly_numbered(sortable))
 
 
-@pytest.mark.parametrize("count", [1, 7, 20])
-def test_view_numbering_equals_one_global_window(spark, sortable, count):
-    order = ["n", "text"]
-    sliced = sliced_sql("{rows}", order, cuts_sql("{rows}", order, count), count)
-    assert spark.sql(sliced, rows=sortable).select("_slice").distinct().count() > 1
-    result = spark.sql(numbering_sql(sliced, order, "key"), rows=sortable)
+@pytest.mark.parametrize("tasks", [1, 3, 100_000])
+def test_view_numbering_equals_one_global_window(spark, sortable, tasks):
+    keyed = "SELECT *, struct(n) AS _key FROM {rows}"
+    result = spark.sql(numbering_sql(keyed, ["n", "text"], "key", keyed, tasks), rows=sortable)
     assert bag(result) == bag(plainly_numbered(sortable))
 
 
@@ -69,9 +66,10 @@ def test_running_totals_equal_a_plain_window(spark, random, group):
             for position in range(9000)
         ],
     )
-    result = with_running_totals(
-        rows, group, ["position"], {"n": F.lit(1), "sum": F.col("amount")}, {"before": "note"}
-    )
+    totals = {"n": F.lit(1), "sum": F.col("amount")}
+    with settings(spark, UNMERGED_PARTITIONS):
+        result = with_running_totals(rows, group, ["position"], totals, {"before": "note"})
+    assert len(result.inputFiles()) > 4
     window = Window.partitionBy(*group).orderBy("position")
     plain = [F.row_number(), F.sum("amount"), F.lag("note")]
     assert bag(result) == bag(rows.select("*", *(value.over(window) for value in plain)))

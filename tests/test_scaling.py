@@ -10,7 +10,7 @@ from starhouse.gold.dimensions import CUSTOMER_DIMENSION
 from starhouse.gold.star import Star
 from starhouse.incremental.sales import monthly_totals
 from starhouse.operators.joins import join_summary
-from starhouse.operators.numbering import numbered
+from starhouse.operators.numbering import numbered, numbering_sql
 from starhouse.operators.running import with_running_totals
 from starhouse.operators.validity import with_end_date
 from starhouse.silver.jobs import read_silver
@@ -83,6 +83,12 @@ def test_copies_of_one_row_are_spread_for_numbering(skewed):
     assert max(row["count"] for row in files.collect()) < 0.2 * skewed.count()
 
 
+def test_a_view_is_numbered_by_many_tasks(spark, skewed):
+    keyed = "SELECT *, struct(key, id) AS _key FROM {rows}"
+    view = spark.sql(numbering_sql(keyed, ["key", "id"], "n", keyed, tasks=16), rows=skewed)
+    assert largest_share(view) < 0.2
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(skewed):
     assert largest_share(join_summary(skewed, skewed.groupBy("key").count(), "key")) < 0.2
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from starhouse.plans.publish import store_snapshot
-from starhouse.plans.updates import stream_writer
+from starhouse.plans.updates import stream_writers
 from starhouse.silver.jobs import read_silver
 from starhouse.streaming import sales
 from starhouse.streaming.customers import STREAMED_CUSTOMERS
@@ -57,9 +57,9 @@ def run(tmp_path):
         if crash:
             crashing = CrashingWarehouse(warehouse.spark, warehouse.root, warehouse.prefix)
             with pytest.raises(Exception, match="made-up outage"):
-                drain(stream_writer(crashing, name, *places))
+                drain(*stream_writers(crashing, name, *places))
         else:
-            drain(stream_writer(warehouse, name, *places))
+            drain(*stream_writers(warehouse, name, *places))
 
     return run_stream
 
