@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import estimates, orders, reports, segments, shares, trends
 from starhouse.analytics.segments import STANDARD_SEGMENTS, SegmentRule
+from starhouse.gold.descriptions import DESCRIPTIONS
 from starhouse.gold.dimensions import PRODUCT_DIMENSION
 from starhouse.gold.jobs import read_star
 from starhouse.gold.star import Star
@@ -39,7 +40,7 @@ def report_customers(
     age_breakpoints: Sequence[int] = reports.AGE_BREAKPOINTS,
 ) -> DataFrame:
     """The key figures of every buying customer, offered as the view ``report_customers``."""
-    star = read_star(spark, folder, as_of=as_of)
+    star = read_star(spark, folder, "product_key", *DESCRIPTIONS["dim_customers"], as_of=as_of)
     report = reports.customer_report(star.fact, star.customers, as_of, rule, age_breakpoints)
     return _offer(report, "report_customers")
 
@@ -51,7 +52,7 @@ def report_products(
     mid_tier: tuple[int, int] = reports.MID_TIER_SALES,
 ) -> DataFrame:
     """The key figures of every sold product, offered as the view ``report_products``."""
-    star = read_star(spark, folder, as_of=as_of)
+    star = read_star(spark, folder, "customer_key", *DESCRIPTIONS["dim_products"], as_of=as_of)
     report = reports.product_report(star.fact, star.products, as_of, mid_tier)
     return _offer(report, "report_products")
 

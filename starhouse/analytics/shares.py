@@ -62,7 +62,9 @@ def top_products(flat: DataFrame, products: DataFrame, count: int = 10) -> DataF
         .where(F.col("position") > 1)
         .withColumn("sales_rank", F.col("position") - 1)
         .join(products, "product_key", "left")
-        .select(*market, "sales_rank", "product_key", "product_name", "total_sales", "share_percent")
+        .select(
+            *market, "sales_rank", "product_key", "product_name", "total_sales", "share_percent"
+        )
     )
 
 

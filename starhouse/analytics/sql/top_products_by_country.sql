@@ -1,6 +1,7 @@
 SELECT country, sales_year,
-    (row_number() OVER (PARTITION BY country, sales_year ORDER BY total_sales DESC, product_key))::INTEGER
-        AS sales_rank,
+    (
+        row_number() OVER (PARTITION BY country, sales_year ORDER BY total_sales DESC, product_key)
+    )::INTEGER AS sales_rank,
     product_key, product_name, total_sales,
     100 * total_sales::DOUBLE / nullif(sum(total_sales) OVER (PARTITION BY country, sales_year), 0)
         AS share_percent

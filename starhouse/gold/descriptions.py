@@ -2,7 +2,7 @@
 
 DESCRIPTIONS = {
     "dim_customers": {
-        "customer_key": "Position of the row by customer id, from 1. It shifts when silver changes.",
+        "customer_key": "Position of the row by customer id, from 1. It shifts with silver.",
         "customer_id": "Id of the customer in the CRM; sales lines refer to it.",
         "customer_number": "Customer number, which links the CRM to both ERP tables.",
         "first_name": "Given name, without outer spaces.",

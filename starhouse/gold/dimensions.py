@@ -75,7 +75,8 @@ class Dimension:
         """SQL for the whole dimension, numbered by about as many tasks."""
         leading = ", ".join(self.order[: len(self.silver_order)])
         rows = f"SELECT *, struct({leading}) AS _key FROM ({self.rows_sql})"
-        likely_keys = f"SELECT struct({', '.join(self.silver_order)}) AS _key FROM {{{self.inputs[0]}}}"
+        first_input = "{" + self.inputs[0] + "}"
+        likely_keys = f"SELECT struct({', '.join(self.silver_order)}) AS _key FROM {first_input}"
         return numbering_sql(rows, self.order, self.key, likely_keys, tasks)
 
 

@@ -58,7 +58,7 @@ def merge_sales(
 def refresh_monthly_sales(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Update only the monthly totals that the delta touches; returns all, with their old revenue."""
+    """Update only the monthly totals that the delta touches; returns all, with the old revenue."""
     warehouse = warehouse or Warehouse.temporary(spark)
     sales.start_sales(warehouse, read_bronze(spark, folder)[SALES])
     sales.start_monthly_totals(warehouse)

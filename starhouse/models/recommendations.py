@@ -58,6 +58,7 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date, offers: int =
     )
     scored = (
         candidates.join(lists, ["list", "place"])
+        .repartition("customer_id")
         .groupBy("customer_id", "product_number")
         .agg(F.max(score).alias("score"))
     )
@@ -115,7 +116,8 @@ def _ranked_lists(bought: DataFrame, versions: DataFrame) -> DataFrame:
 def _holdings(owned: DataFrame, head: int, offers: int) -> DataFrame:
     """Per customer and list: how much of it they own, and the first ``free`` places of its head."""
     taken = F.collect_list(F.when(F.col("place") <= head, F.col("place")))
-    free = F.slice(F.array_except(F.sequence(F.lit(1), F.lit(head).cast("bigint")), taken), 1, offers)
+    head_places = F.sequence(F.lit(1), F.lit(head).cast("bigint"))
+    free = F.slice(F.array_except(head_places, taken), 1, offers)
     return (
         owned.groupBy("customer_id", "list")
         .agg(F.count("*").alias("owned"), free.alias("free"))

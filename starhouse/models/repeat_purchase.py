@@ -36,7 +36,7 @@ def score_repeat_purchases(lines: DataFrame, cutoff: date, horizon_months: int =
 
 
 def _customer_states(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    """Every customer's history at the cutoff and at each earlier one, and whether they came back."""
+    """Every customer's history at the cutoff and each earlier one, and whether they came back."""
 
     def first_day(horizons_ago: int) -> Column:
         return F.add_months(F.date_add(F.lit(cutoff), 1), -horizons_ago * horizon_months)

@@ -15,7 +15,9 @@ from starhouse.warehouse.tables import Layer, Table, columns_of
 MONTHLY_REPORT = Table(
     "gold",
     "report_sales_monthly",
-    columns_of("sales_month date, total_sales bigint, customer_count bigint, total_quantity bigint"),
+    columns_of("""
+        sales_month date, total_sales bigint, customer_count bigint, total_quantity bigint
+    """),
 )
 CUSTOMER_REPORT = Table(
     "gold",

@@ -14,7 +14,9 @@ WITH layouts (target_table, names, types) AS (
             ['text', 'text', 'bigint', 'int', 'int', 'int', 'int', 'int', 'int']),
         ('erp_loc_a101', ['cid', 'cntry'], ['text', 'text']),
         ('erp_cust_az12', ['cid', 'bdate', 'gen'], ['text', 'date', 'text']),
-        ('erp_px_cat_g1v2', ['id', 'cat', 'subcat', 'maintenance'], ['text', 'text', 'text', 'text'])
+        ('erp_px_cat_g1v2',
+            ['id', 'cat', 'subcat', 'maintenance'],
+            ['text', 'text', 'text', 'text'])
 ),
 split AS (
     SELECT *, string_split(line_text, ',') AS fields

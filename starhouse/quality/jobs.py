@@ -68,6 +68,11 @@ def check_code_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return values.code_mappings(read_bronze(spark, folder))
 
 
+def check_gender_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned ERP gender beside what a second cleaning would make of it."""
+    return values.recleaned_genders(read_silver(spark, folder)[DEMOGRAPHICS])
+
+
 def check_product_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions with a missing or negative cost, and what the cleaning makes of it."""
     return values.invalid_costs(read_bronze(spark, folder)[PRODUCTS])
@@ -78,6 +83,11 @@ def check_product_dates(spark: SparkSession, folder: str) -> DataFrame:
     return values.doubtful_end_dates(read_bronze(spark, folder)[PRODUCTS])
 
 
+def check_product_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's cleaned versions, with their end dates verified against the next start."""
+    return values.product_timelines(read_silver(spark, folder)[PRODUCTS])
+
+
 def check_birthdates(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """ERP birthdates before 1900 or in the future."""
     return values.implausible_birthdates(read_bronze(spark, folder)[DEMOGRAPHICS], as_of)

@@ -1,9 +1,7 @@
-WITH verdicts (check_name, table_name, offends) AS (
-    SELECT 'customer_id', 'crm_cust_info',
-        cst_id IS NULL OR count(*) OVER (PARTITION BY cst_id) > 1
+WITH verdicts (check_name, offends) AS (
+    SELECT 'customer_id', cst_id IS NULL OR count(*) OVER (PARTITION BY cst_id) > 1
     FROM crm_cust_info
-    UNION ALL SELECT 'product_id', 'crm_prd_info',
-        prd_id IS NULL OR count(*) OVER (PARTITION BY prd_id) > 1
+    UNION ALL SELECT 'product_id', prd_id IS NULL OR count(*) OVER (PARTITION BY prd_id) > 1
     FROM crm_prd_info
 )
 SELECT check_name, rows_checked, violations
@@ -35,7 +33,11 @@ FROM (
         count(*) FILTER (sls_ship_dt < sls_order_dt OR sls_due_dt < sls_order_dt)
     FROM crm_sales_details
     UNION ALL SELECT 'sales_consistency', count(*),
-        (SELECT ifnull(sum(line_count), 0)::BIGINT FROM check_sales_consistency WHERE layer = 'bronze')
+        (
+            SELECT ifnull(sum(line_count), 0)::BIGINT
+            FROM check_sales_consistency
+            WHERE layer = 'bronze'
+        )
     FROM crm_sales_details
     UNION ALL SELECT 'birthdate_range', count(*),
         count(*) FILTER (bdate NOT BETWEEN DATE '1900-01-01' AND DATE '2026-01-01')

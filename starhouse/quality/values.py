@@ -2,19 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import has_eight_digits, is_impossible_date
 from starhouse.functions.numbers import holds, total
 from starhouse.functions.text import has_outer_spaces, is_blank, spell_out
-from starhouse.operators.reshape import rows_from, union_all, union_labelled
+from starhouse.operators.reshape import filled, rows_from, union_all, union_labelled
 from starhouse.quality.rules import EARLIEST_DAY, ORDER_DAY_NUMBERS, TEXT_WIDTH, stacked, tally
 from starhouse.silver.cleaning import (
     CODE_LABELS,
     clean_demographics,
     clean_products,
     country_name,
+    label_of,
 )
 from starhouse.warehouse.tables import (
     BRONZE,
@@ -38,6 +39,8 @@ _CODED_COLUMNS = {
     DEMOGRAPHICS: ["gen"],
     LOCATIONS: ["cntry"],
 }
+# Stands for an open end among day numbers.
+_OPEN_END = 2**31 - 1
 
 
 def _cells(layer: Layer, columns: dict[str, list[str]], value_name: str) -> DataFrame:
@@ -66,6 +69,16 @@ def code_mappings(bronze: Layer) -> DataFrame:
     return codes.select(column, code, label.alias("clean_value"), "row_count")
 
 
+def recleaned_genders(demographics: DataFrame) -> DataFrame:
+    """Each gender in silver beside what cleaning it again gives; a proper label stays as it is."""
+    return tally(demographics.select("gen")).select(
+        F.col("gen").alias("stored_label"),
+        label_of("gen").alias("recleaned_label"),
+        label_of("gen").eqNullSafe(F.col("gen")).alias("is_stable"),
+        "row_count",
+    )
+
+
 def invalid_costs(versions: DataFrame) -> DataFrame:
     """The raw product versions with a missing or negative cost, and the cost after cleaning."""
     invalid = versions.where(~holds(F.col("prd_cost") >= 0))
@@ -98,6 +111,42 @@ def doubtful_end_dates(versions: DataFrame) -> DataFrame:
     return flagged.where("ends_differ OR delivered_before_start OR derived_before_start")
 
 
+def product_timelines(versions: DataFrame) -> DataFrame:
+    """Per product, whether its dated silver versions follow each other without gap or overlap.
+
+    A sound history has one open version and no ``broken_links``, which are start days with a
+    version that doesn't end the day before the next start. ``void_versions`` were superseded on
+    their first day and so never applied. Run it on merged tables to verify their end dates.
+    """
+    product, start, end = ["cat_id", "prd_key"], F.col("prd_start_dt"), F.col("prd_end_dt")
+    is_void = holds(end < start)
+    last_day = F.when(~is_void, F.coalesce(F.unix_date(end), F.lit(_OPEN_END)))
+    start_days = (
+        filled(versions, *product, "prd_start_dt")
+        .groupBy(*product, start)
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(end.isNull()).alias("open"),
+            F.count_if(is_void).alias("void"),
+            F.min(last_day).alias("earliest_end"),
+            F.max(last_day).alias("latest_end"),
+        )
+    )
+    due_end = F.lead(F.unix_date(start) - 1, default=_OPEN_END)
+    is_broken = (F.col("earliest_end") != F.col("due")) | (F.col("latest_end") != F.col("due"))
+    return (
+        start_days.withColumn("due", due_end.over(Window.partitionBy(*product).orderBy(start)))
+        .groupBy(*product)
+        .agg(
+            F.sum("versions").alias("version_count"),
+            F.min(start).alias("first_start"),
+            F.sum("open").alias("open_versions"),
+            F.sum("void").alias("void_versions"),
+            F.count_if(is_broken).alias("broken_links"),
+        )
+    )
+
+
 def implausible_birthdates(people: DataFrame, as_of: date) -> DataFrame:
     """The raw ERP rows born before 1900 or after ``as_of``, and the date after cleaning."""
     raw = F.col("raw_birthdate")

@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.folders import locate
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -24,22 +26,10 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-
-
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether there is anything at the path."""
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path)
-
-
 def session_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that lasts until the application ends."""
     folder = f"{shared_root(spark)}/starhouse-{label}-{uuid4().hex}"
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -52,7 +42,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _locate(spark, folder)
+        file_system, path = locate(spark, folder)
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
@@ -67,9 +57,3 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or session_folder(spark, 'stage')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _locate(spark: SparkSession, folder: str):
-    """The Hadoop file system and path of a folder, be it on HDFS, an object store or a disk."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

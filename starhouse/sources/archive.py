@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.folders import folder_exists, make_folder
 from starhouse.functions.numbers import whole_quotient
 from starhouse.functions.text import look_up
-from starhouse.scratch import folder_exists, make_folder
 from starhouse.warehouse.tables import BRONZE
 
 LINES_PER_PART = 500_000

@@ -40,15 +40,13 @@ def extract_streams(
     Lines are judged as in the full load and keep their file name; the rejected ones go to
     ``audit.rejected_<table>_landed``. Files must land whole.
     """
-    return [
-        each_batch(
-            read_lines(warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch), path),
-            "append",
-            f"{checkpoint}/{name}",
-            partial(_store_lines, warehouse, name),
-        )
-        for name, path in folders.items()
-    ]
+
+    def stream(name: str, path: str) -> DataStreamWriter:
+        reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        store = partial(_store_lines, warehouse, name)
+        return each_batch(read_lines(reader, path), "append", f"{checkpoint}/{name}", store)
+
+    return [stream(name, path) for name, path in folders.items()]
 
 
 def landed_bronze(warehouse: Warehouse) -> Layer:

@@ -33,8 +33,8 @@ def stream_bronze_files(
     with temporary_folder(spark, "feed") as scratch:
         unpack_extracts(read_source(spark, folder, EXTRACT_LINES), f"{scratch}/files")
         folders = source_folders(spark, f"{scratch}/files")
-        most_files = max(len(read_lines(spark.read, path).inputFiles()) for path in folders.values())
-        files_per_batch = batch_size(most_files, batches)
+        files = [read_lines(spark.read, path).inputFiles() for path in folders.values()]
+        files_per_batch = batch_size(max(map(len, files)), batches)
         drain(*extract_streams(warehouse, folders, f"{scratch}/checkpoint", files_per_batch))
     return landed_files(warehouse)
 

@@ -83,10 +83,11 @@ def monthly_sales_stream(
     who has bought before. That makes the customer count exact without gathering a month's
     customers in one place, and a batch costs what its own lines cost.
     """
+    month_and_customer = ["sales_month", "sls_cust_id"]
     groups = (
         filled(clean_sales(with_batch_time(lines)), "sls_order_dt")
         .withColumn("sales_month", month_start("sls_order_dt"))
-        .groupingSets([["sales_month"], ["sales_month", "sls_cust_id"]], "sales_month", "sls_cust_id")
+        .groupingSets([["sales_month"], month_and_customer], *month_and_customer)
         .agg(
             (F.grouping("sls_cust_id") == 1).alias("is_whole_month"),
             is_first_sighting().alias("is_new"),
@@ -97,8 +98,9 @@ def monthly_sales_stream(
     )
 
     def store(changed: DataFrame, batch: int) -> None:
+        is_whole_month = F.col("is_whole_month")
         progress = changed.groupBy("sales_month").agg(
-            *(F.max(F.when(F.col("is_whole_month"), F.col(name))).alias(name) for name in _MONTH_SUMS),
+            *(F.max(F.when(is_whole_month, F.col(name))).alias(name) for name in _MONTH_SUMS),
             F.count(F.when(F.col("is_new"), F.col("sls_cust_id"))).alias("new_customers"),
         )
         warehouse.write_batch(MONTH_PROGRESS, progress, batch)

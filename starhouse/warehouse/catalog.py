@@ -8,7 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.scratch import folder_exists, make_folder, session_folder
+from starhouse.folders import folder_exists, make_folder, qualified
+from starhouse.scratch import session_folder
 from starhouse.session import with_default_settings
 from starhouse.warehouse.tables import BATCH, BRONZE, LOAD_TIME, SILVER, Layer, Table
 
@@ -26,7 +27,7 @@ class Warehouse:
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"a prefix has lower-case letters, digits and _ only, not {prefix!r}")
         self.spark = with_default_settings(spark)
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.prefix = prefix
         self._registered: set[str] = set()
         self._registering = Lock()
@@ -145,15 +146,14 @@ class Warehouse:
         location = self._location(table)
         is_new = not self.holds(table)
         make_folder(self.spark, location)
-        layout = ""
+        # The default stamps the rows of hand-written INSERT statements too.
+        stamp = f"{LOAD_TIME} timestamp"
+        columns = table.schema.replace(stamp, f"{stamp} DEFAULT current_timestamp()")
+        statement = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}"
         if table.partition_by:
-            layout = (
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition_by})"
-            )
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet {layout}"
-            f" LOCATION {_quoted(location)}"
-        )
+            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
+            statement += f" PARTITIONED BY ({table.partition_by})"
+        self.spark.sql(statement)
         if table.partition_by and not is_new:
             self.spark.catalog.recoverPartitions(name)
 

@@ -144,7 +144,8 @@ def _log_row(run_id: str, steps: Sequence[Step], entry: _Entry) -> dict[str, obj
         **asdict(entry.outcome),
     }
     if step := entry.step:
-        row.update(load_order=steps.index(step) + 1, layer=step.table.layer, table_name=step.table.name)
+        row["load_order"] = steps.index(step) + 1
+        row["layer"], row["table_name"] = step.table.layer, step.table.name
     return row
 
 

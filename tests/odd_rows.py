@@ -10,7 +10,7 @@ INT_MAX = 2**31 - 1
 
 CUSTOMER_IDS = [None, -5, 0, 2**40, *range(1, 26)]
 NUMBERS = [None, "", "  ", "kn1", "KN1 ", *(f"KN{n}" for n in range(1, 40))]
-NAMES = [None, "", "  ", "Ana", " Ana ", "\tAna", "Ana ", "Zoë", "Ａ", "\U0001f332" * 51]
+NAMES = [None, "", "  ", "Ana", " Ana ", "\tAna", "Ana\u00a0", "Zoe\u0308", "\uff21", "\U0001f332" * 51]
 DAYS = [None, date(2020, 2, 29), date(2021, 1, 1), date(2021, 1, 2), date(2024, 12, 31)]
 PRODUCT_NUMBERS = [f"P-{n}" for n in range(1, 9)]
 PRODUCT_KEYS = [
@@ -45,7 +45,7 @@ ARRIVALS = [
 FIELDS = {
     "int": (
         ["", "7", "+7", "-0", "000000000000000000000012", "-2147483648", "20230101"],
-        ["2147483648", "1.0", " 7", "7 ", '"7"', "NULL", "-", "1e3", "٧", "7 ", "7\t"],
+        ["2147483648", "1.0", " 7", "7 ", '"7"', "NULL", "-", "1e3", "\u0667", "7\u2028", "7\t"],
     ),
     "bigint": (["", "1", "2", "3", "9223372036854775807"], ["9223372036854775808", "x", "0x1F"]),
     "date": (
@@ -80,7 +80,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     pick = random.choice
 
     def customer() -> tuple:
-        status, gender = pick([None, "", "S", " m ", "Married"]), pick([None, "F", "m ", "\tF", "X"])
+        status = pick([None, "", "S", " m ", "Married"])
+        gender = pick([None, "F", "m ", "\tF", "X"])
         names = pick(NAMES), pick(NAMES)
         return pick(CUSTOMER_IDS), pick(NUMBERS), *names, status, gender, pick(DAYS)
 
@@ -111,7 +112,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def place() -> tuple:
         number = pick(NUMBERS)
-        cid = number and number.replace("KN", pick(["KN-", "KN-", "K-N-", "KN–"]))
+        cid = number and number.replace("KN", pick(["KN-", "KN-", "K-N-", "KN\u2013"]))
         return cid, pick([None, "", "  ", "US", " USA", "us", "DE ", "France", "Korea, South"])
 
     def many(make, count: int) -> list[tuple]:

@@ -26,7 +26,7 @@ def extract(tmp_path):
 
 def test_fields_are_typed_by_position_and_bad_lines_are_explained(warehouse, extract):
     lines = [
-        "﻿ANY,HEADER",
+        "\ufeffANY,HEADER",
         '1,AB-CD-1,"Tent" ,,R ,2024-02-29,2024-03-01 23:59:59',
         "",
         "   ",
@@ -109,9 +109,10 @@ def test_a_missing_extract_is_logged_and_fails_the_run(
 def test_a_file_unpacked_in_parts_loads_as_one(spark, warehouse, tmp_path):
     texts = ["cid,cntry", *(f"K{n},DE" for n in range(20)), "broken"]
     lines = [("big.csv", number, LOCATIONS, text) for number, text in enumerate(texts, start=1)]
-    unpack_extracts(frame(spark, EXTRACT_LINES.schema, lines), str(tmp_path / "csv"), [LOCATIONS], 5)
+    folder = str(tmp_path / "csv")
+    unpack_extracts(frame(spark, EXTRACT_LINES.schema, lines), folder, [LOCATIONS], 5)
     assert len(list(tmp_path.glob("csv/**/part-*"))) == 5
-    load_bronze_layer(warehouse, source_folders(spark, str(tmp_path / "csv"), [LOCATIONS]))
+    load_bronze_layer(warehouse, source_folders(spark, folder, [LOCATIONS]))
     assert bag(warehouse.bronze()[LOCATIONS]) == Counter((f"K{n}", "DE") for n in range(20))
     assert bag(rejected_lines(warehouse).select("file_name")) == {("big.csv",): 1}
 

@@ -22,7 +22,8 @@ EXTRACTS = {
 @pytest.fixture
 def command(warehouse):
     def run(*arguments) -> int:
-        return main([*map(str, arguments), "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
+        place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+        return main([*map(str, arguments), *place])
 
     return run
 
@@ -57,7 +58,8 @@ def test_a_failed_load_is_reported_in_the_exit_status(command, tmp_path, capsys)
 def test_a_job_writes_its_whole_result(spark, small_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["job", "check_integer_dates", small_folder, "--output", output]) == 0
-    assert_matches_sql(spark.read.parquet(output), small_folder, "SELECT * FROM check_integer_dates")
+    written = spark.read.parquet(output)
+    assert_matches_sql(written, small_folder, "SELECT * FROM check_integer_dates")
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

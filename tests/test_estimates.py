@@ -78,5 +78,5 @@ def test_hot_keys_are_exactly_those_above_the_share(spark, folder):
 
 
 def test_a_key_is_found_even_if_it_is_hot_only_at_the_start(spark):
-    rows = spark.range(100_000).select(F.when(F.col("id") < 1000, -1).otherwise(F.col("id")).alias("k"))
+    rows = spark.range(100_000).selectExpr("if(id < 1000, -1, id) AS k")
     assert bag(hot_keys(rows, ["k"], min_percent=1)) == {("k", "-1", 1000): 1}

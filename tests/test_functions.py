@@ -101,7 +101,7 @@ def test_codes_ignore_case_and_outer_spaces_but_not_tabs(spark):
 
 
 def test_a_prefix_is_removed_once_and_only_at_the_start(spark):
-    table = {"NAS1": "1", "NASNAS1": "NAS1", "nas1": "nas1", " NAS1": " NAS1", "NAS": "", None: None}
+    table = {"NAS1": "1", "NASNAS1": "NAS1", "nas1": "nas1", " NAS": " NAS", "NAS": "", None: None}
     stripped = without_prefix(F.col("c"), "NAS")
     assert evaluate(spark, "c string", zip(table), stripped) == list(zip(table.values()))
 

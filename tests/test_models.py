@@ -111,7 +111,7 @@ def test_lines_after_the_cutoff_influence_neither_scores_nor_offers(spark, small
     assert offers(everything) == offers(history)
 
 
-def test_the_forecast_beats_a_twelfth_of_last_year(spark, folder):
+def test_the_forecast_beats_a_twelfth_of_last_year(spark, folder, medium_folder):
     monthly = """
         SELECT category, year(sales_date), month(sales_date), sum(ifnull(quantity, 0))::BIGINT
         FROM flat_sales WHERE category IS NOT NULL AND year(sales_date) BETWEEN 2021 AND 2025
@@ -127,7 +127,7 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, folder):
     )
     assert all(0 <= row.forecast_units < np.inf for row in rows)
 
-    if "sf0.01" in folder:
+    if folder == medium_folder:
         flat = {c: sum(units[c, 2024, month] for month in range(1, 13)) / 12 for c in categories}
         error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
         assert error < sum(abs(flat[row.category] - row.actual_units) for row in rows)
@@ -135,7 +135,8 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, folder):
 
 def test_the_forecast_continues_a_trend_without_seeing_its_year(spark):
     sold = {2021: 100, 2022: 200, 2023: 300, 2024: 400, 2025: 9}
-    rows = [("Tents", date(year, month, 1), n) for year, n in sold.items() for month in range(1, 13)]
+    months = range(1, 13)
+    rows = [("Tents", date(year, month, 1), n) for year, n in sold.items() for month in months]
     flat = frame(spark, "category string, sales_date date, quantity int", rows)
     forecast = [row[2:] for row in forecast_demand(flat, 2025).collect()]
     assert forecast == [(9, pytest.approx(500))] * 12

@@ -62,8 +62,8 @@ def test_running_totals_equal_a_plain_window(spark, random, group):
         spark,
         "g int, position int, amount bigint, note string",
         [
-            (random.choice(groups), position, random.randint(-9, 9), random.choice([None, "x", "y"]))
-            for position in range(9000)
+            (random.choice(groups), n, random.randint(-9, 9), random.choice([None, "x", "y"]))
+            for n in range(9000)
         ],
     )
     totals = {"n": F.lit(1), "sum": F.col("amount")}
@@ -88,11 +88,13 @@ def test_end_dates_equal_a_plain_lead(spark, random):
 @pytest.mark.parametrize("hot_versions", [3, LONG_HISTORY * 5])
 def test_as_of_join_takes_the_latest_started_version(spark, random, hot_versions):
     def day(first, last):
-        return random.choice([None, *[date(2024, 1, 1) + timedelta(random.randint(first, last))] * 20])
+        drawn = date(2024, 1, 1) + timedelta(random.randint(first, last))
+        return random.choice([None, *[drawn] * 20])
 
     keys = ["hot"] * hot_versions + ["a", "a", "b", None]
     versions = [(key, day(0, 300), number) for number, key in enumerate(keys)]
-    events = [(random.choice(["hot", "hot", "a", "b", "c", None]), day(-60, 500)) for _ in range(900)]
+    event_keys = ["hot", "hot", "a", "b", "c", None]
+    events = [(random.choice(event_keys), day(-60, 500)) for _ in range(900)]
 
     def version_at(key, when):
         started = [v for v in versions if key and when and v[0] == key and v[1] and v[1] <= when]
@@ -114,8 +116,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, random):
     edges = [*pairwise(chain), *((hub[0], node) for node in hub), *pairwise(cycle + cycle[:1])]
     edges += [(ids[399], ids[399]), *edges[:5]]
     result = connected_components(frame(spark, "a bigint, b bigint", edges))
-    groups = chain, hub, cycle
-    assert bag(result) == Counter((n, min(group)) for group in groups for n in group if n > min(group))
+    roots = [(node, min(group)) for group in (chain, hub, cycle) for node in group]
+    assert bag(result) == Counter((node, root) for node, root in roots if node != root)
 
 
 def test_cube_equals_the_built_in_cube(spark, random):
@@ -143,7 +145,8 @@ def test_cube_equals_the_built_in_cube(spark, random):
 @pytest.mark.parametrize(("min_baskets", "chunk_size"), [(1, 4), (3, 4), (3, 100)])
 def test_pair_counts_are_exact_with_oversized_baskets(spark, random, min_baskets, chunk_size):
     sizes = [40, 38, 30, 30, 12, 9, 5, *[random.randint(1, 4) for _ in range(60)]]
-    rows = [(basket, item) for basket, n in enumerate(sizes) for item in random.sample(range(45), n)]
+    baskets = [random.sample(range(45), size) for size in sizes]
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     baskets_of = defaultdict(set)
     for basket, item in rows:
         baskets_of[item].add(basket)

@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starhouse.scratch import folder_exists, shared_root, stage, temporary_folder
+from starhouse.folders import folder_exists
+from starhouse.scratch import shared_root, stage, temporary_folder
 from starhouse.session import DEFAULT_SETTINGS, concurrently, with_default_settings
 from tests.support import settings
 

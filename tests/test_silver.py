@@ -45,7 +45,10 @@ def test_the_latest_record_wins_and_cleaned_values_settle_ties(spark):
         (None, "K3", "No", "Id", "S", "M", new),
     ]
     assert bag(clean_customers(raw(spark, CUSTOMERS, records))) == Counter(
-        [(1, "K1", "Al", "\tName", "Married", "n/a", new), (2, None, None, "", "n/a", "Female", None)]
+        [
+            (1, "K1", "Al", "\tName", "Married", "n/a", new),
+            (2, None, None, "", "n/a", "Female", None),
+        ]
     )
 
 

@@ -1,8 +1,6 @@
 """Setting up, reopening and resetting a warehouse, its gold views, and what is published."""
 
 from collections import Counter
-from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,16 +50,19 @@ def test_views_follow_silver_and_describe_their_columns(spark, warehouse, odd_fo
         described = {column.name: column.description for column in spark.catalog.listColumns(view)}
         assert described == DESCRIPTIONS[name]
 
-    newcomer = (-99, "KN0", "A", "B", "Single", "Male", date(2026, 1, 1))
-    warehouse.append(SILVER[CUSTOMERS], frame(spark, BRONZE[CUSTOMERS].schema, [newcomer]))
+    customers = warehouse.name_of("silver", CUSTOMERS)
+    spark.sql(f"INSERT INTO {customers} (cst_id) VALUES (-99)")
+    assert spark.table(customers).where("dwh_create_date IS NULL").isEmpty()
     assert spark.table(views["dim_customers"]).where("customer_key = 1").first().customer_id == -99
 
 
-def test_rows_survive_reopening_and_only_a_reset_removes_them(spark, warehouse, odd_folder):
+def test_rows_survive_reopening_and_only_a_reset_removes_them(
+    spark, warehouse, odd_folder, tmp_path
+):
     open_warehouse(warehouse)
     load_silver_layer(warehouse, read_bronze(spark, odd_folder), SNAPSHOT_DATE, [LOCATIONS])
     stored = bag(warehouse.read(SILVER[LOCATIONS]))
-    note = Path(warehouse.root, "silver", "note.txt")
+    note = tmp_path / "warehouse" / "silver" / "note.txt"
     note.write_text("not part of the warehouse")
 
     later = open_warehouse(reopened(warehouse))
@@ -89,7 +90,9 @@ def test_replacing_partitions_empties_those_left_without_rows(spark, warehouse):
 
 
 @pytest.mark.parametrize("source", ["small_folder", "odd_folder"])
-def test_refresh_builds_and_checks_the_star_of_the_files(spark, request, warehouse, tmp_path, source):
+def test_refresh_builds_and_checks_the_star_of_the_files(
+    spark, request, warehouse, tmp_path, source
+):
     folder = request.getfixturevalue(source)
     result = jobs.refresh_warehouse(spark, folder, warehouse)
 
