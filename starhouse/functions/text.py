@@ -1,6 +1,7 @@
 """Text expressions. Throughout, a space is U+0020; tabs and other white space are data."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ def look_up(value: Column, entries: Mapping[str, str]) -> Column:
 
 def spell_out(code: Column, labels: Mapping[str, str]) -> Column:
     """The label of a code, ignoring case and outer spaces; ``UNKNOWN`` for any other code."""
-    return F.coalesce(look_up(F.upper(F.trim(code)), labels), F.lit(UNKNOWN))
+    # The codes are ASCII. upper() would make every new JVM load Unicode case tables for seconds.
+    capitals = F.translate(F.trim(code), ascii_lowercase, ascii_uppercase)
+    return F.coalesce(look_up(capitals, labels), F.lit(UNKNOWN))
 
 
 def without_prefix(text: Column, prefix: str) -> Column:

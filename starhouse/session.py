@@ -19,14 +19,21 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set when a session starts.
+_START_SETTINGS = {
+    # Recording the Python call site of every column takes longer than many a small load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share their cleaning and dimension stages, whose compiled code should outlast one job.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    # Recording the Python call site of every column takes longer than many a small load.
-    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    builder = SparkSession.builder.appName("starhouse").config(map=settings)
+    builder = SparkSession.builder.appName("starhouse")
+    builder = builder.config(map={**_START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return with_default_settings(builder.getOrCreate())
@@ -45,6 +52,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrowed(spark: SparkSession, width: int) -> SparkSession:
+    """A session like this one, which stays as it is, that shuffles into at most ``width`` tasks."""
+    if shuffle_width(spark) <= width:
+        return spark
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if twin.conf.isModifiable(name):
+            twin.conf.set(name, value)
+    twin.conf.set("spark.sql.shuffle.partitions", width)
+    return twin
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones don't idle the cluster.
 

@@ -5,8 +5,9 @@ four tables, the sales lines among them, are cleaned where they are read.
 """
 
 from datetime import date
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,6 @@ ERP_ID_PREFIX = "NAS"
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-@cache
 def label_of(column: str) -> Column:
     """The label for the code in one of the ``CODE_LABELS`` columns."""
     return spell_out(F.col(column), CODE_LABELS[column])
@@ -115,11 +115,12 @@ def clean_sales(lines: DataFrame) -> DataFrame:
 
     One projection does both repairs, so each sees the delivered values only.
     """
-    return lines.withColumns(_sales_repairs())
+    return lines.withColumns(_sales_repairs(lines.sparkSession.sparkContext))
 
 
-@cache
-def _sales_repairs() -> dict[str, Column]:
+@lru_cache(maxsize=1)
+def _sales_repairs(_context: SparkContext) -> dict[str, Column]:
+    """Built once per Spark context, because these expressions take a thousand calls to its JVM."""
     amount, quantity, price = map(F.col, SALES_AMOUNTS)
     return {
         **{name: date_from_integer(F.col(name)) for name in SALES_DATES},

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starhouse.session import with_default_settings
+from starhouse.session import narrowed, with_default_settings
 from starhouse.warehouse.tables import Table
 
 # Bounds a micro-batch when there is a backlog.
 FILES_PER_BATCH = 1000
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
@@ -36,11 +38,12 @@ def replay(rows: DataFrame, table: Table, folder: str, batches: int) -> DataFram
 
     This backfills a stream's tables from history, through the code that the live feed uses.
     """
-    spark = rows.sparkSession
-    rows_per_file = ceil(rows.count() / batches)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    spark, count = rows.sparkSession, rows.count()
+    rows.write.option("maxRecordsPerFile", ceil(count / batches)).parquet(folder, mode="append")
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, batch_size(files, batches))
+    # Spark never merges state partitions, and each one writes files in every micro-batch.
+    width = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_STATE_PARTITION)
+    return read_feed(narrowed(spark, width), folder, table, batch_size(files, batches))
 
 
 def batch_size(files: int, batches: int) -> int:

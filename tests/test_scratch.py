@@ -8,7 +8,13 @@ import pytest
 
 from starhouse.folders import folder_exists
 from starhouse.scratch import shared_root, stage, temporary_folder
-from starhouse.session import DEFAULT_SETTINGS, concurrently, with_default_settings
+from starhouse.session import (
+    DEFAULT_SETTINGS,
+    concurrently,
+    narrowed,
+    shuffle_width,
+    with_default_settings,
+)
 from tests.support import settings
 
 
@@ -47,6 +53,13 @@ def test_a_setting_of_the_session_wins_over_the_default(spark):
         assert with_default_settings(spark).conf.get(name) == "false"
 
 
+def test_a_narrowed_session_keeps_other_settings_and_leaves_its_origin_alone(spark):
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        twin = narrowed(spark, 2)
+    assert (shuffle_width(twin), twin.conf.get("spark.sql.ansi.enabled")) == (2, "false")
+    assert shuffle_width(spark) == 8
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, [spark.range(5).count, lambda: 1]) == [5, 1]
     with pytest.raises(ZeroDivisionError):
