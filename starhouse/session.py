@@ -12,6 +12,8 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle, as between two joins on one key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a dimension measures this small, hash it instead of sorting the fact.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every customer and line they have seen, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,17 +23,17 @@ from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BATCH, BRONZE, SALES, SALES_AMOUNTS, Table, columns_of
 
 _MONTH_SUMS = ("line_count", "total_sales", "total_quantity")
-_MONTH_COLUMNS = {"sales_month": "date", **dict.fromkeys(_MONTH_SUMS, "bigint")}
+_MONTH_COLUMNS = {
+    "sales_month": "date",
+    **dict.fromkeys([*_MONTH_SUMS, "customer_count"], "bigint"),
+}
 
 STREAMED_FACT = Table.in_batches("gold", "fact_sales_streamed", FACT_SCHEMA)
 DISTINCT_SALES = Table.in_batches("bronze", "crm_sales_distinct", BRONZE[SALES].columns)
-STREAMED_MONTHS = Table(
-    "gold", "monthly_totals_streamed", {**_MONTH_COLUMNS, "customer_count": "bigint"}
-)
-# Per micro-batch and month in it: the month's sums so far, and the customers new to the month.
-MONTH_PROGRESS = Table.in_batches(
-    "audit", "monthly_progress", {**_MONTH_COLUMNS, "new_customers": "bigint"}
-)
+STREAMED_MONTHS = Table("gold", "monthly_totals_streamed", _MONTH_COLUMNS)
+# The totals after each of the last two micro-batches. A batch that is repeated starts again from
+# those before it, so it never counts its new customers twice.
+MONTH_PROGRESS = Table.in_batches("audit", "monthly_progress", _MONTH_COLUMNS)
 FEED_QUALITY = Table(
     "audit",
     "sales_feed_quality",
@@ -96,22 +96,31 @@ def monthly_sales_stream(
             total("sls_quantity").alias("total_quantity"),
         )
     )
+    return each_batch(groups, "update", checkpoint, partial(_store_months, warehouse))
 
-    def store(changed: DataFrame, batch: int) -> None:
-        is_whole_month = F.col("is_whole_month")
-        progress = changed.groupBy("sales_month").agg(
-            *(F.max(F.when(is_whole_month, F.col(name))).alias(name) for name in _MONTH_SUMS),
-            F.count(F.when(F.col("is_new"), F.col("sls_cust_id"))).alias("new_customers"),
-        )
-        warehouse.write_batch(MONTH_PROGRESS, progress, batch)
-        months = warehouse.read(MONTH_PROGRESS).groupBy("sales_month")
-        totals = months.agg(
-            *(F.max_by(name, BATCH).alias(name) for name in _MONTH_SUMS),
-            F.sum("new_customers").alias("customer_count"),
-        )
-        warehouse.replace(STREAMED_MONTHS, totals)
 
-    return each_batch(groups, "update", checkpoint, store)
+def _store_months(warehouse: Warehouse, changed: DataFrame, batch: int) -> None:
+    """Take over the new sums of the changed months, and add their first-time customers."""
+    is_whole_month = F.col("is_whole_month")
+    progress = changed.groupBy("sales_month").agg(
+        *(F.max(F.when(is_whole_month, F.col(name))).alias(name) for name in _MONTH_SUMS),
+        F.count(F.when(F.col("is_new"), F.col("sls_cust_id"))).alias("customer_count"),
+        F.lit(batch).alias(BATCH),
+    )
+
+    def totals_after(number: int) -> DataFrame:
+        return warehouse.read(MONTH_PROGRESS).where(F.col(BATCH) == number)
+
+    earlier = [number for number in warehouse.batch_numbers(MONTH_PROGRESS) if number < batch]
+    months = progress.unionByName(totals_after(max(earlier, default=-1))).groupBy("sales_month")
+    totals = months.agg(
+        *(F.max_by(name, BATCH).alias(name) for name in _MONTH_SUMS),
+        F.sum("customer_count").alias("customer_count"),
+    )
+    warehouse.write_batch(MONTH_PROGRESS, totals, batch)
+    warehouse.replace(STREAMED_MONTHS, totals_after(batch))
+    for number in earlier[:-1]:
+        warehouse.drop_partition(MONTH_PROGRESS, number)
 
 
 def feed_quality_stream(

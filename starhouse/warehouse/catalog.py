@@ -13,14 +13,16 @@ from starhouse.scratch import session_folder
 from starhouse.session import with_default_settings
 from starhouse.warehouse.tables import BATCH, BRONZE, LOAD_TIME, SILVER, Layer, Table
 
+# An unpartitioned table keeps its files in the subfolder that this column and value would name.
+_STATE, _CURRENT = "dwh_state", "current"
+
 
 class Warehouse:
     """The tables at ``<root>/<layer>/<table>``, known to SQL as ``<prefix><layer>.<table>``.
 
     A table is created with its declared schema when it is first used. The tables are external,
-    so a session whose catalog doesn't persist finds the rows of earlier sessions again. All
-    writes go through the catalog and become visible when their Spark job commits. Each table
-    must have one writer at a time.
+    so a session whose catalog doesn't persist finds the rows of earlier sessions again. A write
+    becomes visible when its Spark job commits. Each table must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -96,12 +98,20 @@ class Warehouse:
         """Add rows to a table."""
         self._insert(table, rows, overwrite=False)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all contents. A failed write leaves no new row, but the old ones may be gone."""
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Replace all contents and return the number of rows.
+
+        The old rows stay readable until all new ones are written, and they stay if that fails.
+        """
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
         if table.partition_by:
-            self.replace_partitions(table, rows, self.partitions(table))
+            self.replace_partitions(table, counted, self.partitions(table))
         else:
-            self._insert(table, rows, overwrite=True)
+            self._swap_in(table, counted)
+            if not written.get["rows"]:
+                self._insert(table, self._no_rows(table), overwrite=True)
+        return written.get["rows"]
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[object]
@@ -158,20 +168,43 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        if LOAD_TIME in table.columns and LOAD_TIME not in rows.columns:
-            rows = rows.withColumn(LOAD_TIME, F.current_timestamp())
         name = self.create(table)
-        rows.select(*table.columns).write.insertInto(name, overwrite=overwrite)
+        _conformed(rows, table).write.insertInto(name, overwrite=overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(name)
 
+    def _swap_in(self, table: Table, rows: DataFrame) -> None:
+        """Overwrite an unpartitioned table, unless there are no rows, as if it were a partition.
+
+        Spark empties a table before it overwrites it, but swaps a partition only on commit.
+        """
+        name = self.create(table)
+        writer = _conformed(rows, table).withColumn(_STATE, F.lit(_CURRENT)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self._folder(table), mode="overwrite", partitionBy=_STATE
+        )
+        self.spark.catalog.refreshTable(name)
+
     def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return self.spark.range(0).select(*nulls)
+        nulls = (f"NULL AS {name}" for name in table.columns)
+        return _conformed(self.spark.range(0).selectExpr(*nulls), table)
 
-    def _location(self, table: Table) -> str:
+    def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def _location(self, table: Table) -> str:
+        folder = self._folder(table)
+        return folder if table.partition_by else f"{folder}/{_STATE}={_CURRENT}"
+
+
+def _conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns in its order and types, with the load time added where it is due."""
+    if LOAD_TIME in table.columns and LOAD_TIME not in rows.columns:
+        rows = rows.withColumn(LOAD_TIME, F.current_timestamp())
+    return rows.selectExpr(
+        *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items())
+    )
+
 
 def _quoted(text: str) -> str:
     """``text`` as a SQL string literal."""

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.session import concurrently
@@ -86,10 +86,8 @@ def as_waves(steps: Sequence[Step], one_by_one: bool) -> list[Sequence[Step]]:
 
 
 def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> Outcome:
-    """The simplest way to load: replace a table's contents, counting rows as they are written."""
-    written = Observation()
-    warehouse.replace(table, rows.observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
+    """The simplest way to load: replace a table's contents with rows."""
+    count = warehouse.replace(table, rows)
     return Outcome(rows_read=count, rows_written=count)
 
 

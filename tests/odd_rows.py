@@ -10,7 +10,8 @@ INT_MAX = 2**31 - 1
 
 CUSTOMER_IDS = [None, -5, 0, 2**40, *range(1, 26)]
 NUMBERS = [None, "", "  ", "kn1", "KN1 ", *(f"KN{n}" for n in range(1, 40))]
-NAMES = [None, "", "  ", "Ana", " Ana ", "\tAna", "Ana\u00a0", "Zoe\u0308", "\uff21", "\U0001f332" * 51]
+NAMES = [None, "", "  ", "Ana", " Ana ", "\tAna", "Ana\u00a0"]
+NAMES += ["Zoe\u0308", "\uff21", "\U0001f332" * 51]
 DAYS = [None, date(2020, 2, 29), date(2021, 1, 1), date(2021, 1, 2), date(2024, 12, 31)]
 PRODUCT_NUMBERS = [f"P-{n}" for n in range(1, 9)]
 PRODUCT_KEYS = [

@@ -100,12 +100,14 @@ def with_hot_key(silver: Layer, table: str, columns: dict, skewed: DataFrame) ->
 
 
 @pytest.mark.parametrize("wanted", [["customer_key"], ["country"]])
-def test_the_fact_splits_a_hot_customer(spark, small_folder, skewed, wanted):
+@pytest.mark.parametrize(("hashable", "join"), [("0", "SortMerge"), ("64m", "ShuffledHash")])
+def test_the_fact_splits_a_hot_customer(spark, small_folder, skewed, wanted, hashable, join):
     columns = {"sls_cust_id": F.col("key"), "sls_ord_num": F.md5(F.col("id").cast("string"))}
     silver = with_hot_key(read_silver(spark, small_folder), SALES, columns, skewed)
     fact = Star.over(silver, wanted).fact
-    fact.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[sls_cust_id", plan_of(fact))
+    with settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hashable}):
+        fact.collect()
+    assert re.search(rf"{join}Join\(skew=true\).*\nLeft keys \[1\]: \[sls_cust_id", plan_of(fact))
 
 
 def test_the_customer_dimension_splits_a_placeholder_id_of_the_erp(spark, small_folder, skewed):

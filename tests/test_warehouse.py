@@ -80,6 +80,17 @@ def test_a_prefix_cannot_serve_two_folders(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).read(BRONZE[LOCATIONS])
 
 
+def test_a_failed_replacement_keeps_the_old_rows_and_an_empty_one_removes_them(spark, warehouse):
+    table = Table("gold", "numbers", {"id": "bigint"})
+    assert warehouse.replace(table, spark.range(3)) == 3
+    with pytest.raises(Exception, match="outage"):
+        warehouse.replace(table, spark.range(100).where("assert_true(id < 99, 'outage') IS NULL"))
+    for view in (warehouse, reopened(warehouse)):
+        assert bag(view.read(table)) == bag(spark.range(3))
+    assert warehouse.replace(table, spark.range(0)) == 0
+    assert warehouse.read(table).isEmpty()
+
+
 def test_replacing_partitions_empties_those_left_without_rows(spark, warehouse):
     table = Table("gold", "parts", {"value": "int", "part": "int"}, "part")
     warehouse.replace(table, frame(spark, table.schema, [(10, 1), (20, 2), (30, 3)]))
