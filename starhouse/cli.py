@@ -113,7 +113,7 @@ def _sql(options: Namespace) -> DataFrame:
 
 def _merge(options: Namespace) -> None:
     """Merge a Parquet delivery of changed rows into the live silver table."""
-    MERGES[options.what](_warehouse(options), options.changes)
+    MERGES[options.what](_warehouse(options), options.changes, options.afresh)
 
 
 def _stream(options: Namespace) -> None:
@@ -217,6 +217,7 @@ def _parser() -> ArgumentParser:
     merge = add("merge", _merge, stored)
     merge.add_argument("what", choices=MERGES)
     merge.add_argument("changes", help="Parquet rows of the source table, with arrived_at")
+    merge.add_argument("--afresh", action="store_true", help="start over from bronze first")
 
     stream = add("stream", _stream, stored)
     stream.add_argument("what", choices=STREAMS)

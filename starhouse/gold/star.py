@@ -54,6 +54,8 @@ class Star:
         Both dimensions are computed now and staged below ``folder``, so that Spark knows their
         size before it moves any sales line. The fewer columns are wanted, the less that costs.
         """
+        if unknown := sorted(set(wanted) - set(FLAT_COLUMNS)):
+            raise ValueError(f"no such gold columns: {', '.join(unknown)}")
         builds = [partial(dimension.build, silver, wanted, folder) for dimension in DIMENSIONS]
         return cls(*concurrently(silver[SALES].sparkSession, builds), silver[SALES])
 

@@ -14,9 +14,9 @@ from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BRONZE, CUSTOMERS, PRODUCTS, SALES
 
 
-def merge_customer_delivery(warehouse: Warehouse, path: str) -> None:
+def merge_customer_delivery(warehouse: Warehouse, path: str, afresh: bool = False) -> None:
     """Merge the customer records at ``path`` and give new customers their stable keys."""
-    if not customers.LIVE_CUSTOMERS.is_started(warehouse):
+    if afresh or not customers.LIVE_CUSTOMERS.is_started(warehouse):
         customers.assign_customer_keys(warehouse, warehouse.bronze()[CUSTOMERS])
         customers.start_customers(warehouse, warehouse.bronze()[CUSTOMERS])
     changes = warehouse.spark.read.schema(CUSTOMER_CHANGES.schema).parquet(path)
@@ -25,18 +25,19 @@ def merge_customer_delivery(warehouse: Warehouse, path: str) -> None:
     customers.LIVE_CUSTOMERS.compact(warehouse)
 
 
-def merge_product_delivery(warehouse: Warehouse, path: str) -> None:
+def merge_product_delivery(warehouse: Warehouse, path: str, afresh: bool = False) -> None:
     """Merge the product versions at ``path``."""
-    if not products.LIVE_PRODUCTS.is_started(warehouse):
+    if afresh or not products.LIVE_PRODUCTS.is_started(warehouse):
         products.start_products(warehouse, warehouse.bronze()[PRODUCTS])
     changes = warehouse.spark.read.schema(PRODUCT_CHANGES.schema).parquet(path)
     products.apply_product_changes(warehouse, changes)
     products.LIVE_PRODUCTS.compact(warehouse)
 
 
-def merge_sales_delivery(warehouse: Warehouse, path: str) -> None:
+def merge_sales_delivery(warehouse: Warehouse, path: str, afresh: bool = False) -> None:
     """Merge the sales lines at ``path`` and refresh the totals of the months they touch."""
-    if not sales.LIVE_SALES.is_started(warehouse):
+    if afresh or not sales.LIVE_SALES.is_started(warehouse):
+        warehouse.drop(sales.MONTHLY_TOTALS)
         sales.start_sales(warehouse, warehouse.bronze()[SALES])
     if not warehouse.partitions(sales.MONTHLY_TOTALS):
         sales.start_monthly_totals(warehouse)
@@ -46,7 +47,8 @@ def merge_sales_delivery(warehouse: Warehouse, path: str) -> None:
     sales.LIVE_SALES.compact(warehouse)
 
 
-# Each merge starts its live table from bronze when it first runs, and may be repeated safely.
+# Each merge starts its live table from bronze when it first runs or is told to start ``afresh``,
+# as after a full refresh. Each may be repeated safely.
 MERGES = {
     "customers": merge_customer_delivery,
     "products": merge_product_delivery,

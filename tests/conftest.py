@@ -19,6 +19,10 @@ def spark():
         "spark.log.level": "ERROR",
         # Thousands of small queries would otherwise fill the default heap with their history.
         "spark.sql.ui.retainedExecutions": "10",
+        # The queries are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+        ),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -1,11 +1,15 @@
 """The commands, strung together as a scheduler would."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from starhouse.cli import main
+from starhouse.incremental.sales import LIVE_SALES, MONTHLY_TOTALS
+from starhouse.plans.publish import CHECKED_SALES
 from starhouse.registry import JOBS
+from starhouse.warehouse.tables import SALES
 from tests.support import assert_matches_sql, bag, write_rows
 
 # A made-up delivery of one customer, one product and two sales lines.
@@ -28,10 +32,15 @@ def command(warehouse):
     return run
 
 
-def test_refresh_then_merge_then_query(spark, warehouse, command, tmp_path):
+@pytest.fixture
+def extracts(tmp_path):
     for table, text in EXTRACTS.items():
         (tmp_path / "csv" / table).mkdir(parents=True)
         (tmp_path / "csv" / table / "delivery.csv").write_text(f"header\n{text}")
+    return tmp_path / "csv"
+
+
+def test_refresh_then_merge_then_query(spark, warehouse, command, extracts, tmp_path):
     correction = ("SO1", "T-1", 7, 20250105, 0, 0, 150, 3, 50, datetime(2026, 1, 2))
     write_rows(tmp_path / "changes.parquet", "crm_sales_delta", [correction])
     question = f"""
@@ -40,7 +49,7 @@ def test_refresh_then_merge_then_query(spark, warehouse, command, tmp_path):
         USING (customer_key) GROUP BY ALL
     """
 
-    assert command("refresh", tmp_path / "csv") == 0
+    assert command("refresh", extracts) == 0
     assert command("merge", "sales", tmp_path / "changes.parquet") == 0
     assert command("sql", question, "--output", tmp_path / "loaded") == 0
     assert command("sql", question, "--output", tmp_path / "merged", "--merged") == 0
@@ -48,6 +57,26 @@ def test_refresh_then_merge_then_query(spark, warehouse, command, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "merged"))) == {("Germany", "Female", 150): 1}
 
 
+def test_stream_then_clean_then_check_then_publish(warehouse, command, extracts, tmp_path, capsys):
+    assert command("stream", "extracts", extracts, "--checkpoint", tmp_path / "checkpoint") == 0
+    assert command("load-silver", "--from-landed") == 0
+    assert command("check", "gold") == 0
+    assert re.search(r"fact_orphans *\|1 *\|false", capsys.readouterr().out)
+    assert command("publish", "checked-sales") == 0
+    assert bag(warehouse.read(CHECKED_SALES).select("order_number")) == {("SO1",): 1}
+
+
+def test_merging_afresh_discards_earlier_merges(warehouse, command, extracts, tmp_path):
+    assert command("load-bronze", "--source", f"{SALES}={extracts / SALES}") == 0
+    for order, day, options in [("SO3", 20250301, []), ("SO4", 20250401, ["--afresh"])]:
+        line = (order, "T-1", 7, day, 0, 0, 5, 1, 5, datetime(2026, 1, 2))
+        write_rows(tmp_path / order, "crm_sales_delta", [line])
+        assert command("merge", "sales", tmp_path / order, *options) == 0
+    orders = {row.sls_ord_num for row in LIVE_SALES.read(warehouse).collect()}
+    assert orders == {"SO1", "SO2", "SO4"}
+    assert {row.sales_month.month for row in warehouse.read(MONTHLY_TOTALS).collect()} == {1, 4}
+
+
 def test_a_failed_load_is_reported_in_the_exit_status(command, tmp_path, capsys):
     (tmp_path / "places.csv").write_text("header\nonly one field")
     source = f"erp_loc_a101={tmp_path / 'places.csv'}"

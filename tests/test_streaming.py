@@ -10,7 +10,7 @@ from starhouse.silver.jobs import read_silver
 from starhouse.streaming import sales
 from starhouse.streaming.customers import STREAMED_CUSTOMERS
 from starhouse.streaming.extracts import landed_bronze, landed_files
-from starhouse.streaming.feeds import drain, each_batch, replay
+from starhouse.streaming.feeds import drain, each_batch, keep_running, read_feed, replay
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BATCH, BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, SALES
 from tests.odd_rows import odd_tables
@@ -100,6 +100,19 @@ def test_each_landed_file_is_loaded_exactly_once(warehouse, tmp_path, run):
     }
 
 
+def test_running_streams_all_stop_when_one_fails(spark, tmp_path):
+    def fail(_rows, _batch):
+        raise OSError("made-up outage")
+
+    write_rows(tmp_path / "feed" / "0.parquet", LOCATIONS, [("K1", "DE")])
+    feed = read_feed(spark, str(tmp_path / "feed"), BRONZE[LOCATIONS])
+    sound = each_batch(feed, "append", str(tmp_path / "sound"), lambda rows, _: rows.count())
+    failing = each_batch(feed, "append", str(tmp_path / "failing"), fail)
+    with pytest.raises(Exception, match="made-up outage"):
+        keep_running(sound, failing, every_seconds=1)
+    assert not spark.streams.active
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     table = BRONZE[LOCATIONS]
     rows = frame(spark, table.schema, [(f"K{n}", "DE") for n in range(10)]).coalesce(1)
