@@ -25,3 +25,13 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether there is anything at the path."""
     file_system, path = locate(spark, folder)
     return file_system.exists(path)
+
+
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, path = locate(spark, file)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -5,13 +5,17 @@ those folders are ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.folders import locate
+from starhouse.folders import locate, make_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def session_folder(spark: SparkSession, label: str) -> str:
+def application_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that lasts until the application ends."""
     folder = f"{shared_root(spark)}/starhouse-{label}-{uuid4().hex}"
     file_system, path = locate(spark, folder)
@@ -35,10 +39,19 @@ def session_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scoped_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that lasts as long as the innermost scope, or else the application."""
+    if _scope.get() is None:
+        return application_folder(spark, label)
+    folder = f"{_scope.get()}/{label}-{uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder that lasts until the block ends."""
-    folder = session_folder(spark, label)
+    folder = application_folder(spark, label)
     try:
         yield folder
     finally:
@@ -47,13 +60,29 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that is staged within the block when the block ends.
+
+    A job's result may read staged data, so use it up within the block, or pass it to the function
+    that the block is given. That one stages a result outside the scope.
+    """
+    outside = copy_context()
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield partial(outside.run, stage)
+        finally:
+            _scope.reset(token)
+
+
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, store them below ``folder`` and return the stored copy.
+    """Compute ``rows`` once, store them below ``folder`` or in the scope, and return the copy.
 
     This cuts the lineage of a result that is read several times. It also tells Spark the true
     size, so that the rows are broadcast to a join only when they really are small.
     """
     spark = rows.sparkSession
-    path = f"{folder or session_folder(spark, 'stage')}/{uuid4().hex}"
+    path = f"{folder or scoped_folder(spark, 'stage')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.folders import folder_exists, make_folder, qualified
-from starhouse.scratch import session_folder
+from starhouse.scratch import scoped_folder
 from starhouse.session import with_default_settings
 from starhouse.warehouse.tables import BATCH, BRONZE, LOAD_TIME, SILVER, Layer, Table
 
@@ -37,7 +37,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder. It ends with the application."""
-        return cls(spark, session_folder(spark, "warehouse"), f"run{uuid4().hex[:12]}_")
+        return cls(spark, scoped_folder(spark, "warehouse"), f"run{uuid4().hex[:12]}_")
 
     def name_of(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view."""
