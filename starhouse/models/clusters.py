@@ -14,21 +14,15 @@ from starhouse.session import concurrently
 # Each coordinate, and the column of the customer report that it is made from.
 FEATURES = {"recency_z": "recency_months", "orders_z": "order_count", "spend_z": "total_sales"}
 
-# The width of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.1
-# With fewer occupied cells per cluster than this, the grid is too coarse and isn't used.
-_MIN_CELLS_PER_CLUSTER = 50
-
 
 def cluster_customers(
     report: DataFrame, clusters: int = 5, attempts: int = 4, seed: int = 0
 ) -> DataFrame:
     """Per row of the customer report, its three standardised coordinates and its cluster_id.
 
-    The features are heavy-tailed, so each is floored at 0 and put on a log scale. Customers are
-    then counted into a fine grid, and k-means runs on the weighted cells: its many iterations
-    cost the same for a billion customers as for a million. It finds a local optimum, so the best
-    of several ``attempts`` is kept. Every customer goes to the centre nearest to them.
+    The features are heavy-tailed, so each is floored at 0 and put on a log scale. K-means runs on
+    the distinct points, each weighted by its customers, which is exact. It finds a local optimum,
+    so the best of several ``attempts`` is kept. Every customer goes to the nearest centre.
     """
     if clusters < 2:
         raise ValueError("clusters must be at least 2")
@@ -53,26 +47,18 @@ def _standardised(points: DataFrame) -> DataFrame:
 def _centres(points: DataFrame, clusters: int, attempts: int, seed: int) -> list[list[float]]:
     spark = points.sparkSession
     with temporary_folder(spark, "clusters") as scratch:
-        grid = [F.floor(F.col(name) / _CELL_WIDTH) for name in FEATURES]
-        cells = stage(_weighted(points, grid), scratch)
-        if cells.count() < clusters * _MIN_CELLS_PER_CLUSTER:
-            cells = stage(_weighted(points, [F.col(name) for name in FEATURES]), scratch)
-            few = cells.take(clusters + 1)
-            if len(few) <= clusters:
-                return sorted(cell.position for cell in few)
-
-        training = cells.select(array_to_vector(F.col("position")).alias("features"), "weight")
+        distinct = points.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
+        weighted = stage(distinct.select(F.array(*FEATURES).alias("position"), "weight"), scratch)
+        few = weighted.take(clusters + 1)
+        if len(few) <= clusters:
+            return sorted(point.position for point in few)
+
+        training = weighted.select(array_to_vector(F.col("position")).alias("features"), "weight")
         fits = [partial(_fit, training, clusters, seed + attempt) for attempt in range(attempts)]
         best = min(concurrently(spark, fits), key=lambda model: model.summary.trainingCost)
         return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _weighted(points: DataFrame, cell: Sequence[Column]) -> DataFrame:
-    position = F.array(*(F.avg(name) for name in FEATURES))
-    cells = points.groupBy(*cell).agg(position.alias("position"), F.count("*").alias("weight"))
-    return cells.select("position", "weight")
-
-
 def _fit(training: DataFrame, clusters: int, seed: int) -> KMeansModel:
     return KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=100, tol=0.005).fit(training)
 

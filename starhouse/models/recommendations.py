@@ -18,7 +18,7 @@ from starhouse.operators.dedup import top_ranked
 from starhouse.operators.joins import join_summary
 from starhouse.operators.reshape import filled
 from starhouse.operators.running import with_running_totals
-from starhouse.scratch import stage
+from starhouse.scratch import scratch_scope, stage
 from starhouse.silver.cleaning import current_versions
 
 # The days after which a purchase counts half as much towards a product's popularity.
@@ -40,6 +40,11 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date, offers: int =
     """
     if offers < 1:
         raise ValueError("offers must be at least 1")
+    with scratch_scope(lines.sparkSession) as keep:
+        return keep(_best_offers(lines, versions, cutoff, offers))
+
+
+def _best_offers(lines: DataFrame, versions: DataFrame, cutoff: date, offers: int) -> DataFrame:
     bought = stage(_purchases(lines, cutoff))
     lists = stage(_ranked_lists(bought, versions))
     owned = stage(bought.join(lists, "product_number").select("customer_id", "list", "place"))

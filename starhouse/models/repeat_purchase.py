@@ -1,60 +1,82 @@
 """The chance that a customer buys again, learned from how earlier customers behaved."""
 
 from datetime import date
+from math import ceil
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.reshape import filled, rows_from
-from starhouse.scratch import stage
+from starhouse.scratch import scratch_scope, stage
 
-# The model learns from the state of the customers this many horizons before the cutoff. With a
-# horizon of six months, two of them cover every season.
-_TRAINING_HORIZONS = (1, 2)
+# The model learns from the state of the customers on this many earlier days. They are spread over
+# two horizons, which for six months covers every season, or over what history there is.
+_TRAINING_DAYS = 4
+# How many cases' worth of evidence it takes to move a coefficient away from 0.
+_PRIOR_CASES = 30
 
 
 def score_repeat_purchases(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
     """Per customer with cleaned lines up to ``cutoff``, the probability of one within the horizon.
 
-    A logistic regression is trained on earlier cutoffs, whose horizons had ended by this one,
-    and is applied to the customers as they stand at this one. Later lines only supply
-    ``bought_again``, against which the scores can be judged.
+    A logistic regression is trained on earlier days, each watched for the horizon or up to the
+    cutoff. The time watched is a feature, so even a history shorter than the horizon shows how
+    the chance grows with it. Later lines only supply ``bought_again``, to judge the scores by.
     """
-    states = stage(_customer_states(lines, cutoff, horizon_months))
-    training = states.where(F.col("horizons_ago") > 0)
-    present = states.where(F.col("horizons_ago") == 0)
+    with scratch_scope(lines.sparkSession) as keep:
+        visits = stage(
+            filled(lines, "sls_cust_id", "sls_order_dt")
+            .select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
+            .distinct()
+        )
+        states = keep(_customer_states(visits, cutoff, horizon_months))
+    training, present = states.where("days_ago > 0"), states.where("days_ago = 0")
 
     cases, repeats = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < repeats < cases:
-        probability = _fitted_probability(training, regularisation=1 / cases)
+        probability = _fitted_probability(training, regularisation=_PRIOR_CASES / cases)
     else:
-        # A history with a single outcome has nothing to tell customers apart by.
+        # If nobody has ever come back, or everybody, there is nothing to tell customers apart by.
         probability = F.lit((repeats + 1) / (cases + 2))
     return present.select("customer_id", probability.alias("probability"), "bought_again")
 
 
-def _customer_states(lines: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    """Every customer's history at the cutoff and each earlier one, and whether they came back."""
+def _history_days(visits: DataFrame, cutoff: date, longest_pause: int) -> int:
+    """For how many days up to the cutoff there has been trade.
 
-    def first_day(horizons_ago: int) -> Column:
-        return F.add_months(F.date_add(F.lit(cutoff), 1), -horizons_ago * horizon_months)
+    Stray dates don't count: neither those before a longer pause nor the oldest percent of the rest.
+    """
+    age = (F.datediff(F.lit(cutoff), "day") + 1).alias("age")
+    per_day = sorted(visits.where(age > 0).groupBy(age).count().collect())
+    ages, counts = np.array(per_day or [(1, 1)]).T
+    unbroken = np.argmax(np.append(np.diff(ages) > longest_pause, True)) + 1
+    so_far = np.cumsum(counts[:unbroken])
+    return int(ages[np.searchsorted(so_far, 0.99 * so_far[-1])])
 
-    horizons = rows_from(
-        {"horizons_ago": F.lit(ago), "start": first_day(ago), "end": first_day(ago - 1)}
-        for ago in (0, *_TRAINING_HORIZONS)
-    )
-    visits = (
-        filled(lines, "sls_cust_id", "sls_order_dt")
-        .select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
-        .distinct()
-    )
+
+def _customer_states(visits: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
+    """Each customer's history at the cutoff and each training day, and whether they came back."""
+    horizon = round(horizon_months * 30.5)
+    history = _history_days(visits, cutoff, longest_pause=horizon)
+    step = min(2 * horizon / _TRAINING_DAYS, history / (_TRAINING_DAYS + 1))
+    next_day = F.date_add(F.lit(cutoff), 1)
+
+    def watch(days_ago: int) -> dict[str, Column]:
+        start = F.date_sub(next_day, days_ago)
+        end = F.add_months(start, horizon_months)
+        end = F.least(end, next_day) if days_ago else end
+        watched = F.datediff(end, start) / horizon
+        return {"days_ago": F.lit(days_ago), "start": start, "end": end, "watched": watched}
+
+    days_ago = sorted({ceil(step * steps) for steps in range(_TRAINING_DAYS + 1)})
     day, start = F.col("day"), F.col("start")
-    days_before = F.when(day < start, F.datediff(start, day))
+    days_before = F.when(day < start, F.least(F.datediff(start, day), F.lit(history)))
     return (
-        visits.select("*", horizons)
-        .groupBy("customer_id", "horizons_ago")
+        visits.select("*", rows_from(map(watch, days_ago)))
+        .groupBy("customer_id", "days_ago", "watched")
         .agg(
             F.min(days_before).alias("recency"),
             F.max(days_before).alias("tenure"),
@@ -71,11 +93,13 @@ def _fitted_probability(training: DataFrame, regularisation: float) -> Column:
     """Train the regression and return it as an expression over a customer's state.
 
     Beside recency, tenure and frequency, it sees how many visits the customer's usual pace would
-    have brought since the last one, which tells a regular who has left from a rare visitor.
+    have brought since the last one, which tells a regular who has left from a rare visitor. The
+    time watched enters in a form that levels off, since some customers never return.
     """
     missed_visits = F.col("recency") * F.col("visits") / (F.col("tenure") + 90)
     measures = ["recency", "tenure", "visits", "visits_half_year", "visits_year", missed_visits]
-    features = [*map(F.log1p, measures), F.col("recency") / 365]
+    exposure = F.log(F.col("watched") / (F.col("watched") + 1))
+    features = [*map(F.log1p, measures), F.col("recency") / 365, exposure]
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("bought_again").cast("double").alias("label"),

@@ -39,6 +39,11 @@ def medium_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

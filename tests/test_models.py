@@ -96,6 +96,32 @@ def test_repeat_scores_beat_recency_and_any_constant(spark, folder):
         assert ((both.probability - outcomes) ** 2).mean() < outcomes.var()
 
 
+@pytest.mark.parametrize(
+    ("source", "first_day", "cutoff"),
+    [
+        ("medium_folder", date(2025, 1, 1), BACKTEST_CUTOFF),
+        ("large_folder", date(2025, 1, 1), BACKTEST_CUTOFF),
+        ("large_folder", date(1800, 1, 1), date(2021, 6, 30)),
+    ],
+)
+def test_repeat_scores_keep_both_bars_on_half_a_year_of_history(
+    spark, request, source, first_day, cutoff
+):
+    ordered = F.col("sls_order_dt")
+    lines = read_silver(spark, request.getfixturevalue(source))[SALES].where(ordered >= first_day)
+    latest = (
+        lines.where(ordered <= cutoff)
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
+        .agg(F.max(F.unix_date(ordered)).alias("latest"))
+    )
+    scores = score_repeat_purchases(lines, cutoff).join(latest, "customer_id").toPandas()
+    outcomes = scores.bought_again.to_numpy()
+    assert len(scores) >= 1000
+    by_recency = area_under_curve(scores.latest, outcomes)
+    assert area_under_curve(scores.probability, outcomes) > by_recency
+    assert ((scores.probability - outcomes) ** 2).mean() < outcomes.var()
+
+
 def test_lines_after_the_cutoff_influence_neither_scores_nor_offers(spark, small_folder):
     silver = read_silver(spark, small_folder)
     everything = silver[SALES]
