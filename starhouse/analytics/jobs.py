@@ -27,8 +27,7 @@ def report_sales_monthly(
 ) -> DataFrame:
     """Revenue, buying customers and units per month, stored as ``gold.report_sales_monthly``."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    fact = read_star(spark, folder, "customer_key").fact
-    warehouse.replace(MONTHLY_REPORT, trends.monthly_sales(fact))
+    warehouse.replace(MONTHLY_REPORT, trends.monthly_sales(read_star(spark, folder, "customer_id")))
     return warehouse.read(MONTHLY_REPORT)
 
 
@@ -77,13 +76,12 @@ def product_moving_price(spark: SparkSession, folder: str, days: int = 30) -> Da
 
 def yoy_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's yearly revenue compared with the year before and with its own mean."""
-    star = read_star(spark, folder, "product_key", "product_name")
-    return trends.year_over_year(star.fact, star.products)
+    return trends.year_over_year(read_star(spark, folder, "product_key", "product_name"))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers come back in each month after their first, and what they spend."""
-    return trends.cohort_retention(read_star(spark, folder, "customer_key").fact)
+    return trends.cohort_retention(read_star(spark, folder, "customer_id"))
 
 
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +91,7 @@ def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """What each product category contributes to revenue."""
-    return shares.category_shares(read_star(spark, folder, "category").flat)
+    return shares.category_shares(read_star(spark, folder, "category"))
 
 
 def top_products_by_country(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
@@ -119,7 +117,7 @@ def segment_customers(
     spark: SparkSession, folder: str, rule: SegmentRule = STANDARD_SEGMENTS
 ) -> DataFrame:
     """Customers and their revenue by segment: VIP, Regular or New."""
-    return segments.customers_by_segment(read_star(spark, folder, "customer_key").fact, rule)
+    return segments.customers_by_segment(read_star(spark, folder, "customer_id"), rule)
 
 
 def segment_migration(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import months_apart
 from starhouse.functions.numbers import band, total
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION
+from starhouse.gold.star import Star
 from starhouse.operators.reshape import filled
 
 COST_BREAKPOINTS = (100, 500, 1000)
@@ -50,14 +52,16 @@ def products_by_cost(
     )
 
 
-def customers_by_segment(fact: DataFrame, rule: SegmentRule = STANDARD_SEGMENTS) -> DataFrame:
+def customers_by_segment(star: Star, rule: SegmentRule = STANDARD_SEGMENTS) -> DataFrame:
     """The number and revenue of the customers in each segment, from their dated purchases."""
-    customers = (
-        filled(fact, "customer_key", "sales_date")
-        .groupBy("customer_key")
+    sales, customers = star.split_at(CUSTOMER_DIMENSION)
+    buyers = (
+        filled(sales, "member", "sales_date")
+        .groupBy("member")
         .agg(total("sales_amount").alias("spend"), lifespan_months().alias("lifespan"))
+        .join(customers, "member")
     )
-    return customers.groupBy(rule.segment(F.col("lifespan"), F.col("spend")).alias("segment")).agg(
+    return buyers.groupBy(rule.segment(F.col("lifespan"), F.col("spend")).alias("segment")).agg(
         F.count("*").alias("customer_count"), F.sum("spend").alias("total_sales")
     )
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import percent, total
+from starhouse.gold.dimensions import PRODUCT_DIMENSION
+from starhouse.gold.star import Star
 from starhouse.operators.cube import cube_with_distinct_counts
 from starhouse.operators.dedup import top_ranked
 from starhouse.operators.reshape import filled
@@ -11,11 +13,15 @@ from starhouse.operators.running import with_running_totals
 from starhouse.scratch import stage
 
 
-def category_shares(flat: DataFrame) -> DataFrame:
+def category_shares(star: Star) -> DataFrame:
     """Revenue per category and its share of all revenue; lines without one form a null category."""
+    sales, products = star.split_at(PRODUCT_DIMENSION)
     return (
-        flat.groupBy("category")
-        .agg(total("sales_amount").alias("total_sales"))
+        sales.groupBy("member")
+        .agg(F.sum("sales_amount").alias("sales"))
+        .join(products, "member", "left")
+        .groupBy("category")
+        .agg(total("sales").alias("total_sales"))
         .withColumn("overall_sales", F.sum("total_sales").over(Window.partitionBy()))
         .withColumn("share_percent", percent(F.col("total_sales"), F.col("overall_sales")))
     )

@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import month_number, month_start, months_apart
 from starhouse.functions.numbers import by_sign, total
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
+from starhouse.gold.star import Star
 from starhouse.operators.reshape import filled
 
 
-def monthly_sales(fact: DataFrame) -> DataFrame:
+def monthly_sales(star: Star) -> DataFrame:
     """Revenue, distinct buying customers and units per month. Undated lines are left out."""
+    sales, customers = star.split_at(CUSTOMER_DIMENSION)
     return (
-        filled(fact, "sales_date")
-        .groupBy(month_start("sales_date").alias("sales_month"))
+        filled(sales, "sales_date")
+        .groupBy("member", month_start("sales_date").alias("sales_month"))
+        .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
+        .join(customers, "member", "left")
+        .groupBy("sales_month")
         .agg(
-            total("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            total("quantity").alias("total_quantity"),
+            total("sales").alias("total_sales"),
+            F.count("customer_id").alias("customer_count"),
+            total("units").alias("total_quantity"),
         )
     )
 
@@ -76,14 +82,15 @@ def product_moving_price(fact: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def year_over_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+def year_over_year(star: Star) -> DataFrame:
     """Each product's yearly revenue against its own mean and its previous year with sales."""
+    sales, products = star.split_at(PRODUCT_DIMENSION)
     yearly = (
-        filled(fact, "product_key", "sales_date")
-        .groupBy("product_key", F.year("sales_date").alias("sales_year"))
+        filled(sales, "member", "sales_date")
+        .groupBy("member", F.year("sales_date").alias("sales_year"))
         .agg(total("sales_amount").alias("total_sales"))
     )
-    all_years = Window.partitionBy("product_key")
+    all_years = Window.partitionBy("member")
     in_order = all_years.orderBy("sales_year")
     compared = yearly.withColumns(
         {
@@ -94,7 +101,7 @@ def year_over_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
     from_avg = F.col("total_sales") - F.col("avg_sales")
     from_prior = F.col("total_sales") - F.col("prior_sales")
-    return compared.join(products, "product_key", "left").select(
+    return compared.join(products, "member").select(
         "product_key",
         "sales_year",
         "product_name",
@@ -109,13 +116,15 @@ def year_over_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(fact: DataFrame) -> DataFrame:
+def cohort_retention(star: Star) -> DataFrame:
     """Per month of first purchase, the customers who buy in each later month and their revenue."""
+    sales, customers = star.split_at(CUSTOMER_DIMENSION)
     active_months = (
-        filled(fact, "customer_key", "sales_date")
-        .groupBy("customer_key", month_start("sales_date").alias("month"))
+        filled(sales, "member", "sales_date")
+        .groupBy("member", month_start("sales_date").alias("month"))
         .agg(F.sum("sales_amount").alias("sales"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("member")))
+        .join(customers, "member")
     )
     cells = active_months.groupBy(
         "cohort_month", months_apart("cohort_month", "month").alias("months_since")

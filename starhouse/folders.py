@@ -27,11 +27,22 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder; none if it doesn't exist."""
+    file_system, path = locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
 def write_file(spark: SparkSession, file: str, content: bytes) -> None:
-    """Create a small file, which must not exist yet."""
-    file_system, path = locate(spark, file)
-    stream = file_system.create(path, False)
+    """Create a small file under a new name. Spark's readers see all of it or nothing."""
+    folder, _, name = file.rpartition("/")
+    file_system, hidden = locate(spark, f"{folder}/_{name}")
+    stream = file_system.create(hidden, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(hidden, locate(spark, file)[1]):
+        raise OSError(f"cannot create {file}")

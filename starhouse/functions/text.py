@@ -1,6 +1,7 @@
 """Text expressions. Throughout, a space is U+0020; tabs and other white space are data."""
 
 from collections.abc import Mapping
+from enum import Enum
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -9,10 +10,28 @@ from pyspark.sql import functions as F
 UNKNOWN = "n/a"
 
 
-def look_up(value: Column, entries: Mapping[str, str]) -> Column:
-    """The entry whose key is exactly ``value``, or null."""
-    table = F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
-    return F.try_element_at(table, value)
+class Matching(Enum):
+    """When two texts match: if equal, or if equal in lower case and without trailing spaces."""
+
+    EXACT = "exact"
+    IGNORE_CASE = "ignore-case"
+
+    def key(self, text: Column) -> Column:
+        """What matching texts have in common."""
+        return text if self is Matching.EXACT else F.lower(F.rtrim(text))
+
+    def key_sql(self, text: str) -> str:
+        """``key`` for a SQL expression."""
+        return text if self is Matching.EXACT else f"lower(rtrim({text}))"
+
+
+def look_up(
+    value: Column, entries: Mapping[str, str], matching: Matching = Matching.EXACT
+) -> Column:
+    """The entry whose key matches ``value``, or null."""
+    pairs = ((matching.key(F.lit(key)), F.lit(entry)) for key, entry in entries.items())
+    table = F.create_map(*(column for pair in pairs for column in pair))
+    return F.try_element_at(table, matching.key(value))
 
 
 def spell_out(code: Column, labels: Mapping[str, str]) -> Column:
@@ -22,9 +41,10 @@ def spell_out(code: Column, labels: Mapping[str, str]) -> Column:
     return F.coalesce(look_up(capitals, labels), F.lit(UNKNOWN))
 
 
-def without_prefix(text: Column, prefix: str) -> Column:
+def without_prefix(text: Column, prefix: str, matching: Matching = Matching.EXACT) -> Column:
     """``text`` less one leading ``prefix``, if it has one."""
-    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
+    has_it = matching.key(F.substring(text, 1, len(prefix))) == matching.key(F.lit(prefix))
+    return F.when(has_it, F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
 def has_outer_spaces(text: Column) -> Column:

@@ -4,14 +4,15 @@ The sources declare no keys, so a customer or product may match several ERP rows
 dimension row per match, each with a surrogate key of its own.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.text import UNKNOWN
+from starhouse.functions.text import UNKNOWN, Matching
 from starhouse.gold.descriptions import DESCRIPTIONS
+from starhouse.operators.copies import copies_of, copies_sql
 from starhouse.operators.numbering import numbered, numbering_sql
 from starhouse.scratch import stage
 from starhouse.warehouse.tables import (
@@ -31,29 +32,35 @@ RESOLVED_GENDER = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
 class Dimension:
     """A dimension: its rows, and the order in which the surrogate ``key`` numbers them.
 
-    ``rows_sql`` names its silver ``inputs`` in braces. ``silver_order`` gives the leading columns
-    of ``order`` as the first input calls them. A sales line refers to the ``business_key`` in its
-    ``line_column``.
+    ``rows_sql`` names its silver ``inputs`` in braces. If it ``is_counted``, each row stands
+    for a number of ``copies``. A sales line refers to the ``business_key`` in its ``line_column``.
     """
 
     name: str
     key: str
     business_key: str
     line_column: str
+    is_keyed_by_text: bool
     inputs: Sequence[str]
-    rows_sql: str
+    rows_sql: Callable[[Matching], str]
+    is_counted: bool
     order: Sequence[str]
-    silver_order: Sequence[str]
 
-    @property
-    def link(self) -> str:
+    def member_sql(self, column: str, matching: Matching) -> str:
+        """What the business key of a row and the column of its sales lines have in common."""
+        return matching.key_sql(column) if self.is_keyed_by_text else column
+
+    def link(self, matching: Matching) -> str:
         """The SQL condition under which a sales line belongs to a row."""
-        return f"{self.business_key} = {self.line_column}"
+        sides = self.business_key, self.line_column
+        return " = ".join(self.member_sql(column, matching) for column in sides)
 
     def rows(self, silver: Layer) -> DataFrame:
         """The dimension without its surrogate key. Nothing is computed yet."""
-        inputs = {name: silver[name] for name in self.inputs}
-        return inputs[self.inputs[0]].sparkSession.sql(self.rows_sql, **inputs)
+        query = self.rows_sql(silver.matching)
+        if self.is_counted:
+            query = f"SELECT * EXCEPT (_copy) FROM ({copies_sql(query, self.order)})"
+        return self._run(query, silver)
 
     def build(self, silver: Layer, wanted: Collection[str], folder: str | None) -> DataFrame:
         """Stage what sales lines must be joined to for the ``wanted`` columns of this dimension.
@@ -62,50 +69,87 @@ class Dimension:
         matters where it multiplies lines, and just the few repeated business keys are kept.
         """
         columns = [name for name in DESCRIPTIONS[self.name] if name in {self.business_key, *wanted}]
-        rows = self.rows(silver)
-        if self.key in wanted:
-            needed = [name for name in rows.columns if name in {*columns, *self.order}]
-            return numbered(rows.select(needed), self.order, self.key, folder).select(columns)
         if set(wanted).isdisjoint(columns):
-            repeated = rows.groupBy(self.business_key).count().where("count > 1")
-            rows = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        return stage(rows.select(columns), folder)
-
-    def view_sql(self, tasks: int) -> str:
-        """SQL for the whole dimension, numbered by about as many tasks."""
-        leading = ", ".join(self.order[: len(self.silver_order)])
-        rows = f"SELECT *, struct({leading}) AS _key FROM ({self.rows_sql})"
-        first_input = "{" + self.inputs[0] + "}"
-        likely_keys = f"SELECT struct({', '.join(self.silver_order)}) AS _key FROM {first_input}"
-        return numbering_sql(rows, self.order, self.key, likely_keys, tasks)
-
-
-# The ERP tables are as long as the CRM's however well they compress, so they are never broadcast.
-# Spark splits a hot key only on the left of a left join. The semi joins change no result, but
-# they shed a placeholder id where it can be split, and they share the partitioning of the rest.
-CUSTOMER_DIMENSION = Dimension(
-    name="dim_customers",
-    key="customer_key",
-    business_key="customer_id",
-    line_column="sls_cust_id",
-    inputs=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
-    rows_sql=f"""
+            return stage(self._repeated_keys(silver), folder)
+        rows = self.rows(silver)
+        if self.key not in wanted:
+            return stage(rows.select(columns), folder)
+        needed = [name for name in rows.columns if name in {*columns, *self.order}]
+        return numbered(rows.select(needed), self.order, self.key, folder).select(columns)
+
+    def view_sql(self, tasks: int, matching: Matching) -> str:
+        """SQL for the whole dimension, numbered by about as many tasks.
+
+        The rows travel as one struct up to their last shuffle. As no column can be pruned from it,
+        Spark computes it once for the cuts, the sizes and the rows, however often a query names it.
+        """
+        counted = self.rows_sql(matching)
+        if not self.is_counted:
+            counted = f"SELECT *, count(*) AS copies FROM ({counted}) GROUP BY ALL"
+        columns = list(DESCRIPTIONS[self.name])
+        order = [*self.order, *(name for name in columns if name not in {self.key, *self.order})]
+        packed = f"SELECT struct({', '.join(order)}) AS _row, copies FROM ({counted})"
+        rows = f"SELECT _row.*, struct(_row, _copy) AS _key FROM ({copies_sql(packed, ['_row'])})"
+        keyed = numbering_sql(rows, order, self.key, tasks)
+        return f"SELECT {', '.join(columns)} FROM ({keyed})"
+
+    def _repeated_keys(self, silver: Layer) -> DataFrame:
+        member = F.expr(self.member_sql(self.business_key, silver.matching))
+        copies = F.sum("copies") if self.is_counted else F.count("*")
+        rows = self._run(self.rows_sql(silver.matching), silver)
+        counted = rows.groupBy(member.alias(self.business_key)).agg(copies.alias("copies"))
+        return copies_of(counted.where("copies > 1"), [self.business_key])
+
+    def _run(self, query: str, silver: Layer) -> DataFrame:
+        inputs = {name: silver[name] for name in self.inputs}
+        return inputs[self.inputs[0]].sparkSession.sql(query, **inputs)
+
+
+def _customer_rows_sql(matching: Matching) -> str:
+    """Spark cannot split a hot key on the right of a left join, so the ERP rows are counted first.
+
+    However many rows an id has, it then brings no more than there are birthdates or countries.
+    The fixed join method lets all readers of the view agree on one plan, and so share its result.
+    """
+    erp_id, crm_id = matching.key_sql("cid"), matching.key_sql("cst_key")
+    return f"""
         SELECT /*+ MERGE(people, places) */
             cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name,
             cst_lastname AS last_name, cntry AS country, cst_marital_status AS marital_status,
-            {RESOLVED_GENDER} AS gender, bdate AS birthdate, cst_create_date AS create_date
+            {RESOLVED_GENDER} AS gender, bdate AS birthdate, cst_create_date AS create_date,
+            coalesce(people.copies, 1) * coalesce(places.copies, 1) AS copies
         FROM {{crm_cust_info}}
         LEFT JOIN (
-            SELECT /*+ MERGE(crm) */ *
-            FROM {{erp_cust_az12}} LEFT SEMI JOIN {{crm_cust_info}} AS crm ON cid = cst_key
-        ) AS people ON people.cid = cst_key
+            SELECT {erp_id} AS id, bdate, gen, count(*) AS copies
+            FROM {{erp_cust_az12}} GROUP BY ALL
+        ) AS people ON people.id = {crm_id}
         LEFT JOIN (
-            SELECT /*+ MERGE(crm) */ *
-            FROM {{erp_loc_a101}} LEFT SEMI JOIN {{crm_cust_info}} AS crm ON cid = cst_key
-        ) AS places ON places.cid = cst_key
-    """,
+            SELECT {erp_id} AS id, cntry, count(*) AS copies FROM {{erp_loc_a101}} GROUP BY ALL
+        ) AS places ON places.id = {crm_id}
+    """
+
+
+def _product_rows_sql(matching: Matching) -> str:
+    return f"""
+        SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
+            cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
+            prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
+        FROM {{crm_prd_info}}
+        LEFT JOIN {{erp_px_cat_g1v2}} ON {matching.key_sql("id")} = {matching.key_sql("cat_id")}
+        WHERE prd_end_dt IS NULL
+    """
+
+
+CUSTOMER_DIMENSION = Dimension(
+    name="dim_customers",
+    key="customer_key",
+    business_key="customer_id",
+    line_column="sls_cust_id",
+    is_keyed_by_text=False,
+    inputs=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+    rows_sql=_customer_rows_sql,
+    is_counted=True,
     order=("customer_id", "country", "gender", "birthdate"),
-    silver_order=("cst_id",),
 )
 
 PRODUCT_DIMENSION = Dimension(
@@ -113,14 +157,10 @@ PRODUCT_DIMENSION = Dimension(
     key="product_key",
     business_key="product_number",
     line_column="sls_prd_key",
+    is_keyed_by_text=True,
     inputs=(PRODUCTS, CATEGORIES),
-    rows_sql="""
-        SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
-            cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
-            prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
-        FROM {crm_prd_info} LEFT JOIN {erp_px_cat_g1v2} ON id = cat_id
-        WHERE prd_end_dt IS NULL
-    """,
+    rows_sql=_product_rows_sql,
+    is_counted=False,
     order=(
         "start_date",
         "product_number",
@@ -133,7 +173,6 @@ PRODUCT_DIMENSION = Dimension(
         "cost",
         "product_line",
     ),
-    silver_order=("prd_start_dt", "prd_key", "prd_id"),
 )
 
 DIMENSIONS = (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)

@@ -14,8 +14,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.text import Matching
 from starhouse.gold.descriptions import DESCRIPTIONS
-from starhouse.gold.dimensions import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION, Dimension
 from starhouse.session import concurrently, shuffle_width
 from starhouse.warehouse.tables import SALES, SILVER, Layer
 
@@ -44,6 +45,7 @@ class Star:
     customers: DataFrame
     products: DataFrame
     lines: DataFrame
+    matching: Matching = Matching.EXACT
 
     @classmethod
     def over(
@@ -57,7 +59,8 @@ class Star:
         if unknown := sorted(set(wanted) - set(FLAT_COLUMNS)):
             raise ValueError(f"no such gold columns: {', '.join(unknown)}")
         builds = [partial(dimension.build, silver, wanted, folder) for dimension in DIMENSIONS]
-        return cls(*concurrently(silver[SALES].sparkSession, builds), silver[SALES])
+        customers, products = concurrently(silver[SALES].sparkSession, builds)
+        return cls(customers, products, silver[SALES], silver.matching)
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -65,23 +68,43 @@ class Star:
 
         The attributes come from the joins that look up the keys, so they cost no further join.
         """
-        linked = (
-            self.lines.join(self.customers, F.expr(CUSTOMER_DIMENSION.link), "left")
-            .join(self.products, F.expr(PRODUCT_DIMENSION.link), "left")
-            .withColumnsRenamed(_FACT_NAMES)
-        )
-        return _those_of(FLAT_COLUMNS, linked)
+        linked = self._linked(self._linked(self.lines, CUSTOMER_DIMENSION), PRODUCT_DIMENSION)
+        return _those_of(FLAT_COLUMNS, linked.withColumnsRenamed(_FACT_NAMES))
 
     @property
     def fact(self) -> DataFrame:
         """Every sales line with the keys of its customer and product; null where it has none."""
         return _those_of(FACT_COLUMNS, self.flat)
 
+    def split_at(self, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+        """The sales and the rows of one dimension, whose left join on ``member`` gives the fact.
+
+        Aggregating the sales by ``member`` before that join spares shuffling the lines. The other
+        dimension has multiplied them already, which costs little if no column of it was wanted.
+        """
+
+        def with_member(rows: DataFrame, column: str) -> DataFrame:
+            return rows.withColumn("member", F.expr(dimension.member_sql(column, self.matching)))
+
+        (other,) = (one for one in DIMENSIONS if one is not dimension)
+        sales = with_member(self._linked(self.lines, other), dimension.line_column)
+        return (
+            sales.select("member", *_FACT_NAMES).withColumnsRenamed(_FACT_NAMES),
+            with_member(self._rows_of(dimension), dimension.business_key),
+        )
+
+    def _rows_of(self, dimension: Dimension) -> DataFrame:
+        return self.customers if dimension is CUSTOMER_DIMENSION else self.products
+
+    def _linked(self, lines: DataFrame, dimension: Dimension) -> DataFrame:
+        return lines.join(self._rows_of(dimension), F.expr(dimension.link(self.matching)), "left")
+
 
 def define_views(
     spark: SparkSession,
     silver_name: Callable[[str], str],
     gold_name: Callable[[str], str],
+    matching: Matching,
     temporary: bool = False,
 ) -> None:
     """Create or replace the three views, with a description on every column.
@@ -92,14 +115,14 @@ def define_views(
     names = {name: silver_name(name) for name in SILVER}
     line_columns = {name: source for source, name in _FACT_NAMES.items()}
     queries = {
-        dimension.name: dimension.view_sql(shuffle_width(spark)).format(**names)
+        dimension.name: dimension.view_sql(shuffle_width(spark), matching).format(**names)
         for dimension in DIMENSIONS
     }
     queries["fact_sales"] = f"""
         SELECT {", ".join(line_columns.get(name, name) for name in FACT_COLUMNS)}
         FROM {names[SALES]}
-        LEFT JOIN {gold_name("dim_customers")} ON {CUSTOMER_DIMENSION.link}
-        LEFT JOIN {gold_name("dim_products")} ON {PRODUCT_DIMENSION.link}
+        LEFT JOIN {gold_name("dim_customers")} ON {CUSTOMER_DIMENSION.link(matching)}
+        LEFT JOIN {gold_name("dim_products")} ON {PRODUCT_DIMENSION.link(matching)}
     """
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     for view, query in queries.items():
@@ -111,7 +134,7 @@ def define_session_views(spark: SparkSession, silver: Layer) -> None:
     """Offer ``silver`` as ``silver_<table>`` and the star under its own names in this session."""
     for name in SILVER:
         silver[name].createOrReplaceTempView(f"silver_{name}")
-    define_views(spark, lambda name: f"silver_{name}", lambda name: name, temporary=True)
+    define_views(spark, "silver_{}".format, str, silver.matching, temporary=True)
 
 
 def _those_of(columns: Collection[str], rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import join_summary
-from starhouse.scratch import scoped_folder, stage, temporary_folder
+from starhouse.scratch import stage, temporary_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(oriented.where(F.col("node") != F.col("root")).distinct(), scratch)
         while not _is_settled(links):
             links = stage(_small_star(stage(_large_star(links), scratch)), scratch)
-        return stage(links, scoped_folder(spark, "components"))
+        return stage(links)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.scratch import stage
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
+PLACE_BITS = 33
 # Slices between drawn cuts differ in size; several per task even that out.
 _SLICES_PER_TASK = 8
 # The bound on a view's cuts and on its table of slice sizes, which are both sent to every task.
@@ -32,24 +32,25 @@ def numbered(
     in_order = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
     stored = stage(in_order.withColumn("_id", F.monotonically_increasing_id()), folder)
 
-    partition = F.shiftright("_id", _PLACE_BITS).cast("int")
+    partition = F.shiftright("_id", PLACE_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), partition)
-    return stored.select((start + F.col("_id") % 2**_PLACE_BITS).alias(name), *rows.columns)
+    return stored.select((start + F.col("_id") % 2**PLACE_BITS).alias(name), *rows.columns)
 
 
-def numbering_sql(query: str, order: Sequence[str], name: str, likely_keys: str, tasks: int) -> str:
+def numbering_sql(query: str, order: Sequence[str], name: str, tasks: int) -> str:
     """SQL for the rows of ``query``, with their position by ``order`` in a first column.
 
     This is for views, which can store nothing and must stay right when their tables change. The
-    price is that the rows are computed twice, once to size the slices.
+    rows are read three times, to draw the cuts, to size the slices and to number them, so
+    ``query`` should end in a shuffle that Spark can reuse.
 
-    ``query`` has a further column ``_key``, a struct of the leading columns of ``order``. The cuts
-    are drawn from the ``_key`` of the query ``likely_keys``, which can be a much cheaper one.
+    ``query`` has a further column ``_key``, which sorts as ``order`` does. Rows with equal keys
+    end up in one slice, so it should also tell copies apart.
     """
     cuts = min(_SLICES_PER_TASK * tasks - 1, MAX_CUTS)
-    sliced = f"SELECT *, ({_cuts_sql(likely_keys, cuts)}) AS _cuts, 0 AS _slice FROM ({query})"
+    sliced = f"SELECT *, ({_cuts_sql(query, cuts)}) AS _cuts, 0 AS _slice FROM ({query})"
     # A binary search, unrolled: inside a lambda, the cuts would be copied into every row.
     for stride in (2**bit for bit in reversed(range(cuts.bit_length()))):
         step = f"if(get(_cuts, _slice | {stride - 1}) <= _key, {stride}, 0)"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.dedup import top_ranked
 from starhouse.operators.joins import join_summary
 from starhouse.operators.reshape import filled
-from starhouse.scratch import stage
+from starhouse.scratch import scratch_scope, stage
 from starhouse.session import concurrently, shuffle_width
 
 # A basket with more items than this is oversized, and a chunk of it holds about this many.
@@ -33,6 +33,11 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
+    with scratch_scope(items.sparkSession) as keep:
+        return keep(_frequent_pairs(items, min_baskets, chunk_size))
+
+
+def _frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int) -> DataFrame:
     items = stage(items.select("basket", "item").distinct())
     supports = items.groupBy("item").agg(F.count("*").alias("baskets"))
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))

@@ -3,27 +3,27 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators.reshape import union_labelled
-from starhouse.scratch import temporary_folder
+from starhouse.sources.archive import with_file_names
 from starhouse.sources.extracts import (
     REJECTION_COLUMNS,
+    data_lines,
+    extract_session,
     is_rejected,
-    parse_lines,
     read_lines,
-    stage_data_lines,
 )
 from starhouse.warehouse.catalog import Warehouse
-from starhouse.warehouse.load_log import Outcome, Step, as_waves, run_load
+from starhouse.warehouse.load_log import Outcome, Step, StepRefused, as_waves, run_load
 from starhouse.warehouse.tables import BRONZE, Table
 
 # Per bronze table, the lines that its latest load rejected.
 QUARANTINES = {name: Table("audit", f"rejected_{name}", REJECTION_COLUMNS) for name in BRONZE}
 
 
-class TooManyRejectedLines(ValueError):
+class TooManyRejectedLines(StepRefused):
     """An extract is too broken to replace its table."""
 
 
@@ -52,8 +52,9 @@ def bronze_steps(
     """The steps of ``load_bronze_layer``, in load order."""
     if unknown := sorted(set(extracts) - set(BRONZE)):
         raise ValueError(f"no such bronze tables: {', '.join(unknown)}")
+    load = partial(_load_table, warehouse, extract_session(warehouse.spark), max_rejected_percent)
     return [
-        Step(table, partial(_load_table, warehouse, table, extracts[name], max_rejected_percent))
+        Step(table, partial(load, table, extracts[name]))
         for name, table in BRONZE.items()
         if name in extracts
     ]
@@ -66,22 +67,17 @@ def rejected_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_table(
-    warehouse: Warehouse, table: Table, path: str, max_rejected_percent: float
+    warehouse: Warehouse, reading: SparkSession, max_percent: float, table: Table, path: str
 ) -> Outcome:
-    spark = warehouse.spark
-    with temporary_folder(spark, table.name) as scratch:
-        lines = stage_data_lines(parse_lines(read_lines(spark.read, path), table), scratch)
-
-        counts = Observation()
-        counted = lines.observe(
-            counts, F.count("*").alias("read"), F.count_if(is_rejected()).alias("rejected")
-        )
-        warehouse.replace(QUARANTINES[table.name], counted.where(is_rejected()))
-
-        read, rejected = counts.get["read"], counts.get["rejected"]
-        if rejected * 100 > read * max_rejected_percent:
-            raise TooManyRejectedLines(
-                f"{rejected} of {read} lines were rejected, more than {max_rejected_percent}%"
-            )
-        warehouse.replace(table, lines.where(~is_rejected()))
-    return Outcome(rows_read=read, rows_written=read - rejected, rows_rejected=rejected)
+    """One scan judges the extract and fills the quarantine, and a second fills the table."""
+    lines = data_lines(read_lines(reading.read, path), table)
+    counts = Observation()
+    counted = lines.observe(counts, F.count("*").alias("read"))
+    quarantined = with_file_names(counted.where(is_rejected()), path)
+    rejected = warehouse.replace(QUARANTINES[table.name], quarantined)
+
+    read = counts.get["read"]
+    if rejected * 100 > read * max_percent:
+        reason = f"{rejected} of {read} lines were rejected, more than {max_percent}%"
+        raise TooManyRejectedLines(reason, read, rejected)
+    return Outcome(read, warehouse.replace(table, lines.where(~is_rejected())), rejected)

@@ -57,7 +57,7 @@ def store_reports(warehouse: Warehouse, silver: Layer, as_of: date) -> str:
         star = Star.over(silver, folder=scratch)
         sales = stage(star.flat.select(*FACT_COLUMNS, "country", "category"), scratch)
         reports = [
-            (MONTHLY_REPORT, monthly_sales(sales)),
+            (MONTHLY_REPORT, monthly_sales(star)),
             (CUSTOMER_REPORT, customer_report(sales, star.customers, as_of)),
             (PRODUCT_REPORT, product_report(sales, star.products, as_of)),
             (SALES_CUBE, sales_cube(sales)),

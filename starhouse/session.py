@@ -10,18 +10,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
-    # Split a hot join key even where that costs one more shuffle, as between two joins on one key.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of a dimension measures this small, hash it instead of sorting the fact.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams remember every customer and line they have seen, which outgrows an executor's heap.
+# Split a hot join key even where that costs one more shuffle, as between two joins on one key.
+DEFAULT_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streams remember every customer and line they have seen, which outgrows an executor's heap.
+STREAM_SETTINGS = {
+    **DEFAULT_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Where every partition of a dimension measures this small, hash it instead of sorting the fact.
+# That takes memory, so it is only for sessions that the library builds.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 # These can only be set when a session starts.
 _START_SETTINGS = {
     # Recording the Python call site of every column takes longer than many a small load.
@@ -39,12 +43,14 @@ def build_session(
     builder = builder.config(map={**_START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return with_default_settings(builder.getOrCreate())
+    return with_default_settings(builder.getOrCreate(), DEFAULT_SETTINGS | _HASH_JOINS)
 
 
-def with_default_settings(spark: SparkSession) -> SparkSession:
-    """Apply those ``DEFAULT_SETTINGS`` that the session leaves unset. None changes a result."""
-    for name, value in DEFAULT_SETTINGS.items():
+def with_default_settings(
+    spark: SparkSession, defaults: Mapping[str, str] = DEFAULT_SETTINGS
+) -> SparkSession:
+    """Apply those ``defaults`` that the session leaves unset. None changes a result."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -55,16 +61,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def twin(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
+    """Another session with this one's catalog and, but for ``changes``, its settings."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | changes).items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other
+
+
 def narrowed(spark: SparkSession, width: int) -> SparkSession:
     """A session like this one, which stays as it is, that shuffles into at most ``width`` tasks."""
     if shuffle_width(spark) <= width:
         return spark
-    twin = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if twin.conf.isModifiable(name):
-            twin.conf.set(name, value)
-    twin.conf.set("spark.sql.shuffle.partitions", width)
-    return twin
+    return twin(spark, {"spark.sql.shuffle.partitions": width})
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

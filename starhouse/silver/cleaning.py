@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.amounts import repaired_amount, repaired_price
 from starhouse.functions.dates import date_from_integer
-from starhouse.functions.text import UNKNOWN, look_up, spell_out, without_prefix
+from starhouse.functions.text import UNKNOWN, Matching, look_up, spell_out, without_prefix
 from starhouse.operators.dedup import keep_first
 from starhouse.operators.validity import with_end_date
 from starhouse.warehouse.tables import (
@@ -36,7 +36,7 @@ CODE_LABELS = {
     "prd_line": {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"},
     "gen": {"M": "Male", "MALE": "Male", "F": "Female", "FEMALE": "Female"},
 }
-# The country codes of the ERP. Unlike the codes above, they are matched with their case.
+# The country codes of the ERP. Unlike the codes above, they are by default matched with case.
 COUNTRY_NAMES = {"US": "United States", "USA": "United States", "DE": "Germany", "": UNKNOWN}
 # What the ERP puts in front of most customer numbers in its demographics.
 ERP_ID_PREFIX = "NAS"
@@ -49,10 +49,10 @@ def label_of(column: str) -> Column:
     return spell_out(F.col(column), CODE_LABELS[column])
 
 
-def country_name(country: Column) -> Column:
+def country_name(country: Column, matching: Matching = Matching.EXACT) -> Column:
     """The name for a country code; other values only lose their outer spaces. Never null."""
     trimmed = F.trim(country)
-    return F.coalesce(look_up(trimmed, COUNTRY_NAMES), trimmed, F.lit(UNKNOWN))
+    return F.coalesce(look_up(trimmed, COUNTRY_NAMES, matching), trimmed, F.lit(UNKNOWN))
 
 
 def tidy_customer_records(records: DataFrame) -> DataFrame:
@@ -83,19 +83,23 @@ def clean_customers(records: DataFrame) -> DataFrame:
     return keep_first(identified, ["cst_id"], customer_precedence())
 
 
-def clean_products(versions: DataFrame) -> DataFrame:
+def clean_products(versions: DataFrame, matching: Matching = Matching.EXACT) -> DataFrame:
     """Split the key, default the cost, spell out the line and derive each version's end.
 
     The delivered key is five characters of category, a hyphen and the product number; versions
-    belong together when the whole key is equal. The delivered end date is unreliable and is
+    belong together when the whole key matches. The delivered end date is unreliable and is
     replaced. Columns beyond the declared ones are carried along, and settle remaining ties.
     """
     carried = [name for name in versions.columns if name not in CLEANED_COLUMNS[PRODUCTS]]
     tidied = versions.withColumns(
-        {"prd_cost": F.coalesce("prd_cost", F.lit(0)), "prd_line": label_of("prd_line")}
+        {
+            "prd_cost": F.coalesce("prd_cost", F.lit(0)),
+            "prd_line": label_of("prd_line"),
+            "_product": matching.key(F.col("prd_key")),
+        }
     )
-    ties = ["prd_id", "prd_nm", "prd_cost", "prd_line", *carried]
-    closed = with_end_date(tidied, "prd_key", "prd_start_dt", ties, "prd_end_dt")
+    ties = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_key", *carried]
+    closed = with_end_date(tidied, "_product", "prd_start_dt", ties, "prd_end_dt")
     return closed.withColumns(
         {
             "cat_id": F.translate(F.substring("prd_key", 1, 5), "-", "_"),
@@ -129,37 +133,39 @@ def _sales_repairs(_context: SparkContext) -> dict[str, Column]:
     }
 
 
-def clean_demographics(people: DataFrame, as_of: date) -> DataFrame:
+def clean_demographics(
+    people: DataFrame, as_of: date, matching: Matching = Matching.EXACT
+) -> DataFrame:
     """Reduce the id to the customer number, blank birthdates after ``as_of``, spell out gender."""
     return people.withColumns(
         {
-            "cid": without_prefix(F.col("cid"), ERP_ID_PREFIX),
+            "cid": without_prefix(F.col("cid"), ERP_ID_PREFIX, matching),
             "bdate": F.when(F.col("bdate") <= as_of, F.col("bdate")),
             "gen": label_of("gen"),
         }
     )
 
 
-def clean_locations(locations: DataFrame) -> DataFrame:
+def clean_locations(locations: DataFrame, matching: Matching = Matching.EXACT) -> DataFrame:
     """Reduce the id to the customer number and turn country codes into names."""
     return locations.withColumns(
-        {"cid": F.replace("cid", F.lit("-")), "cntry": country_name(F.col("cntry"))}
+        {"cid": F.replace("cid", F.lit("-")), "cntry": country_name(F.col("cntry"), matching)}
     )
 
 
-def clean_table(name: str, rows: DataFrame, as_of: date) -> DataFrame:
+def clean_table(name: str, rows: DataFrame, as_of: date, matching: Matching) -> DataFrame:
     """Apply the rules of the bronze table ``name``. The categories need no cleaning."""
     rules = {
         CUSTOMERS: clean_customers,
-        PRODUCTS: clean_products,
+        PRODUCTS: lambda versions: clean_products(versions, matching),
         SALES: clean_sales,
-        DEMOGRAPHICS: lambda people: clean_demographics(people, as_of),
-        LOCATIONS: clean_locations,
+        DEMOGRAPHICS: lambda people: clean_demographics(people, as_of, matching),
+        LOCATIONS: lambda locations: clean_locations(locations, matching),
         CATEGORIES: lambda categories: categories,
     }
     return rules[name](rows)
 
 
-def clean_layer(bronze: Layer, as_of: date) -> Layer:
+def clean_layer(bronze: Layer, as_of: date, matching: Matching = Matching.EXACT) -> Layer:
     """The silver layer that ``bronze`` gives on the day ``as_of``, computed when it is read."""
-    return Layer(lambda name: clean_table(name, bronze[name], as_of))
+    return Layer(lambda name: clean_table(name, bronze[name], as_of, matching), matching)

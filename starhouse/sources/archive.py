@@ -12,6 +12,8 @@ from starhouse.warehouse.tables import BRONZE
 
 LINES_PER_PART = 500_000
 
+_NAMES = "_file_names"
+
 
 def unpack_extracts(
     lines: DataFrame,
@@ -22,13 +24,19 @@ def unpack_extracts(
     """Add the archived files of ``tables`` to ``<folder>/target_table=<table>/``.
 
     ``lines`` has the columns target_table, file_name, line_no and line_text. Each file becomes
-    a folder ``file_name=<name>.parts`` of CSV parts, so that no task has to write a large file
-    alone. Like any CSV file, each part starts with a header.
+    a folder of CSV parts, so that no task has to write a large file alone. Like any CSV file, each
+    part starts with a header. The folder is named by a hash, which fits any file system, and a
+    table below ``<folder>/_file_names`` holds the real names.
     """
-    place = ["target_table", "file_name", "part"]
-    body = lines.where(F.col("target_table").isin(*tables) & (F.col("line_no") != 1)).select(
+    wanted = lines.where(F.col("target_table").isin(*tables) & (F.col("line_no") != 1))
+    file_id = F.sha2("file_name", 224).alias("file_id")
+    names = wanted.select("target_table", "file_name").distinct().select("*", file_id)
+    names.write.parquet(f"{folder}/{_NAMES}", mode="append", partitionBy="target_table")
+
+    place = ["target_table", "file_id", "part"]
+    body = wanted.select(
         "target_table",
-        F.concat(F.url_encode("file_name"), F.lit(".parts")).alias("file_name"),
+        file_id,
         whole_quotient(F.col("line_no"), F.lit(lines_per_part)).alias("part"),
         "line_no",
         "line_text",
@@ -52,6 +60,23 @@ def unpack_extracts(
         make_folder(lines.sparkSession, f"{folder}/target_table={name}")
 
 
+def with_file_names(lines: DataFrame, path: str) -> DataFrame:
+    """Add to lines read from ``path`` the delivered ``file_name`` of their ``file_path``."""
+    spark = lines.sparkSession
+    escaped = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    parent, _, table_folder = path.rstrip("/").rpartition("/")
+    listed = f"{parent}/{_NAMES}/{table_folder}"
+    if not folder_exists(spark, listed):
+        return lines.withColumn("file_name", F.url_decode(escaped))
+
+    names = spark.read.schema("file_id string, file_name string").parquet(listed).distinct()
+    return (
+        lines.withColumn("file_id", F.regexp_extract("file_path", r"/file_id=(\w+)/", 1))
+        .join(names, "file_id", "left")
+        .withColumn("file_name", F.coalesce("file_name", F.url_decode(escaped)))
+    )
+
+
 def source_folders(
     spark: SparkSession, folder: str, tables: Collection[str] = tuple(BRONZE)
 ) -> dict[str, str]:

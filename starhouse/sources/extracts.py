@@ -9,12 +9,13 @@ characters unseen, and cannot say which field of a line is bad. Text files are s
 tasks all the same, however large they are.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starhouse.functions.text import is_blank
-from starhouse.scratch import stage
+from starhouse.operators.numbering import PLACE_BITS
+from starhouse.session import twin
 from starhouse.warehouse.tables import Table
 
 # What is kept of a rejected line.
@@ -36,10 +37,22 @@ _SPELLINGS = {
 }
 
 
+def extract_session(spark: SparkSession) -> SparkSession:
+    """A session for reading extracts: it never packs two files, or parts of them, into one task.
+
+    A header is known by its place alone, since the same text further down is an ordinary line. In
+    this session it is the first line of a task that starts at the start of a file.
+    """
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    packing = {"openCostInBytes": whole_task, "maxPartitionNum": 2**31 - 1}
+    return twin(spark, {f"spark.sql.files.{name}": value for name, value in packing.items()})
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every line at ``path``, a file, folder or glob, as a batch or as a stream.
 
-    ``in_first_split`` marks the lines of the part of a file that its header is in.
+    The reader must be that of an ``extract_session``. ``in_first_split`` marks the lines of the
+    part of a file that its header is in.
     """
     return reader.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -83,26 +96,13 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
-def stage_data_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store freshly read lines below ``folder``; return those that are neither header nor blank.
-
-    A header is known by its place alone, since the same text further down is an ordinary line.
-    So the lines are numbered as they are scanned, and storing them fixes those numbers. The
-    files are read this once, and the result names each line's ``file_name``.
-    """
-    stored = stage(lines.withColumn("_position", F.monotonically_increasing_id()), folder)
-    files = (
-        stored.where("in_first_split")
-        .groupBy("file_path")
-        .agg(F.min("_position").alias("_header"))
-        .withColumn("file_name", _delivered_name(F.col("file_path")))
-    )
-    return (
-        stored.join(stage(files, folder), "file_path")
-        .where(F.col("_position") != F.col("_header"))
-        .where(F.col("line_text").isNull() | ~is_blank(F.col("line_text")))
-        .drop("_position", "_header", "in_first_split", "file_path")
-    )
+def data_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Parse the result of ``read_lines``, and drop headers and blank lines within the scan."""
+    starts_task = F.monotonically_increasing_id() % 2**PLACE_BITS == 0
+    # Coming last, the numbering also keeps Spark from copying the parsing into later filters.
+    marked = parse_lines(lines, table).withColumn("_header", F.col("in_first_split") & starts_task)
+    is_filled = F.col("line_text").isNull() | ~is_blank(F.col("line_text"))
+    return marked.where(~F.col("_header") & is_filled).drop("_header", "in_first_split")
 
 
 def _converted(field: Column, data_type: str) -> Column:
@@ -110,16 +110,3 @@ def _converted(field: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(field != "", field)
     return F.when(field.rlike(rf"\A{_SPELLINGS[data_type]}\z"), field.try_cast(data_type))
-
-
-def _delivered_name(path: Column) -> Column:
-    """The name of the file at a URI or, for a part of an unpacked file, that file's name."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    unpacked = F.get(F.regexp_extract_all(path, F.lit(r"/file_name=([^/]*)\.parts/")), 0)
-    # The name of an unpacked file was escaped by the unpacking, as a partition and in the URI.
-    return F.coalesce(
-        F.url_decode(unescaped(unescaped(unpacked))), unescaped(F.substring_index(path, "/", -1))
-    )

@@ -33,6 +33,12 @@ def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return reader.parquet(f"{folder}/{table.name}.parquet")
 
 
+def read_changes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The folder's three tables of changes, by the name of the table that they change."""
+    tables = {CUSTOMERS: CUSTOMER_CHANGES, PRODUCTS: PRODUCT_CHANGES, SALES: SALES_CHANGES}
+    return {name: read_source(spark, folder, table) for name, table in tables.items()}
+
+
 def read_bronze(spark: SparkSession, folder: str) -> Layer:
     """The folder's six CRM and ERP tables, taken as a bronze layer."""
     return Layer(lambda name: read_source(spark, folder, BRONZE[name]))

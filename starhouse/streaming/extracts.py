@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starhouse.operators.reshape import union_labelled
-from starhouse.scratch import temporary_folder
+from starhouse.sources.archive import with_file_names
 from starhouse.sources.extracts import (
     REJECTION_COLUMNS,
+    data_lines,
+    extract_session,
     is_rejected,
-    parse_lines,
     read_lines,
-    stage_data_lines,
 )
-from starhouse.streaming.feeds import FILES_PER_BATCH, each_batch
+from starhouse.streaming.feeds import FILES_PER_BATCH, each_batch, file_stream
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BRONZE, Layer, Table
 
@@ -40,11 +40,12 @@ def extract_streams(
     Lines are judged as in the full load and keep their file name; the rejected ones go to
     ``audit.rejected_<table>_landed``. Files must land whole.
     """
+    session = extract_session(warehouse.spark)
 
     def stream(name: str, path: str) -> DataStreamWriter:
-        reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        store = partial(_store_lines, warehouse, name)
-        return each_batch(read_lines(reader, path), "append", f"{checkpoint}/{name}", store)
+        lines = read_lines(file_stream(session, files_per_batch), path)
+        store = partial(_store_lines, warehouse, name, path)
+        return each_batch(lines, "append", f"{checkpoint}/{name}", store)
 
     return [stream(name, path) for name, path in folders.items()]
 
@@ -69,8 +70,7 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _store_lines(warehouse: Warehouse, name: str, raw_lines: DataFrame, batch: int) -> None:
-    with temporary_folder(warehouse.spark, name) as scratch:
-        lines = stage_data_lines(parse_lines(raw_lines, BRONZE[name]), scratch)
-        warehouse.write_batch(LANDED_QUARANTINES[name], lines.where(is_rejected()), batch)
-        warehouse.write_batch(LANDED[name], lines.where(~is_rejected()), batch)
+def _store_lines(warehouse: Warehouse, name: str, path: str, raw: DataFrame, batch: int) -> None:
+    lines = with_file_names(data_lines(raw, BRONZE[name]), path)
+    warehouse.write_batch(LANDED_QUARANTINES[name], lines.where(is_rejected()), batch)
+    warehouse.write_batch(LANDED[name], lines.where(~is_rejected()), batch)

@@ -14,23 +14,30 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from starhouse.session import narrowed, with_default_settings
+from starhouse.session import STREAM_SETTINGS, narrowed, with_default_settings
 from starhouse.warehouse.tables import Table
 
 # Bounds a micro-batch when there is a backlog.
 FILES_PER_BATCH = 1000
 
 _ROWS_PER_STATE_PARTITION = 1_000_000
+# By default Spark passes over files a week older than the newest, and a restored file is that.
+_ANY_AGE = "3650000d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file exactly once, whatever time it was last modified."""
+    reader = with_default_settings(spark, STREAM_SETTINGS).readStream
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
-    reader = with_default_settings(spark).readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(table.schema).parquet(folder)
 
 
 def replay(rows: DataFrame, table: Table, folder: str, batches: int) -> DataFrame:
@@ -40,14 +47,14 @@ def replay(rows: DataFrame, table: Table, folder: str, batches: int) -> DataFram
     """
     spark, count = rows.sparkSession, rows.count()
     rows.write.option("maxRecordsPerFile", ceil(count / batches)).parquet(folder, mode="append")
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     # Spark never merges state partitions, and each one writes files in every micro-batch.
     width = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_STATE_PARTITION)
-    return read_feed(narrowed(spark, width), folder, table, batch_size(files, batches))
+    return read_feed(narrowed(spark, width), folder, table, batch_size(spark, folder, batches))
 
 
-def batch_size(files: int, batches: int) -> int:
-    """The files per micro-batch that work off a backlog in ``batches``, or more if it is large."""
+def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
+    """The files per micro-batch that work off a folder in ``batches``, or more if it is large."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
     return min(max(ceil(files / batches), 1), FILES_PER_BATCH)
 
 

@@ -13,7 +13,6 @@ from starhouse.gold.jobs import read_star
 from starhouse.gold.star import SURROGATE_KEYS
 from starhouse.scratch import temporary_folder
 from starhouse.sources.archive import source_folders, unpack_extracts
-from starhouse.sources.extracts import read_lines
 from starhouse.sources.parquet import EXTRACT_LINES, SALES_CHANGES, read_source
 from starhouse.streaming import sales
 from starhouse.streaming.customers import STREAMED_CUSTOMERS, latest_customers_stream
@@ -33,8 +32,7 @@ def stream_bronze_files(
     with temporary_folder(spark, "feed") as scratch:
         unpack_extracts(read_source(spark, folder, EXTRACT_LINES), f"{scratch}/files")
         folders = source_folders(spark, f"{scratch}/files")
-        files = [read_lines(spark.read, path).inputFiles() for path in folders.values()]
-        files_per_batch = batch_size(max(map(len, files)), batches)
+        files_per_batch = max(batch_size(spark, path, batches) for path in folders.values())
         drain(*extract_streams(warehouse, folders, f"{scratch}/checkpoint", files_per_batch))
     return landed_files(warehouse)
 

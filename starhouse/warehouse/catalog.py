@@ -1,20 +1,24 @@
 """A warehouse: Parquet tables below one folder, registered in the Spark catalog by layer."""
 
+import json
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.folders import folder_exists, make_folder, qualified
+from starhouse.folders import entry_names, folder_exists, make_folder, qualified, write_file
+from starhouse.functions.text import Matching
 from starhouse.scratch import scoped_folder
 from starhouse.session import with_default_settings
 from starhouse.warehouse.tables import BATCH, BRONZE, LOAD_TIME, SILVER, Layer, Table
 
-# An unpartitioned table keeps its files in the subfolder that this column and value would name.
-_STATE, _CURRENT = "dwh_state", "current"
+# An unpartitioned table keeps its files in the subfolder that this column and the first value would
+# name. The editions of a publication take turns between both values.
+_STATE, _SLOTS = "dwh_state", ("current", "alternate")
 
 
 class Warehouse:
@@ -23,21 +27,26 @@ class Warehouse:
     A table is created with its declared schema when it is first used. The tables are external,
     so a session whose catalog doesn't persist finds the rows of earlier sessions again. A write
     becomes visible when its Spark job commits. Each table must have one writer at a time.
+
+    ``matching`` says how the silver load and the gold views compare codes and text keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", matching: Matching = Matching.EXACT
+    ) -> None:
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"a prefix has lower-case letters, digits and _ only, not {prefix!r}")
         self.spark = with_default_settings(spark)
         self.root = qualified(spark, root)
         self.prefix = prefix
+        self.matching = matching
         self._registered: set[str] = set()
         self._registering = Lock()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch folder. It ends with the application."""
-        return cls(spark, scoped_folder(spark, "warehouse"), f"run{uuid4().hex[:12]}_")
+    def temporary(cls, spark: SparkSession, matching: Matching = Matching.EXACT) -> "Warehouse":
+        """A new, empty warehouse that ends with the scratch scope, or else the application."""
+        return cls(spark, scoped_folder(spark, "warehouse"), f"run{uuid4().hex[:12]}_", matching)
 
     def name_of(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view."""
@@ -65,6 +74,8 @@ class Warehouse:
                 if not self.spark.catalog.tableExists(name):
                     self._register(table, name)
                 self._registered.add(name)
+            if table.publication:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self._location(table))}")
         return name
 
     def holds(self, table: Table) -> bool:
@@ -83,7 +94,7 @@ class Warehouse:
 
     def silver(self) -> Layer:
         """The stored silver tables, without their load time."""
-        return Layer(lambda name: self.read(SILVER[name]).drop(LOAD_TIME))
+        return Layer(lambda name: self.read(SILVER[name]).drop(LOAD_TIME), self.matching)
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the partition column that the catalog lists, as text."""
@@ -98,6 +109,35 @@ class Warehouse:
         """Add rows to a table."""
         self._insert(table, rows, overwrite=False)
 
+    def append_record(self, table: Table, record: Mapping[str, object]) -> None:
+        """Add one row to a JSON table at once, without a Spark job. Any threads may do so."""
+        self.create(table)
+        file = f"{self._location(table)}/{uuid4().hex}.json"
+        write_file(self.spark, file, json.dumps(record).encode())
+        self.spark.catalog.refreshTable(self.name_of(table.layer, table.name))
+
+    @contextmanager
+    def next_edition(
+        self, tables: Sequence[Table]
+    ) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:
+        """Replace all ``tables`` of a publication together, if the block ends without an error.
+
+        The block is given a function that stores a table's new rows beside the old ones and returns
+        them as stored. Creating one empty folder then switches all the tables over. The old rows
+        stay where they are for queries under way, until the edition after this one.
+        """
+
+        def write(table: Table, rows: DataFrame) -> DataFrame:
+            spare = self._location(table, editions_ahead=1)
+            _conformed(rows, table).write.parquet(spare, mode="overwrite")
+            return self.spark.read.schema(table.schema).parquet(spare)
+
+        self.create_layer(tables[0].layer)
+        yield write
+        make_folder(self.spark, f"{self._editions(tables[0])}/{self._edition(tables[0]) + 1}")
+        for table in tables:
+            self.create(table)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all contents and return the number of rows.
 
@@ -148,10 +188,34 @@ class Warehouse:
         """Empty a table and take it out of the catalog."""
         if self.holds(table):
             self.replace(table, self._no_rows(table))
+            if table.publication:
+                spare = self._location(table, editions_ahead=1)
+                self._no_rows(table).write.parquet(spare, mode="overwrite")
             name = self.name_of(table.layer, table.name)
             self.spark.sql(f"DROP TABLE {name}")
             self._registered.discard(name)
 
+    def objects(self, layer: str) -> dict[str, str]:
+        """What the catalog lists in a layer, whoever made it, as 'table' or 'view' by name."""
+        self.create_layer(layer)
+        return {
+            listed.name: "view" if listed.tableType == "VIEW" else "table"
+            for listed in self.spark.catalog.listTables(f"{self.prefix}{layer}")
+            if not listed.isTemporary
+        }
+
+    def drop_object(self, layer: str, name: str, kind: str) -> None:
+        """Drop any one of a layer's ``objects``. Rows that lie outside the warehouse stay."""
+        full_name = self.name_of(layer, f"`{name}`")
+        columns = self.spark.catalog.listColumns(full_name) if kind == "table" else []
+        self.spark.sql(f"DROP {kind} {full_name}")
+        self._registered.discard(self.name_of(layer, name))
+        # Spark has deleted the rows of a managed table, but not those stored through this class.
+        if columns and sum(column.isPartition for column in columns) <= 1:
+            types = {column.name: column.dataType for column in columns}
+            partition_by = columns[-1].name if columns[-1].isPartition else None
+            self.drop(Table(layer, name, types, partition_by))
+
     def _register(self, table: Table, name: str) -> None:
         location = self._location(table)
         is_new = not self.holds(table)
@@ -159,7 +223,8 @@ class Warehouse:
         # The default stamps the rows of hand-written INSERT statements too.
         stamp = f"{LOAD_TIME} timestamp"
         columns = table.schema.replace(stamp, f"{stamp} DEFAULT current_timestamp()")
-        statement = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}"
+        statement = f"CREATE TABLE {name} ({columns}) USING {table.file_format}"
+        statement += f" LOCATION {_quoted(location)}"
         if table.partition_by:
             statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
             statement += f" PARTITIONED BY ({table.partition_by})"
@@ -179,9 +244,9 @@ class Warehouse:
         Spark empties a table before it overwrites it, but swaps a partition only on commit.
         """
         name = self.create(table)
-        writer = _conformed(rows, table).withColumn(_STATE, F.lit(_CURRENT)).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self._folder(table), mode="overwrite", partitionBy=_STATE
+        writer = _conformed(rows, table).withColumn(_STATE, F.lit(self._slot(table))).write
+        writer.option("partitionOverwriteMode", "dynamic").save(
+            self._folder(table), table.file_format, mode="overwrite", partitionBy=_STATE
         )
         self.spark.catalog.refreshTable(name)
 
@@ -192,9 +257,19 @@ class Warehouse:
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _location(self, table: Table) -> str:
-        folder = self._folder(table)
-        return folder if table.partition_by else f"{folder}/{_STATE}={_CURRENT}"
+    def _location(self, table: Table, editions_ahead: int = 0) -> str:
+        if table.partition_by:
+            return self._folder(table)
+        return f"{self._folder(table)}/{_STATE}={self._slot(table, editions_ahead)}"
+
+    def _slot(self, table: Table, editions_ahead: int = 0) -> str:
+        return _SLOTS[(self._edition(table) + editions_ahead) % 2 if table.publication else 0]
+
+    def _editions(self, table: Table) -> str:
+        return f"{self.root}/editions/{table.publication}"
+
+    def _edition(self, table: Table) -> int:
+        return max(map(int, entry_names(self.spark, self._editions(table))), default=0)
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:

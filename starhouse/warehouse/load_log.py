@@ -1,43 +1,50 @@
-"""Running the steps of a load and keeping a log of what each did."""
+"""Running the steps of a load, and logging the start and the end of each as it happens."""
 
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starhouse.operators.dedup import keep_first
+from starhouse.operators.reshape import filled
 from starhouse.session import concurrently
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import Table, columns_of
 
 logger = logging.getLogger(__name__)
 
-LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+STARTED, LOADED, FAILED, SKIPPED = "started", "loaded", "failed", "skipped"
 
-# One row per table of a run, and one with a null table_name for the run as a whole.
+# A row when a table starts and one when it ends. Those with a null table_name are for the run as a
+# whole, and the first of them lists the tables that are planned.
 LOAD_LOG = Table(
     "audit",
     "load_log",
     columns_of("""
         run_id string, load_order int, layer string, table_name string, status string,
         started_at timestamp, ended_at timestamp, seconds double, rows_read bigint,
-        rows_written bigint, rows_rejected bigint, message string
+        rows_written bigint, rows_rejected bigint, null_values bigint, message string,
+        planned array<string>
     """),
+    file_format="json",
 )
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a step reports to the log."""
+    """What a step reports to the log. After a failure, ``rows_written`` is what the table holds."""
 
     rows_read: int = 0
     rows_written: int = 0
     rows_rejected: int = 0
+    null_values: int | None = None
     message: str | None = None
 
 
@@ -49,6 +56,14 @@ class Step:
     load: Callable[[], Outcome]
 
 
+class StepRefused(ValueError):
+    """A step has read its input and will not load it. The log takes over its counts."""
+
+    def __init__(self, reason: str, rows_read: int, rows_rejected: int = 0) -> None:
+        super().__init__(reason)
+        self.counts = {"rows_read": rows_read, "rows_rejected": rows_rejected}
+
+
 class LoadFailed(RuntimeError):
     """A load stopped at a table. Finished tables stay loaded; the log has the details."""
 
@@ -61,22 +76,32 @@ class LoadFailed(RuntimeError):
 def run_load(warehouse: Warehouse, waves: Sequence[Sequence[Step]]) -> str:
     """Run the waves in order, and the steps of each side by side. Returns the id of the run.
 
-    A wave is logged as soon as it is done. If one of its steps failed, the later waves are logged
-    as skipped and ``LoadFailed`` is raised.
+    If a step fails, the later waves are not begun and ``LoadFailed`` is raised.
     """
-    run_id, started_at = uuid4().hex, _now()
-    steps = [step for wave in waves for step in wave]
-    done: list[_Entry] = []
-    for wave in filter(None, waves):
-        entries = concurrently(warehouse.spark, [partial(_attempt, step) for step in wave])
-        done += entries
-        failure = next((entry for entry in entries if entry.error), None)
-        if failure or len(done) == len(steps):
-            entries += [_Entry(step, SKIPPED, _now()) for step in steps[len(done) :]]
-            entries.append(_summary(done, failure, started_at))
-        _write(warehouse, [_log_row(run_id, steps, entry) for entry in entries])
+    run_id, steps = uuid4().hex, [step for wave in waves for step in wave]
+    planned = [f"{step.table.layer}.{step.table.name}" for step in steps]
+    end_run = _log_start(warehouse, {"run_id": run_id}, planned=planned)
+    outcomes: list[Outcome] = []
+
+    def attempt(step: Step) -> None:
+        place = {"run_id": run_id, "load_order": steps.index(step) + 1, "layer": step.table.layer}
+        end = _log_start(warehouse, {**place, "table_name": step.table.name})
+        try:
+            outcome, failure = step.load(), None
+        except Exception as error:
+            outcome, failure = _after_failure(warehouse, step.table, error), error
+        outcomes.append(outcome)
+        end(FAILED if failure else LOADED, outcome)
         if failure:
-            raise LoadFailed(run_id, failure.step.table, failure.outcome.message) from failure.error
+            raise LoadFailed(run_id, step.table, outcome.message) from failure
+
+    try:
+        for wave in waves:
+            concurrently(warehouse.spark, [partial(attempt, step) for step in wave])
+    except LoadFailed as failure:
+        end_run(FAILED, _total(outcomes, str(failure)))
+        raise
+    end_run(LOADED, _total(outcomes))
     return run_id
 
 
@@ -86,69 +111,66 @@ def as_waves(steps: Sequence[Step], one_by_one: bool) -> list[Sequence[Step]]:
 
 
 def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> Outcome:
-    """The simplest way to load: replace a table's contents with rows."""
-    count = warehouse.replace(table, rows)
-    return Outcome(rows_read=count, rows_written=count)
+    """The simplest way to load: replace a table's contents, counting null cells on the way."""
+    seen = Observation()
+    nulls = " + ".join(f"count_if({name} IS NULL)" for name in rows.columns)
+    count = warehouse.replace(table, rows.observe(seen, F.expr(nulls).alias("nulls")))
+    return Outcome(rows_read=count, rows_written=count, null_values=seen.get["nulls"])
 
 
 def logged_tables(warehouse: Warehouse, run_id: str) -> DataFrame:
-    """The log rows of one run's tables."""
-    log = warehouse.read(LOAD_LOG)
-    return log.where((F.col("run_id") == run_id) & F.col("table_name").isNotNull())
+    """The latest log row of each table of a run; 'skipped' stands for one that it hasn't begun."""
+    log = warehouse.read(LOAD_LOG).where(F.col("run_id") == run_id)
+    planned = log.select("run_id", F.posexplode("planned").alias("place", "name")).select(
+        "run_id",
+        (F.col("place") + 1).alias("load_order"),
+        F.substring_index("name", ".", 1).alias("layer"),
+        F.substring_index("name", ".", -1).alias("table_name"),
+        F.lit(SKIPPED).alias("status"),
+    )
+    rows = filled(log, "table_name").drop("planned").unionByName(planned, allowMissingColumns=True)
+    return keep_first(rows, ["load_order"], [F.desc("ended_at"), F.desc("started_at")])
 
 
-def _now() -> datetime:
-    return datetime.now(UTC)
+def unfinished_runs(warehouse: Warehouse) -> list[str]:
+    """The ids of the runs that are under way or were killed, the latest first."""
+    runs = warehouse.read(LOAD_LOG).where(F.col("table_name").isNull()).groupBy("run_id")
+    times = runs.agg(F.min("started_at").alias("start"), F.max("ended_at").alias("end"))
+    return [run.run_id for run in times.where("end IS NULL").orderBy(F.desc("start")).collect()]
 
 
-@dataclass(frozen=True)
-class _Entry:
-    """How a step, or without one the whole run, has just ended."""
+def _log_start(
+    warehouse: Warehouse, subject: dict[str, object], **details: object
+) -> Callable[[str, Outcome], None]:
+    """Log that a run or a table has started. Returns the function that logs how it ended."""
+    started_at = datetime.now(UTC)
 
-    step: Step | None
-    status: str
-    started_at: datetime
-    outcome: Outcome = Outcome()
-    error: Exception | None = None
-    ended_at: datetime = field(default_factory=_now)
+    def write(status: str, **fields: object) -> None:
+        row = {**subject, "status": status, "started_at": started_at.isoformat(), **fields}
+        logger.log(logging.ERROR if status == FAILED else logging.INFO, json.dumps(row))
+        warehouse.append_record(LOAD_LOG, row)
 
+    def end(status: str, outcome: Outcome) -> None:
+        ended_at = datetime.now(UTC)
+        seconds = (ended_at - started_at).total_seconds()
+        write(status, ended_at=ended_at.isoformat(), seconds=seconds, **asdict(outcome))
 
-def _attempt(step: Step) -> _Entry:
-    started_at = _now()
-    try:
-        return _Entry(step, LOADED, started_at, step.load())
-    except Exception as error:
-        reason = Outcome(message=f"{type(error).__name__}: {error}")
-        return _Entry(step, FAILED, started_at, reason, error)
-
-
-def _summary(done: Sequence[_Entry], failure: _Entry | None, started_at: datetime) -> _Entry:
-    totals = Outcome(
-        sum(entry.outcome.rows_read for entry in done),
-        sum(entry.outcome.rows_written for entry in done),
-        sum(entry.outcome.rows_rejected for entry in done),
-        failure.outcome.message if failure else None,
+    write(STARTED, **details)
+    return end
+
+
+def _after_failure(warehouse: Warehouse, table: Table, error: Exception) -> Outcome:
+    counts = dict(error.counts) if isinstance(error, StepRefused) else {}
+    # If the table cannot be read either, the first error is still the one to report.
+    with suppress(Exception):
+        counts["rows_written"] = warehouse.read(table).count()
+    return Outcome(**counts, message=f"{type(error).__name__}: {error}")
+
+
+def _total(outcomes: Sequence[Outcome], message: str | None = None) -> Outcome:
+    return Outcome(
+        sum(outcome.rows_read for outcome in outcomes),
+        sum(outcome.rows_written for outcome in outcomes),
+        sum(outcome.rows_rejected for outcome in outcomes),
+        message=message,
     )
-    return _Entry(None, FAILED if failure else LOADED, started_at, totals)
-
-
-def _log_row(run_id: str, steps: Sequence[Step], entry: _Entry) -> dict[str, object]:
-    row = {
-        "run_id": run_id,
-        "status": entry.status,
-        "started_at": entry.started_at.isoformat(),
-        "ended_at": entry.ended_at.isoformat(),
-        "seconds": (entry.ended_at - entry.started_at).total_seconds(),
-        **asdict(entry.outcome),
-    }
-    if step := entry.step:
-        row["load_order"] = steps.index(step) + 1
-        row["layer"], row["table_name"] = step.table.layer, step.table.name
-    return row
-
-
-def _write(warehouse: Warehouse, rows: Sequence[dict[str, object]]) -> None:
-    for row in rows:
-        logger.log(logging.ERROR if row["status"] == FAILED else logging.INFO, json.dumps(row))
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{LOAD_LOG.schema}>>")
-    warehouse.append(LOAD_LOG, warehouse.spark.range(1, numPartitions=1).select(F.inline(parsed)))

@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from starhouse.functions.text import Matching
+
 CUSTOMERS = "crm_cust_info"
 PRODUCTS = "crm_prd_info"
 SALES = "crm_sales_details"
@@ -26,12 +28,17 @@ SALES_AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place and its columns, in order, as a mapping from name to SQL type."""
+    """A table's place and its columns, in order, as a mapping from name to SQL type.
+
+    The unpartitioned tables of one ``publication`` are replaced all together or not at all.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    publication: str | None = None
+    file_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.partition_by not in (None, list(self.columns)[-1]):
@@ -114,10 +121,16 @@ SILVER = {
 
 
 class Layer:
-    """The six tables of a bronze or silver layer, each opened when it is first used."""
+    """The six tables of a bronze or silver layer, each opened when it is first used.
+
+    ``matching`` says when their text keys refer to each other.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], matching: Matching = Matching.EXACT
+    ) -> None:
         self._open_table = cache(open_table)
+        self.matching = matching
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

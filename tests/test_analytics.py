@@ -9,7 +9,9 @@ from starhouse.analytics.reports import customer_report, product_report
 from starhouse.analytics.segments import SegmentRule, customers_by_segment, products_by_cost
 from starhouse.analytics.shares import category_shares, revenue_concentration, top_products
 from starhouse.analytics.trends import cumulative_sales, product_moving_price
+from starhouse.gold.star import Star
 from starhouse.plans.publish import CUSTOMER_SNAPSHOT, PRODUCT_SNAPSHOT
+from starhouse.warehouse.tables import SILVER
 from tests.support import bag, frame
 
 SALES = """
@@ -23,6 +25,20 @@ def sale(key, amount, day=NEW_YEAR):
     return key, key, day, amount, amount, 1, None, None, f"category {key}"
 
 
+def star_of(spark, sales) -> Star:
+    """The star in which every key of these sales is one customer and one product."""
+    fact = frame(spark, SALES, sales)
+    lines = fact.selectExpr(
+        *("order_number", "string(product_key)", "customer_key", "sales_date", "NULL", "NULL"),
+        *("sales_amount", "quantity", "price", "NULL"),
+    )
+    return Star(
+        fact.selectExpr("customer_key AS customer_id").distinct(),
+        fact.selectExpr("string(product_key) AS product_number", "category").distinct(),
+        lines.toDF(*SILVER["crm_sales_details"].columns),
+    )
+
+
 @pytest.fixture
 def products(spark):
     rows = [(key, key, "P", f"name {key}", *[None] * 4, key * 10, None, None) for key in (1, 2, 3)]
@@ -33,7 +49,7 @@ def test_a_vip_must_reach_the_months_and_exceed_the_spend(spark):
     last_day, next_day = date(2024, 1, 31), date(2024, 2, 1)
     rows = [sale(1, 100, last_day), sale(1, 1, next_day), sale(2, 100, last_day)]
     rows += [sale(2, None, next_day), sale(3, 999), sale(3, 1, last_day)]
-    segments = customers_by_segment(frame(spark, SALES, rows), SegmentRule(1, vip_spend=100))
+    segments = customers_by_segment(star_of(spark, rows), SegmentRule(1, vip_spend=100))
     assert set(bag(segments)) == {("VIP", 1, 101), ("Regular", 1, 100), ("New", 1, 1000)}
 
 
@@ -50,8 +66,9 @@ def test_the_share_of_a_top_product_is_of_all_products_and_ties_go_by_key(spark,
 
 
 def test_there_are_no_shares_of_a_total_of_zero(spark):
-    flat = frame(spark, SALES, [sale(1, -5), sale(2, 5)])
-    assert bag(category_shares(flat).select("share_percent")) == {(None,): 2}
+    sales = [sale(1, -5), sale(2, 5)]
+    flat = frame(spark, SALES, sales)
+    assert bag(category_shares(star_of(spark, sales)).select("share_percent")) == {(None,): 2}
     assert set(bag(revenue_concentration(flat))) == {(2, 5, 1, 5, None), (1, -5, 2, 0, None)}
 
 

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 
 from starhouse.plans.bronze import load_bronze_layer, rejected_lines
-from starhouse.plans.jobs import load_bronze_stop_on_error
+from starhouse.plans.jobs import bronze_quarantine, load_bronze_stop_on_error
 from starhouse.sources.archive import source_folders, unpack_extracts
 from starhouse.sources.parquet import EXTRACT_LINES
-from starhouse.warehouse.load_log import LOAD_LOG, LoadFailed
+from starhouse.streaming.jobs import stream_bronze_files
+from starhouse.warehouse.load_log import LOAD_LOG, LoadFailed, logged_tables
 from starhouse.warehouse.tables import BRONZE, CATEGORIES, LOCATIONS, PRODUCTS
-from tests.support import bag, frame, settings, sql_rows
+from tests.support import bag, frame, settings, sql_rows, write_tables
 
 
 @pytest.fixture
@@ -76,10 +77,12 @@ def test_loading_again_replaces_table_and_quarantine(warehouse, extract):
 
 def test_a_table_with_too_many_bad_lines_keeps_what_it_held(warehouse, extract):
     load_bronze_layer(warehouse, {LOCATIONS: extract("half.csv", "h\nK1,DE\nbroken")}, 50)
-    with pytest.raises(LoadFailed, match="2 of 3 lines were rejected"):
+    with pytest.raises(LoadFailed, match="2 of 3 lines were rejected") as failure:
         load_bronze_layer(warehouse, {LOCATIONS: extract("worse.csv", "h\nK2,US\nx\ny")}, 50)
     assert bag(warehouse.bronze()[LOCATIONS]) == {("K1", "DE"): 1}
     assert bag(rejected_lines(warehouse).select("line_text")) == {("x",): 1, ("y",): 1}
+    logged = logged_tables(warehouse, failure.value.run_id).first()
+    assert (logged.rows_read, logged.rows_rejected, logged.rows_written) == (3, 2, 1)
 
 
 @pytest.mark.parametrize(("one_by_one", "last_status"), [(True, "skipped"), (False, "loaded")])
@@ -93,7 +96,8 @@ def test_a_missing_extract_is_logged_and_fails_the_run(
     }
     with pytest.raises(LoadFailed, match="missing.csv") as failure:
         load_bronze_layer(warehouse, extracts, one_by_one=one_by_one)
-    log = {row.table_name: row for row in warehouse.read(LOAD_LOG).collect()}
+    log = {row.table_name: row for row in logged_tables(warehouse, failure.value.run_id).collect()}
+    log[None] = warehouse.read(LOAD_LOG).where("table_name IS NULL AND status != 'started'").first()
     assert {name: row.status for name, row in log.items()} == {
         PRODUCTS: "loaded",
         LOCATIONS: "failed",
@@ -111,7 +115,7 @@ def test_a_file_unpacked_in_parts_loads_as_one(spark, warehouse, tmp_path):
     lines = [("big.csv", number, LOCATIONS, text) for number, text in enumerate(texts, start=1)]
     folder = str(tmp_path / "csv")
     unpack_extracts(frame(spark, EXTRACT_LINES.schema, lines), folder, [LOCATIONS], 5)
-    assert len(list(tmp_path.glob("csv/**/part-*"))) == 5
+    assert len(list(tmp_path.glob("csv/**/part-*.txt"))) == 5
     load_bronze_layer(warehouse, source_folders(spark, folder, [LOCATIONS]))
     assert bag(warehouse.bronze()[LOCATIONS]) == Counter((f"K{n}", "DE") for n in range(20))
     assert bag(rejected_lines(warehouse).select("file_name")) == {("big.csv",): 1}
@@ -134,3 +138,11 @@ def test_the_first_badly_broken_source_ends_the_load(spark, request, source, lim
 
     result = load_bronze_stop_on_error(spark, folder, max_rejected_percent=limit)
     assert sorted((*row[:4], bool(row.error_message)) for row in result.collect()) == expected
+
+
+def test_long_and_foreign_file_names_come_back_unchanged(spark, tmp_path):
+    names = ["顧客の所在地の一覧表二〇二六年一月分の全件.csv", "x" * 5000, "_a/../b %2B=*.csv", ""]
+    lines = [(name, number, LOCATIONS, "broken") for name in names for number in (1, 2)]
+    folder = write_tables(tmp_path, {EXTRACT_LINES.name: lines})
+    for job in (bronze_quarantine, stream_bronze_files):
+        assert sorted(row.file_name for row in job(spark, folder).collect()) == sorted(names)

@@ -51,7 +51,7 @@ def test_staged_numbering_equals_one_global_window(spark, sortable):
 @pytest.mark.parametrize("tasks", [1, 3, 100_000])
 def test_view_numbering_equals_one_global_window(spark, sortable, tasks):
     keyed = "SELECT *, struct(n) AS _key FROM {rows}"
-    result = spark.sql(numbering_sql(keyed, ["n", "text"], "key", keyed, tasks), rows=sortable)
+    result = spark.sql(numbering_sql(keyed, ["n", "text"], "key", tasks), rows=sortable)
     assert bag(result) == bag(plainly_numbered(sortable))
 
 

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from starhouse.folders import folder_exists
-from starhouse.scratch import shared_root, stage, temporary_folder
+from starhouse.registry import JOBS
+from starhouse.scratch import scratch_scope, shared_root, stage, temporary_folder
 from starhouse.session import (
     DEFAULT_SETTINGS,
     concurrently,
@@ -15,6 +16,8 @@ from starhouse.session import (
     shuffle_width,
     with_default_settings,
 )
+from starhouse.sources.parquet import read_bronze
+from starhouse.warehouse.tables import SALES
 from tests.support import settings
 
 
@@ -46,6 +49,26 @@ def test_a_temporary_folder_is_removed_after_an_error_and_nothing_else_is(spark)
     assert kept.count() == 3
 
 
+def test_a_scope_frees_what_its_jobs_staged_but_not_what_was_kept(spark, small_folder):
+    def entries() -> set[Path]:
+        return set(Path(shared_root(spark).removeprefix("file:")).iterdir())
+
+    before = entries()
+    with scratch_scope(spark) as keep:
+        for job in ("products_bought_together", "report_sales_monthly", "customer_running_spend"):
+            assert JOBS[job](spark, small_folder).count()
+        kept = keep(stage(spark.range(3)))
+    (remaining,) = entries() - before
+    assert kept.count() == 3 and all(str(remaining) in file for file in kept.inputFiles())
+
+
+def test_reading_a_source_turns_on_neither_hash_joins_nor_a_state_store(spark, small_folder):
+    foreign = spark.newSession()
+    before = foreign.conf.getAll
+    read_bronze(foreign, small_folder)[SALES]
+    assert foreign.conf.getAll == before | DEFAULT_SETTINGS
+
+
 def test_a_setting_of_the_session_wins_over_the_default(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     assert spark.conf.get(name) == DEFAULT_SETTINGS[name]

@@ -15,7 +15,7 @@ from starhouse.silver.cleaning import (
     clean_products,
 )
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
-from starhouse.warehouse.load_log import LOAD_LOG, LoadFailed, logged_tables
+from starhouse.warehouse.load_log import LOAD_LOG, LoadFailed, logged_tables, unfinished_runs
 from starhouse.warehouse.tables import (
     BRONZE,
     CUSTOMERS,
@@ -27,7 +27,7 @@ from starhouse.warehouse.tables import (
     SILVER,
     Layer,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, reopened
 
 
 def raw(spark, table, rows):
@@ -85,7 +85,9 @@ def test_country_codes_are_matched_with_their_case(spark):
 def test_loading_twice_gives_the_same_stamped_rows_and_logs_both_runs(spark, warehouse, odd_folder):
     bronze = read_bronze(spark, odd_folder)
     runs = [load_silver_layer(warehouse, bronze, SNAPSHOT_DATE) for _ in range(2)]
-    log = {(row.run_id, row.table_name): row for row in warehouse.read(LOAD_LOG).collect()}
+    events = warehouse.read(LOAD_LOG).collect()
+    log = {(row.run_id, row.table_name): row for row in events if row.status != "started"}
+    assert Counter((row.run_id, row.table_name) for row in events) == dict.fromkeys(log, 2)
     assert set(log) == {(run, name) for run in runs for name in [*SILVER, None]}
     assert all(row.status == "loaded" and row.seconds > 0 for row in log.values())
     assert all(row.started_at < row.ended_at for row in log.values())
@@ -114,6 +116,25 @@ def test_a_load_that_breaks_while_writing_is_completed_by_a_restart(spark, wareh
     assert all(bag(warehouse.silver()[name]) == bag(cleaned[name]) for name in SILVER)
 
 
+def test_the_log_shows_progress_and_lets_a_killed_run_be_found(spark, warehouse, odd_folder):
+    bronze, seen_meanwhile = read_bronze(spark, odd_folder), []
+
+    def open_table(name: str):
+        if name != SALES:
+            return bronze[name]
+        seen_meanwhile.append(bag(warehouse.read(LOAD_LOG).select("table_name", "status")))
+        raise SystemExit("made-up kill")
+
+    planned = [PRODUCTS, SALES, LOCATIONS]
+    with pytest.raises(SystemExit):
+        load_silver_layer(warehouse, Layer(open_table), SNAPSHOT_DATE, planned, one_by_one=True)
+    events = [(None, "started"), (PRODUCTS, "started"), (PRODUCTS, "loaded"), (SALES, "started")]
+    assert seen_meanwhile == [Counter(events)] and warehouse.read(LOAD_LOG).count() == 4
+
+    (killed,) = unfinished_runs(reopened(warehouse))
+    assert unfinished_tables(warehouse, killed) == [SALES, LOCATIONS]
+
+
 def test_impossible_dates_are_counted_or_refused(spark, warehouse):
     lines = raw(spark, SALES, [("SO1", "P", 1, 20230230, 20231301, 0, 1, 1, 1)])
     bronze = Layer(lambda _: lines)

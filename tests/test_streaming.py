@@ -1,5 +1,7 @@
 """Streams must end with the same tables however often they stop, and wherever."""
 
+import os
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -38,6 +40,12 @@ STREAMS = {
 }
 
 
+def backdate(file: Path, years: int) -> None:
+    """Make a file look as if it had been restored from an archive."""
+    modified = file.stat().st_mtime - years * 366 * 24 * 3600
+    os.utime(file, (modified, modified))
+
+
 class CrashingWarehouse(Warehouse):
     """Fails right after a write, so that a batch is stored but its stream doesn't know it."""
 
@@ -65,7 +73,7 @@ def run(tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_stop_and_after_a_crash(
+def test_a_stream_resumes_after_a_stop_and_a_crash_and_takes_files_of_any_age(
     spark, warehouse, odd_folder, tmp_path, run, name
 ):
     feed, job, read = STREAMS[name]
@@ -76,12 +84,13 @@ def test_a_stream_resumes_after_a_stop_and_after_a_crash(
 
     for delivery in range(3):
         write_rows(tmp_path / "feed" / f"{delivery}.parquet", feed, rows[delivery::3])
+        backdate(tmp_path / "feed" / f"{delivery}.parquet", years=delivery)
         warehouse = reopened(warehouse)
         run(warehouse, name, crash=delivery == 1)
     assert_matches_sql(read(warehouse).drop(BATCH, LOAD_TIME), odd_folder, f"SELECT * FROM {job}")
 
 
-def test_each_landed_file_is_loaded_exactly_once(warehouse, tmp_path, run):
+def test_each_landed_file_is_loaded_exactly_once_whatever_its_age(warehouse, tmp_path, run):
     for table in BRONZE:
         (tmp_path / "feed" / table).mkdir(parents=True)
     folder = tmp_path / "feed" / LOCATIONS
@@ -89,6 +98,7 @@ def test_each_landed_file_is_loaded_exactly_once(warehouse, tmp_path, run):
     (folder / "b.csv").write_bytes(b"cid,cntry\r\nK1,DE\r\nK1,DE")
     run(warehouse, "extracts")
     (folder / "a.csv").write_bytes(b"cid,cntry\nK2,US\n\none field\n")
+    backdate(folder / "a.csv", years=1)
     run(warehouse, "extracts", crash=True)
     (folder / "c.csv").write_bytes(b"cid,cntry\n")
     run(warehouse, "extracts")
