@@ -5,46 +5,67 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starhouse.functions.text import Matching
 from starhouse.gold.star import SURROGATE_KEYS, Star
 from starhouse.plans.bronze import load_bronze_layer
-from starhouse.plans.lifecycle import follow_merges, open_warehouse
+from starhouse.plans.lifecycle import open_warehouse
+from starhouse.plans.merging import follow_merges
 from starhouse.plans.publish import PublicationInvalid, publish_checked_sales, store_snapshot
 from starhouse.plans.refresh import refresh
+from starhouse.plans.reload import reload_and_report
 from starhouse.plans.reports import store_reports
 from starhouse.plans.setup import inventory
 from starhouse.plans.silver import load_silver_layer, unfinished_tables
 from starhouse.plans.updates import MERGES, STREAMS, stream_writers
-from starhouse.quality.suites import check_bronze, check_gold, check_silver
+from starhouse.quality import jobs as quality
+from starhouse.quality.audit import Findings, audit_warehouse
 from starhouse.registry import JOBS
+from starhouse.scratch import scratch_scope, stage
 from starhouse.session import build_session
 from starhouse.sources.archive import source_folders
+from starhouse.sources.parquet import read_bronze
 from starhouse.streaming.extracts import landed_bronze
 from starhouse.streaming.feeds import drain, keep_running
 from starhouse.warehouse.catalog import Warehouse
-from starhouse.warehouse.load_log import LoadFailed, logged_tables
+from starhouse.warehouse.load_log import LOAD_LOG, LoadFailed, logged_tables, unfinished_runs
 from starhouse.warehouse.tables import BRONZE
 
-Command = Callable[[Namespace], DataFrame | None]
+Command = Callable[[Namespace], DataFrame | Findings | None]
+
+# What ``check`` can run: the suite of a layer, or any quality job.
+_CHECKS = {layer: JOBS[f"{layer}_quality_report"] for layer in ("bronze", "silver", "gold")} | {
+    name: job for name, job in JOBS.items() if job.__module__ == quality.__name__
+}
+_LATEST = "latest"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a load or a validation failed."""
+    """Run one command and return the exit status: 1 if a load, validation or check failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starhouse").setLevel(logging.INFO)
+    if options.command is _jobs:
+        return _report(_jobs(options), options)
     try:
-        result = options.command(options)
+        with scratch_scope(build_session(options.master)):
+            return _report(options.command(options), options)
     except (LoadFailed, PublicationInvalid) as failure:
         print(failure, file=sys.stderr)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.show, truncate=False)
-    return 0
+
+
+def _report(result: DataFrame | Findings | None, options: Namespace) -> int:
+    rows, passed = result if isinstance(result, Findings) else (result, True)
+    if rows is not None and options.output:
+        rows.write.parquet(options.output)
+    elif rows is not None:
+        rows.show(options.show, truncate=False)
+    return 0 if passed else 1
 
 
 def _init(options: Namespace) -> DataFrame:
@@ -67,7 +88,7 @@ def _load_silver(options: Namespace) -> DataFrame:
         warehouse,
         landed_bronze(warehouse) if options.from_landed else warehouse.bronze(),
         options.as_of,
-        unfinished_tables(warehouse, options.resume) if options.resume else tuple(BRONZE),
+        _left_undone(warehouse, options.resume) if options.resume else tuple(BRONZE),
         options.strict_dates,
         options.one_by_one,
     )
@@ -81,15 +102,32 @@ def _refresh(options: Namespace) -> DataFrame:
     return _run_summary(warehouse, run_id)
 
 
-def _check(options: Namespace) -> DataFrame:
-    """Run the quality suite of a layer."""
+def _reload(options: Namespace) -> DataFrame:
+    """Replace bronze and silver from Parquet tables and list what that changes in gold."""
     warehouse = _warehouse(options)
-    if options.layer == "bronze":
-        return check_bronze(warehouse.bronze(), options.as_of)
-    if options.layer == "silver":
-        return check_silver(warehouse.silver(), options.as_of)
-    star = Star.over(warehouse.silver(), SURROGATE_KEYS)
-    return check_gold(star.customers, star.products, star.fact, star.lines)
+    return reload_and_report(warehouse, read_bronze(warehouse.spark, options.folder), options.as_of)
+
+
+def _log(options: Namespace) -> DataFrame:
+    """Show the load log, the latest event first. That works while a load is running."""
+    log = _warehouse(options).read(LOAD_LOG).drop("planned")
+    return log.orderBy(F.coalesce("ended_at", "started_at").desc())
+
+
+def _check(options: Namespace) -> Findings:
+    """Run the quality suite of a layer, or any quality job, on the stored tables."""
+    warehouse, job = _warehouse(options), _CHECKS[options.what]
+    dated = {"as_of": options.as_of} if "as_of" in signature(job).parameters else {}
+    result = job(warehouse.spark, warehouse, **dated)
+    if job.__name__ not in quality.FAILING_ROWS:
+        return Findings(result, passed=True)
+    fails, rows = F.expr(quality.FAILING_ROWS[job.__name__]), stage(result)
+    return Findings(rows.orderBy(fails.desc(), *rows.columns), rows.where(fails).isEmpty())
+
+
+def _audit(options: Namespace) -> Findings:
+    """List every offending row of the stored silver tables and the gold views."""
+    return audit_warehouse(_warehouse(options), options.as_of)
 
 
 def _publish(options: Namespace) -> None:
@@ -137,7 +175,15 @@ def _jobs(options: Namespace) -> None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse, options.prefix)
+    matching = Matching.IGNORE_CASE if options.ignore_case else Matching.EXACT
+    return Warehouse(build_session(options.master), options.warehouse, options.prefix, matching)
+
+
+def _left_undone(warehouse: Warehouse, run_id: str) -> list[str]:
+    runs = unfinished_runs(warehouse) if run_id == _LATEST else [run_id]
+    if not runs:
+        raise SystemExit("the log shows no unfinished run")
+    return unfinished_tables(warehouse, runs[0])
 
 
 def _extracts(warehouse: Warehouse, options: Namespace) -> dict[str, str]:
@@ -170,6 +216,9 @@ def _parser() -> ArgumentParser:
     stored.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="the day taken as today"
     )
+    stored.add_argument(
+        "--ignore-case", action="store_true", help="match keys whatever their case and end spaces"
+    )
 
     from_csv = ArgumentParser(add_help=False, parents=[stored])
     from_csv.add_argument("extracts", nargs="?", help="folder with one subfolder per bronze table")
@@ -195,18 +244,29 @@ def _parser() -> ArgumentParser:
         return added
 
     init = add("init", _init, stored)
-    init.add_argument("--reset", action="store_true", help="empty every table first")
+    init.add_argument("--reset", action="store_true", help="drop every table and view first")
 
     bronze = add("load-bronze", _load_bronze, from_csv)
     silver = add("load-silver", _load_silver, stored)
     for load in (bronze, silver):
         load.add_argument("--one-by-one", action="store_true", help="stop at the first failure")
-    silver.add_argument("--resume", metavar="RUN_ID", help="load only what that run left undone")
+    silver.add_argument(
+        "--resume",
+        nargs="?",
+        const=_LATEST,
+        metavar="RUN_ID",
+        help="load only what that run, or else the latest unfinished one, left undone",
+    )
     silver.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     silver.add_argument("--from-landed", action="store_true", help="read the streamed bronze")
 
     add("refresh", _refresh, from_csv)
-    add("check", _check, stored).add_argument("layer", choices=["bronze", "silver", "gold"])
+    add("reload", _reload, stored).add_argument("folder", help="the six source tables as Parquet")
+    add("log", _log, stored)
+    add("check", _check, stored).add_argument(
+        "what", choices=_CHECKS, metavar="what", help="bronze, silver, gold or a quality job"
+    )
+    add("audit", _audit, stored)
     publish = add("publish", _publish, stored)
     publish.add_argument("what", choices=["snapshot", "reports", "checked-sales"])
 

@@ -1,23 +1,27 @@
 """Opening and resetting a warehouse with everything that any job may have stored in it."""
 
-from starhouse.incremental.customers import CUSTOMER_KEYS, LIVE_CUSTOMERS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starhouse.incremental.customers import CUSTOMER_KEYS
 from starhouse.incremental.live import LiveTable
-from starhouse.incremental.products import LIVE_PRODUCTS, REJECTED_PRODUCT_CHANGES
-from starhouse.incremental.sales import LIVE_SALES, MONTHLY_TOTALS, REJECTED_SALES_CHANGES
+from starhouse.incremental.products import REJECTED_PRODUCT_CHANGES
+from starhouse.incremental.sales import MONTHLY_TOTALS, REJECTED_SALES_CHANGES
 from starhouse.plans.bronze import QUARANTINES
+from starhouse.plans.merging import MERGED
 from starhouse.plans.publish import PUBLISHED_TABLES
 from starhouse.plans.refresh import QUALITY_REPORT
 from starhouse.plans.reports import REPORT_TABLES
-from starhouse.plans.setup import define_gold_views, set_up
+from starhouse.plans.setup import LAYERS, inventory, set_up
+from starhouse.scratch import stage
 from starhouse.streaming.customers import STREAMED_CUSTOMERS
 from starhouse.streaming.extracts import LANDED, LANDED_QUARANTINES
 from starhouse.streaming.sales import SALES_STREAM_TABLES
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import LOAD_LOG
-from starhouse.warehouse.tables import BRONZE, CUSTOMERS, PRODUCTS, SALES, SILVER
+from starhouse.warehouse.tables import BRONZE, SILVER
 
-_MERGED = {CUSTOMERS: LIVE_CUSTOMERS, PRODUCTS: LIVE_PRODUCTS, SALES: LIVE_SALES}
-_LIVE_TABLES: tuple[LiveTable, ...] = (*_MERGED.values(), STREAMED_CUSTOMERS)
+_LIVE_TABLES: tuple[LiveTable, ...] = (*MERGED.values(), STREAMED_CUSTOMERS)
 
 ALL_TABLES = (
     *BRONZE.values(),
@@ -41,12 +45,15 @@ ALL_TABLES = (
 def open_warehouse(warehouse: Warehouse, reset: bool = False) -> Warehouse:
     """Make a warehouse ready for SQL: create what is missing and register what is stored.
 
-    Only with ``reset`` is an existing warehouse emptied first. That goes table by table through
-    the catalog, so anything else below the warehouse's folder is left alone.
+    Only with ``reset`` is an existing warehouse emptied first, of all tables and views that anyone
+    has made in its schemas. That goes through the catalog, so other files are left alone.
     """
     if reset:
-        for live in _LIVE_TABLES:
-            live.drop(warehouse)
+        found = {layer: warehouse.objects(layer) for layer in (*LAYERS, LOAD_LOG.layer)}
+        for layer, objects in found.items():
+            for name, kind in objects.items():
+                warehouse.drop_object(layer, name, kind)
+        # A catalog that doesn't persist may not know all that is stored.
         for table in ALL_TABLES:
             warehouse.drop(table)
     else:
@@ -59,7 +66,20 @@ def open_warehouse(warehouse: Warehouse, reset: bool = False) -> Warehouse:
     return warehouse
 
 
-def follow_merges(warehouse: Warehouse) -> None:
-    """Point the gold views at the merged customers, products and sales, where those exist."""
-    merged = {name: live.name for name, live in _MERGED.items() if live.is_started(warehouse)}
-    define_gold_views(warehouse, instead=merged)
+def reset_and_report(warehouse: Warehouse) -> DataFrame:
+    """Reset a warehouse. Returns each object with its rows before and after; null if absent."""
+
+    def sizes(moment: str) -> DataFrame:
+        listed = inventory(warehouse).drop("column_count")
+        return stage(listed.toDF("layer", "object_name", f"type_{moment}", f"rows_{moment}"))
+
+    open_warehouse(warehouse)
+    before = sizes("before")
+    open_warehouse(warehouse, reset=True)
+    return before.join(sizes("after"), ["layer", "object_name"], "full").select(
+        "layer",
+        "object_name",
+        F.coalesce("type_before", "type_after").alias("object_type"),
+        "rows_before",
+        "rows_after",
+    )

@@ -11,7 +11,7 @@ from starhouse.operators.reshape import union_labelled
 from starhouse.plans.bronze import bronze_steps
 from starhouse.plans.setup import set_up
 from starhouse.plans.silver import silver_steps
-from starhouse.quality.suites import check_gold, check_silver
+from starhouse.quality.suites import check_silver, check_star
 from starhouse.scratch import temporary_folder
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import Outcome, Step, replace_table, run_load
@@ -53,7 +53,7 @@ def store_quality_report(warehouse: Warehouse, as_of: date) -> Outcome:
         star = Star.over(silver, SURROGATE_KEYS, scratch)
         suites = {
             "silver": check_silver(silver, as_of),
-            "gold": check_gold(star.customers, star.products, star.fact, star.lines),
+            "gold": check_star(star),
         }
         outcome = replace_table(warehouse, QUALITY_REPORT, union_labelled(suites, "layer"))
     failed = warehouse.read(QUALITY_REPORT).where(~F.col("passed")).count()

@@ -1,17 +1,21 @@
-"""Quality jobs over a folder of source tables. They read and report, and store nothing."""
+"""Quality jobs. They read and report, and store nothing.
+
+Their ``source`` is either a warehouse, whose layers are checked as they are stored, or a folder of
+source tables, which are cleaned on the fly.
+"""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.gold.jobs import read_star
-from starhouse.gold.star import SURROGATE_KEYS
+from starhouse.gold.star import SURROGATE_KEYS, Star
 from starhouse.operators.reshape import union_labelled
-from starhouse.quality import customers, links, sales, suites, values
+from starhouse.quality import customers, links, sales, suites, timelines, values
 from starhouse.quality.rules import TEXT_WIDTH
 from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
+from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import (
     CUSTOMERS,
     DEMOGRAPHICS,
@@ -21,159 +25,188 @@ from starhouse.warehouse.tables import (
     Layer,
 )
 
+Source = str | Warehouse
+
+# The jobs that can fail a warehouse, each with the condition for a row of its result to do so.
+FAILING_ROWS = {
+    "silver_quality_report": "NOT passed",
+    "gold_quality_report": "NOT passed",
+    "bronze_quality_report": "violations > 0",
+    "check_primary_keys": "layer = 'silver'",
+    "check_outer_spaces": "layer = 'silver'",
+    "check_sales_consistency": "layer = 'silver'",
+    "check_gender_labels": "NOT is_stable",
+    "check_product_costs": "still_invalid",
+    "check_product_dates": "derived_before_start",
+    "check_product_timelines": "broken_links > 0",
+    "check_birthdates": "clean_birthdate IS NOT NULL",
+    "check_text_lengths": "too_long > 0",
+    "check_integer_dates": "true",
+    "check_sales_date_order": "true",
+    "check_repeated_sales": "true",
+    "check_fact_orphans": "true",
+    "check_missing_references": "true",
+    "check_join_fanout": "true",
+}
+
 
 def bronze_quality_report(
-    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The violations of every check in the raw tables, to show how dirty each source is."""
-    return suites.check_bronze(read_bronze(spark, folder), as_of)
+    return suites.check_bronze(_bronze(spark, source), as_of)
 
 
 def silver_quality_report(
-    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The violations of every check that remain after cleaning."""
-    return suites.check_silver(read_silver(spark, folder, as_of), as_of)
+    return suites.check_silver(_silver(spark, source, as_of), as_of)
 
 
-def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def gold_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the star has unique keys, intact links and no multiplied sales lines."""
-    star = read_star(spark, folder, *SURROGATE_KEYS)
-    return suites.check_gold(star.customers, star.products, star.fact, star.lines)
+    return suites.check_star(Star.over(_silver(spark, source), SURROGATE_KEYS))
 
 
-def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Customer and product ids that are null or repeated, before and after cleaning."""
-    return _in_both_layers(spark, folder, links.bad_primary_keys)
+    return _in_both_layers(spark, source, links.bad_primary_keys)
 
 
-def check_outer_spaces(spark: SparkSession, folder: str) -> DataFrame:
+def check_outer_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Names and category texts with leading or trailing spaces, before and after cleaning."""
-    return _in_both_layers(spark, folder, values.padded_texts)
+    return _in_both_layers(spark, source, values.padded_texts)
 
 
-def check_sales_consistency(spark: SparkSession, folder: str) -> DataFrame:
+def check_sales_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Amounts, quantities and prices that don't fit together, before and after the repair."""
-    listed = _in_both_layers(spark, folder, lambda layer: sales.inconsistent_amounts(layer[SALES]))
+    listed = _in_both_layers(spark, source, lambda layer: sales.inconsistent_amounts(layer[SALES]))
     return listed.orderBy("layer", *SALES_AMOUNTS)
 
 
-def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
+def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The values of every standardised silver column, to spot those the cleaning missed."""
-    return values.value_domains(read_silver(spark, folder))
+    return values.value_domains(_silver(spark, source))
 
 
-def check_code_mappings(spark: SparkSession, folder: str) -> DataFrame:
+def check_code_mappings(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw code beside the label it becomes, to find codes that have none."""
-    return values.code_mappings(read_bronze(spark, folder))
+    return values.code_mappings(_bronze(spark, source))
 
 
-def check_gender_labels(spark: SparkSession, folder: str) -> DataFrame:
+def check_gender_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Each cleaned ERP gender beside what a second cleaning would make of it."""
-    return values.recleaned_genders(read_silver(spark, folder)[DEMOGRAPHICS])
+    return values.recleaned_genders(_silver(spark, source)[DEMOGRAPHICS])
 
 
-def check_product_costs(spark: SparkSession, folder: str) -> DataFrame:
+def check_product_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Product versions with a missing or negative cost, and what the cleaning makes of it."""
-    return values.invalid_costs(read_bronze(spark, folder)[PRODUCTS])
+    return values.invalid_costs(_bronze(spark, source)[PRODUCTS])
 
 
-def check_product_dates(spark: SparkSession, folder: str) -> DataFrame:
+def check_product_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Product versions whose delivered end isn't the derived one, or that end before they start."""
-    return values.doubtful_end_dates(read_bronze(spark, folder)[PRODUCTS])
+    return values.doubtful_end_dates(_bronze(spark, source)[PRODUCTS])
 
 
-def check_product_timelines(spark: SparkSession, folder: str) -> DataFrame:
+def check_product_timelines(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's cleaned versions, with their end dates verified against the next start."""
-    return values.product_timelines(read_silver(spark, folder)[PRODUCTS])
+    return timelines.product_timelines(_silver(spark, source)[PRODUCTS])
 
 
-def check_birthdates(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def check_birthdates(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """ERP birthdates before 1900 or in the future."""
-    return values.implausible_birthdates(read_bronze(spark, folder)[DEMOGRAPHICS], as_of)
+    return values.implausible_birthdates(_bronze(spark, source)[DEMOGRAPHICS], as_of)
 
 
-def check_integer_dates(spark: SparkSession, folder: str) -> DataFrame:
+def check_integer_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Raw sales dates that are not positive, of the wrong length, out of range or no real day."""
-    return values.invalid_integer_dates(read_bronze(spark, folder)[SALES])
+    return values.invalid_integer_dates(_bronze(spark, source)[SALES])
 
 
-def check_text_lengths(spark: SparkSession, folder: str, width: int = TEXT_WIDTH) -> DataFrame:
+def check_text_lengths(spark: SparkSession, source: Source, width: int = TEXT_WIDTH) -> DataFrame:
     """How every raw text column measures up to the declared width."""
-    return values.text_lengths(read_bronze(spark, folder), width)
+    return values.text_lengths(_bronze(spark, source), width)
 
 
-def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, blanks, distinct values and the weight of the commonest value of every raw column."""
-    return values.column_profile(read_bronze(spark, folder))
+    return values.column_profile(_bronze(spark, source))
 
 
-def check_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Sales lines that were ordered after they were shipped or due."""
-    return sales.late_orders(read_bronze(spark, folder)[SALES])
+    return sales.late_orders(_bronze(spark, source)[SALES])
 
 
-def check_repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
+def check_repeated_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines that were delivered more than once, as exact copies or in several versions."""
-    return sales.repeated_lines(read_bronze(spark, folder)[SALES])
+    return sales.repeated_lines(_bronze(spark, source)[SALES])
 
 
-def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+def sales_repair_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The lines and the revenue that the repair of amounts and prices changed."""
-    return sales.repair_audit(read_bronze(spark, folder)[SALES])
+    return sales.repair_audit(_bronze(spark, source)[SALES])
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Sales lines and revenue per month in bronze, silver and gold, side by side."""
-    star = read_star(spark, folder, *SURROGATE_KEYS)
-    return sales.reconcile_layers(read_bronze(spark, folder)[SALES], star.lines, star.fact)
+    star = Star.over(_silver(spark, source), SURROGATE_KEYS)
+    return sales.reconcile_layers(_bronze(spark, source)[SALES], star.lines, star.fact)
 
 
-def check_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def check_fact_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """The fact rows that reach no customer or no product."""
-    star = read_star(spark, folder, *SURROGATE_KEYS)
-    probed = links.with_missing_side(star.fact, star.customers, star.products)
-    return probed.where("missing_side IS NOT NULL")
+    return links.orphans(Star.over(_silver(spark, source), SURROGATE_KEYS).fact)
 
 
-def check_missing_references(spark: SparkSession, folder: str) -> DataFrame:
+def check_missing_references(spark: SparkSession, source: Source) -> DataFrame:
     """Customer ids, product numbers and category ids that are in use but exist nowhere."""
-    return links.missing_references(read_silver(spark, folder))
+    return links.missing_references(_silver(spark, source))
 
 
-def check_unused_members(spark: SparkSession, folder: str) -> DataFrame:
+def check_unused_members(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who never bought, current products never sold and categories without products."""
-    return links.unused_members(read_silver(spark, folder))
+    return links.unused_members(_silver(spark, source))
 
 
-def check_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def check_join_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """Business keys on several dimension rows, and how much they inflate the fact."""
-    return links.join_fanout(read_silver(spark, folder))
+    return links.join_fanout(_silver(spark, source))
 
 
-def crm_erp_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def crm_erp_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Customer numbers that are missing or repeated in the CRM or in either ERP table."""
-    return links.source_coverage(read_silver(spark, folder))
+    return links.source_coverage(_silver(spark, source))
 
 
-def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """CRM ids grouped by shared customer numbers, to find one customer under several ids."""
-    return links.identity_groups(read_bronze(spark, folder)[CUSTOMERS])
+    return links.identity_groups(_bronze(spark, source)[CUSTOMERS])
 
 
-def gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def gender_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """How often the CRM and the ERP agree on gender, and which value the dimension takes."""
-    silver = read_silver(spark, folder)
+    silver = _silver(spark, source)
     return customers.gender_agreement(silver[CUSTOMERS], silver[DEMOGRAPHICS])
 
 
-def superseded_customers(spark: SparkSession, folder: str) -> DataFrame:
+def superseded_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The CRM records that keeping the latest one per customer discards, and why."""
-    return customers.superseded_records(read_bronze(spark, folder)[CUSTOMERS])
+    return customers.superseded_records(_bronze(spark, source)[CUSTOMERS])
 
 
 def _in_both_layers(
-    spark: SparkSession, folder: str, check: Callable[[Layer], DataFrame]
+    spark: SparkSession, source: Source, check: Callable[[Layer], DataFrame]
 ) -> DataFrame:
-    layers = {"bronze": read_bronze(spark, folder), "silver": read_silver(spark, folder)}
+    layers = {"bronze": _bronze(spark, source), "silver": _silver(spark, source)}
     return union_labelled({name: check(layer) for name, layer in layers.items()}, "layer")
+
+
+def _bronze(spark: SparkSession, source: Source) -> Layer:
+    return source.bronze() if isinstance(source, Warehouse) else read_bronze(spark, source)
+
+
+def _silver(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> Layer:
+    return source.silver() if isinstance(source, Warehouse) else read_silver(spark, source, as_of)

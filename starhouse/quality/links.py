@@ -4,7 +4,7 @@ The sales lines are reduced to one row per key before they meet another table wh
 answer allows it, so a walk-in account or a best seller weighs no more than any other key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import total
@@ -14,6 +14,7 @@ from starhouse.operators.components import connected_components
 from starhouse.operators.joins import join_summary
 from starhouse.operators.reshape import filled, union_labelled
 from starhouse.quality.rules import repeated_values, tally
+from starhouse.scratch import stage
 from starhouse.silver.cleaning import current_versions
 from starhouse.warehouse.tables import (
     CATEGORIES,
@@ -36,15 +37,34 @@ def bad_primary_keys(layer: Layer) -> DataFrame:
     return counted.where(F.col("id_value").isNull() | (F.col("row_count") > 1))
 
 
-def with_missing_side(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the dimension that a fact row doesn't reach: 'customer', 'product', 'both' or null."""
-    probed = fact
-    for side, dimension in {"customer": customers, "product": products}.items():
-        known = dimension.select(F.col(f"{side}_key").alias(f"_{side}")).distinct()
-        probed = join_summary(probed, known, F.col(f"{side}_key") == F.col(f"_{side}"), "left")
-    no_customer, no_product = F.col("_customer").isNull(), F.col("_product").isNull()
-    side = F.when(no_customer & no_product, "both").when(no_customer, "customer")
-    return probed.select(*fact.columns, side.when(no_product, "product").alias("missing_side"))
+def orphans(fact: DataFrame) -> DataFrame:
+    """The fact rows with a null key, and their ``missing_side``: 'customer', 'product' or 'both'.
+
+    A fact that has just taken its keys from the dimensions has no other orphans.
+    """
+    no_customer, no_product = F.col("customer_key").isNull(), F.col("product_key").isNull()
+    side = F.when(~no_product, "customer").when(~no_customer, "product").otherwise("both")
+    return fact.where(is_orphan()).withColumn("missing_side", side)
+
+
+def is_orphan() -> Column:
+    """Whether a fact row lacks a key."""
+    return F.col("customer_key").isNull() | F.col("product_key").isNull()
+
+
+def without_dangling_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """A stored fact with null for every key that its dimension doesn't have.
+
+    Only the distinct keys meet the dimensions. The lines are joined to the dangling ones, if any.
+    """
+    checked = fact
+    for key, dimension in {"customer_key": customers, "product_key": products}.items():
+        used = filled(fact, key).select(F.col(key).alias("_dangling")).distinct()
+        dangling = stage(used.join(dimension, F.col("_dangling") == F.col(key), "left_anti"))
+        if not dangling.isEmpty():
+            marked = checked.join(dangling, F.col(key) == F.col("_dangling"), "left")
+            checked = marked.withColumn(key, F.nullif(key, "_dangling")).drop("_dangling")
+    return checked
 
 
 def missing_references(silver: Layer) -> DataFrame:

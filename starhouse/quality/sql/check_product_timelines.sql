@@ -1,19 +1,17 @@
-WITH periods AS (
+WITH judged AS (
     SELECT *,
-        (
-            SELECT min(later.prd_start_dt) - 1
-            FROM silver_products AS later
-            WHERE later.cat_id = version.cat_id AND later.prd_key = version.prd_key
-                AND later.prd_start_dt > version.prd_start_dt
-        ) AS due_end,
-        ifnull(prd_end_dt < prd_start_dt, false) AS is_void
-    FROM silver_products AS version
-    WHERE cat_id IS NOT NULL AND prd_key IS NOT NULL AND prd_start_dt IS NOT NULL
+        CASE WHEN count(*) OVER later = 0 THEN prd_end_dt IS NOT NULL
+            ELSE ifnull(prd_end_dt != min(prd_start_dt) OVER later - 1, true) END AS is_broken
+    FROM silver_products
+    WINDOW later AS (
+        PARTITION BY cat_id, prd_key
+        ORDER BY prd_start_dt NULLS FIRST, prd_end_dt NULLS LAST, prd_id NULLS FIRST
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    )
 )
 SELECT cat_id, prd_key, count(*) AS version_count, min(prd_start_dt) AS first_start,
     count(*) FILTER (prd_end_dt IS NULL) AS open_versions,
-    count(*) FILTER (is_void) AS void_versions,
-    count(DISTINCT prd_start_dt) FILTER (NOT is_void AND prd_end_dt IS DISTINCT FROM due_end)
-        AS broken_links
-FROM periods
+    count(*) FILTER (prd_end_dt < prd_start_dt) AS void_versions,
+    count(*) FILTER (is_broken) AS broken_links
+FROM judged
 GROUP BY cat_id, prd_key

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starhouse.functions.amounts import is_inconsistent
 from starhouse.functions.numbers import holds
 from starhouse.functions.text import UNKNOWN, has_outer_spaces
+from starhouse.gold.star import Star
 from starhouse.operators.reshape import union_all, union_labelled
-from starhouse.quality.links import with_missing_side
+from starhouse.quality.links import is_orphan, without_dangling_keys
 from starhouse.quality.rules import (
     EARLIEST_DAY,
     ORDER_DAY_NUMBERS,
@@ -31,7 +32,8 @@ from starhouse.warehouse.tables import (
     Layer,
 )
 
-_PRIMARY_KEYS = {CUSTOMERS: ("customer_id", "cst_id"), PRODUCTS: ("product_id", "prd_id")}
+# Per table, the name of the check that its ids are unique, and their column.
+PRIMARY_KEYS = {CUSTOMERS: ("customer_id", "cst_id"), PRODUCTS: ("product_id", "prd_id")}
 
 
 def check_bronze(bronze: Layer, as_of: date) -> DataFrame:
@@ -41,27 +43,44 @@ def check_bronze(bronze: Layer, as_of: date) -> DataFrame:
     cleaning has no label for it.
     """
     unmapped = {column: label_of(column) == UNKNOWN for column in CODE_LABELS}
-    return _check_tables(bronze, as_of, ORDER_DAY_NUMBERS, unmapped)
+    return _check_tables(bronze, _rules(as_of, ORDER_DAY_NUMBERS, unmapped))
 
 
 def check_silver(silver: Layer, as_of: date) -> DataFrame:
     """What the cleaning left: check_name, violations (offending rows) and passed of 15 checks."""
+    return _with_verdict(_check_tables(silver, silver_rules(as_of)))
+
+
+def silver_rules(as_of: date) -> dict[str, dict[str, Column]]:
+    """Per silver table and check, the condition under which a row offends by itself."""
     unlabelled = {
         column: ~F.col(column).isin(*labels.values(), UNKNOWN)
         for column, labels in CODE_LABELS.items()
     }
-    return _with_verdict(_check_tables(silver, as_of, ORDER_DAYS, unlabelled))
+    unlabelled["gen"] |= F.col("gen").isNull()
+    return _rules(as_of, ORDER_DAYS, unlabelled)
 
 
-def check_gold(
-    customers: DataFrame, products: DataFrame, fact: DataFrame, lines: DataFrame
-) -> DataFrame:
+def check_star(star: Star) -> DataFrame:
     """Whether a star is sound: check_name, violations and passed of 6 checks.
 
     Four count the surrogate and business keys found on several dimension rows. ``fact_orphans``
     counts the fact rows that miss a dimension, and ``fact_extra_rows`` how many more rows the
-    fact has than the silver sales ``lines`` that it was made from.
+    fact has than the silver sales lines that it was made from.
     """
+    return _check_gold(star.customers, star.products, star.fact, star.lines)
+
+
+def check_gold(
+    customers: DataFrame, products: DataFrame, fact: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """``check_star`` for stored tables, where the fact may hold keys that a dimension lacks."""
+    return _check_gold(customers, products, without_dangling_keys(fact, customers, products), lines)
+
+
+def _check_gold(
+    customers: DataFrame, products: DataFrame, fact: DataFrame, lines: DataFrame
+) -> DataFrame:
     repeated = {
         f"{column}_unique": repeated_values(dimension, column).agg(F.count("*").alias("violations"))
         for dimension, column in [
@@ -71,8 +90,8 @@ def check_gold(
             (products, "product_number"),
         ]
     }
-    fact_counts = with_missing_side(fact, customers, products).agg(
-        F.count("missing_side").alias("fact_orphans"),
+    fact_counts = fact.agg(
+        F.count_if(is_orphan()).alias("fact_orphans"),
         (F.count("*") - lines.agg(F.count("*")).scalar()).alias("fact_extra_rows"),
     )
     return _with_verdict(
@@ -82,11 +101,11 @@ def check_gold(
     )
 
 
-def _check_tables(
-    layer: Layer, as_of: date, order_days: tuple, is_bad_code: Mapping[str, Column]
-) -> DataFrame:
-    """Run the checks that bronze and silver share, with one scan per table."""
-    rules = {
+def _rules(
+    as_of: date, order_days: tuple, is_bad_code: Mapping[str, Column]
+) -> dict[str, dict[str, Column]]:
+    """The checks that bronze and silver share."""
+    return {
         CUSTOMERS: {
             "first_name_spaces": has_outer_spaces(F.col("cst_firstname")),
             "marital_domain": is_bad_code["cst_marital_status"],
@@ -113,8 +132,12 @@ def _check_tables(
             "maintenance_domain": ~holds(F.col("maintenance").isin("Yes", "No")),
         },
     }
+
+
+def _check_tables(layer: Layer, rules: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Count the violations with one scan per table."""
     return union_all(
-        count_violations(layer[table], checks, _PRIMARY_KEYS.get(table))
+        count_violations(layer[table], checks, PRIMARY_KEYS.get(table))
         for table, checks in rules.items()
     )
 

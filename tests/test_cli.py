@@ -60,12 +60,24 @@ def test_refresh_then_merge_then_query(spark, warehouse, command, extracts, tmp_
 def test_stream_then_clean_then_check_then_publish(warehouse, command, extracts, tmp_path, capsys):
     assert command("stream", "extracts", extracts, "--checkpoint", tmp_path / "checkpoint") == 0
     assert command("load-silver", "--from-landed") == 0
-    assert command("check", "gold") == 0
+    assert command("check", "gold") == 1
     assert re.search(r"fact_orphans *\|1 *\|false", capsys.readouterr().out)
     assert command("publish", "checked-sales") == 0
     assert bag(warehouse.read(CHECKED_SALES).select("order_number")) == {("SO1",): 1}
 
 
+def test_offenders_of_a_stored_warehouse_are_listed_and_fail_the_command(
+    spark, warehouse, command, capsys
+):
+    assert command("check", "check_gender_labels") == 0
+    spark.sql(f"INSERT INTO {warehouse.prefix}silver.erp_cust_az12 (cid, gen) VALUES ('K9', 'M')")
+    assert command("check", "check_gender_labels") == 1
+    assert re.search(r"M *\|Male *\|false", capsys.readouterr().out)
+    assert command("check", "check_value_domains") == 0
+    assert command("audit") == 1
+    assert re.search(r"erp_gender_domain *\|K9", capsys.readouterr().out)
+
+
 def test_merging_afresh_discards_earlier_merges(warehouse, command, extracts, tmp_path):
     assert command("load-bronze", "--source", f"{SALES}={extracts / SALES}") == 0
     for order, day, options in [("SO3", 20250301, []), ("SO4", 20250401, ["--afresh"])]:
@@ -82,6 +94,8 @@ def test_a_failed_load_is_reported_in_the_exit_status(command, tmp_path, capsys)
     source = f"erp_loc_a101={tmp_path / 'places.csv'}"
     assert command("load-bronze", "--source", source, "--max-rejected", 0) == 1
     assert "1 of 1 lines were rejected" in capsys.readouterr().err
+    assert command("log") == 0
+    assert re.search(r"erp_loc_a101 *\|failed", capsys.readouterr().out)
 
 
 def test_a_job_writes_its_whole_result(spark, small_folder, tmp_path):

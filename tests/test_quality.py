@@ -3,19 +3,26 @@
 from collections import Counter
 from datetime import date
 
+from starhouse.quality import jobs
+from starhouse.quality.audit import audit_warehouse
 from starhouse.quality.rules import count_violations
 from starhouse.quality.suites import check_gold, check_silver
-from starhouse.quality.values import product_timelines, recleaned_genders
+from starhouse.quality.timelines import broken_versions, product_timelines
+from starhouse.quality.values import recleaned_genders
 from starhouse.sources.parquet import SNAPSHOT_DATE
 from starhouse.warehouse.tables import (
     CLEANED_COLUMNS,
     CUSTOMERS,
     DEMOGRAPHICS,
     PRODUCTS,
+    SALES,
+    SILVER,
     Layer,
     Table,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, reopened
+
+VERSIONS = "prd_id bigint, cat_id string, prd_key string, prd_start_dt date, prd_end_dt date"
 
 
 def failures(report):
@@ -72,12 +79,11 @@ def test_a_gap_an_overlap_and_a_closed_last_version_break_a_timeline(spark):
         "closed": (date(2020, 1, 31), second),
     }
     rows = [
-        ("C", name, start, end)
+        (1, "C", name, start, end)
         for name, both in ends.items()
         for start, end in zip((first, second), both, strict=True)
     ]
-    schema = "cat_id string, prd_key string, prd_start_dt date, prd_end_dt date"
-    versions = frame(spark, schema, rows)
+    versions = frame(spark, VERSIONS, rows)
     found = product_timelines(versions).select("prd_key", "open_versions", "broken_links")
     assert set(bag(found)) == {("sound", 1, 0), ("gap", 1, 1), ("overlap", 2, 1), ("closed", 0, 1)}
 
@@ -89,3 +95,62 @@ def test_a_raw_code_among_the_labels_is_not_stable(spark):
         ("M", "Male", False, 1),
         (None, "n/a", False, 1),
     }
+
+
+def test_every_version_counts_and_only_a_same_day_replacement_may_end_before_its_start(spark):
+    start, eve, later = date(2020, 1, 1), date(2019, 12, 31), date(2022, 1, 1)
+    histories = {
+        "long before": [(start, date(2001, 1, 1)), (later, None)],
+        "replaced": [(start, eve), (start, None)],
+        "not replaced": [(start, eve), (later, None)],
+        "undated": [(None, None)],
+        "undated first": [(None, eve), (start, None)],
+        "undated and open": [(None, None), (start, None)],
+        None: [(start, None)] * 3,
+    }
+    rows = [(1, None, name, *days) for name, history in histories.items() for days in history]
+    versions = frame(spark, VERSIONS, rows)
+    found = product_timelines(versions).drop("cat_id", "first_start")
+    assert {name: tuple(counts) for name, *counts in found.collect()} == {
+        "long before": (2, 1, 1, 1),
+        "replaced": (2, 1, 1, 0),
+        "not replaced": (2, 1, 1, 1),
+        "undated": (1, 1, 0, 0),
+        "undated first": (2, 1, 0, 0),
+        "undated and open": (2, 2, 0, 1),
+        None: (3, 3, 0, 2),
+    }
+    broken = Counter(row.prd_key for row in broken_versions(versions).collect())
+    assert broken == {"long before": 1, "not replaced": 1, "undated and open": 1, None: 2}
+
+
+def test_an_audit_and_the_listings_find_what_was_planted_in_stored_silver(spark, warehouse):
+    def plant(name: str, *rows: tuple) -> None:
+        schema = Table("silver", name, CLEANED_COLUMNS[name]).schema
+        warehouse.append(SILVER[name], frame(spark, schema, rows))
+
+    customer = (7, "K", "Al", "B", "Single", "Male", None)
+    plant(CUSTOMERS, customer)
+    plant(PRODUCTS, (5, "C", "P", "Tent", 1, "Road", None, None))
+    plant(SALES, ("SO1", "P", 7, None, None, None, 2, 1, 2))
+    assert audit_warehouse(warehouse, SNAPSHOT_DATE).passed
+
+    plant(CUSTOMERS, customer)
+    plant(PRODUCTS, (None, "C", "Q", "Tent", 1, "Road", None, SNAPSHOT_DATE))
+    plant(DEMOGRAPHICS, ("X", None, "M"), (None, None, None))
+    plant(SALES, ("SO2", "Q", 7, None, None, None, 3, 1, 2))
+    findings = audit_warehouse(reopened(warehouse), SNAPSHOT_DATE)
+    assert not findings.passed
+    assert bag(findings.rows.drop("detail")) == {
+        ("customer_id", "7"): 2,
+        ("customer_id_unique", "1"): 1,
+        ("customer_id_unique", "2"): 1,
+        ("product_id", None): 1,
+        ("product_timeline", None): 1,
+        ("erp_gender_domain", "X"): 1,
+        ("erp_gender_domain", None): 1,
+        ("sales_consistency", "SO2"): 1,
+        ("fact_orphans", "SO2"): 2,
+    }
+    assert '"gen":"M"' in findings.rows.where("record_id = 'X'").first().detail
+    assert ("M", "Male", False, 1) in bag(jobs.check_gender_labels(spark, warehouse))

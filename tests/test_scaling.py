@@ -6,15 +6,20 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.analytics.segments import customers_by_segment
+from starhouse.analytics.shares import category_shares
+from starhouse.analytics.trends import cohort_retention, monthly_sales, year_over_year
 from starhouse.gold.dimensions import CUSTOMER_DIMENSION
-from starhouse.gold.star import Star
+from starhouse.gold.star import Star, define_session_views
 from starhouse.incremental.sales import monthly_totals
 from starhouse.operators.joins import join_summary
 from starhouse.operators.numbering import numbered, numbering_sql
 from starhouse.operators.running import with_running_totals
 from starhouse.operators.validity import with_end_date
+from starhouse.registry import JOBS
 from starhouse.silver.jobs import read_silver
-from starhouse.warehouse.tables import CUSTOMERS, DEMOGRAPHICS, SALES, Layer
+from starhouse.sources.extracts import data_lines, extract_session, read_lines
+from starhouse.warehouse.tables import BRONZE, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, Layer
 from tests.support import plan_of, settings
 
 # A cluster in miniature: nothing fits a broadcast, and a partition of a few KB is a large one.
@@ -85,7 +90,7 @@ def test_copies_of_one_row_are_spread_for_numbering(skewed):
 
 def test_a_view_is_numbered_by_many_tasks(spark, skewed):
     keyed = "SELECT *, struct(key, id) AS _key FROM {rows}"
-    view = spark.sql(numbering_sql(keyed, ["key", "id"], "n", keyed, tasks=16), rows=skewed)
+    view = spark.sql(numbering_sql(keyed, ["key", "id"], "n", tasks=16), rows=skewed)
     assert largest_share(view) < 0.2
 
 
@@ -110,9 +115,80 @@ def test_the_fact_splits_a_hot_customer(spark, small_folder, skewed, wanted, has
     assert re.search(rf"{join}Join\(skew=true\).*\nLeft keys \[1\]: \[sls_cust_id", plan_of(fact))
 
 
-def test_the_customer_dimension_splits_a_placeholder_id_of_the_erp(spark, small_folder, skewed):
-    columns = {"cid": F.col("key").cast("string"), "gen": F.md5(F.col("id").cast("string"))}
-    silver = with_hot_key(read_silver(spark, small_folder), DEMOGRAPHICS, columns, skewed)
-    rows = CUSTOMER_DIMENSION.rows(silver)
+def final_plan(rows: DataFrame) -> str:
+    """The operators that a query has really run, without those whose results were reused."""
     rows.collect()
-    assert "SortMergeJoin(skew=true) LeftSemi" in plan_of(rows)
+    lines, skipped_below = [], None
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if "== Initial Plan ==" in line and (skipped_below is None or indent < skipped_below):
+            skipped_below = indent
+        elif skipped_below is None or indent < skipped_below:
+            lines.append(line)
+            skipped_below = None
+    return "\n".join(lines)
+
+
+def joins_in(plan: str, column: str = "") -> int:
+    return len(re.findall(rf"Join(?:\(skew=true\))? \[{column}", plan))
+
+
+def test_the_rows_of_an_erp_id_are_counted_before_they_are_shuffled(spark, small_folder, miniature):
+    plan = final_plan(CUSTOMER_DIMENSION.rows(read_silver(spark, small_folder)))
+    assert joins_in(plan) == plan.count("partial_count(1)") == 2
+
+
+@pytest.mark.parametrize("birthdates", [1, 30_000])
+def test_a_customer_with_very_many_erp_rows_is_spread_in_view_and_build(
+    spark, small_folder, skewed, birthdates
+):
+    silver = read_silver(spark, small_folder)
+    number = silver[CUSTOMERS].agg(F.max("cst_key")).first()[0]
+    born = F.date_from_unix_date((F.col("id") % birthdates).cast("int"))
+    silver = with_hot_key(silver, DEMOGRAPHICS, {"cid": F.lit(number), "bdate": born}, skewed)
+
+    define_session_views(spark, silver)
+    assert largest_share(spark.table("dim_customers")) < 0.2
+    for wanted in (["customer_key"], ["birthdate"], []):
+        built = CUSTOMER_DIMENSION.build(silver, wanted, None)
+        sizes = [row["count"] for row in built.groupBy(F.input_file_name()).count().collect()]
+        assert max(sizes) < 0.2 * sum(sizes) and sum(sizes) >= 60_000
+
+
+def test_copies_of_an_undated_product_are_spread_in_the_view(spark, small_folder, skewed):
+    silver = read_silver(spark, small_folder)
+    define_session_views(spark, with_hot_key(silver, PRODUCTS, {"prd_key": F.lit("P")}, skewed))
+    assert largest_share(spark.table("dim_products")) < 0.2
+
+
+@pytest.mark.parametrize("job", ["dim_customers", "fact_sales", "query_gold"])
+def test_a_query_joins_customers_to_the_erp_once(spark, small_folder, miniature, job):
+    assert joins_in(final_plan(JOBS[job](spark, small_folder)), "cst_key") == 2
+
+
+@pytest.mark.parametrize("job", ["gold_quality_report", "check_fact_orphans"])
+def test_the_orphan_checks_join_the_lines_twice(spark, small_folder, miniature, job):
+    assert joins_in(final_plan(JOBS[job](spark, small_folder))) == 2
+
+
+@pytest.mark.parametrize(
+    ("analysis", "wanted"),
+    [
+        (customers_by_segment, ["customer_id"]),
+        (monthly_sales, ["customer_id"]),
+        (cohort_retention, ["customer_id"]),
+        (year_over_year, ["product_key", "product_name"]),
+        (category_shares, ["category"]),
+    ],
+)
+def test_analyses_aggregate_below_their_dimension(spark, small_folder, miniature, analysis, wanted):
+    plan = final_plan(analysis(Star.over(read_silver(spark, small_folder), wanted)))
+    below_join = plan.partition("Join [member")[2] or plan.partition("Join(skew=true) [member")[2]
+    assert "HashAggregate(keys=[member" in below_join.partition("FileScan")[0]
+
+
+def test_headers_are_dropped_within_the_scan(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("header\nline")
+    lines = data_lines(read_lines(extract_session(spark).read, str(tmp_path)), BRONZE[SALES])
+    plan = final_plan(lines.where("reason IS NULL"))
+    assert "Exchange" not in plan and plan.count("split(") == 1

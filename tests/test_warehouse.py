@@ -2,19 +2,22 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.gold.descriptions import DESCRIPTIONS
 from starhouse.gold.jobs import gold_catalog, read_star
-from starhouse.plans import jobs
-from starhouse.plans.lifecycle import open_warehouse
+from starhouse.plans import jobs, publish
+from starhouse.plans.lifecycle import open_warehouse, reset_and_report
 from starhouse.plans.publish import (
     CHECKED_SALES,
     CUSTOMER_SNAPSHOT,
     FACT_SNAPSHOT,
+    JUDGED_SALES,
     PRODUCT_SNAPSHOT,
     REJECTED_SALES,
+    SNAPSHOT,
     PublicationInvalid,
     publish_checked_sales,
     store_snapshot,
@@ -27,7 +30,7 @@ from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.load_log import LOAD_LOG
-from starhouse.warehouse.tables import BRONZE, CUSTOMERS, LOCATIONS, SILVER, Table
+from starhouse.warehouse.tables import BRONZE, CUSTOMERS, LOCATIONS, SALES, SILVER, Layer, Table
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -67,13 +70,52 @@ def test_rows_survive_reopening_and_only_a_reset_removes_them(
 
     later = open_warehouse(reopened(warehouse))
     assert bag(spark.table(later.name_of("silver", LOCATIONS))) == stored
-    assert spark.table(later.name_of("audit", "load_log")).count() == 2
+    assert spark.table(later.name_of("audit", "load_log")).count() == 4
 
     emptied = open_warehouse(reopened(warehouse), reset=True)
     assert emptied.read(SILVER[LOCATIONS]).isEmpty() and emptied.read(LOAD_LOG).isEmpty()
     assert note.exists()
 
 
+def add_user_objects(spark, warehouse, outside: str) -> Table:
+    own = Table("silver", "notes", {"id": "bigint"})
+    warehouse.replace(own, spark.range(2))
+    warehouse.create_layer("gold")
+    spark.range(3).write.saveAsTable(warehouse.name_of("gold", "mine"))
+    spark.range(4).write.saveAsTable(warehouse.name_of("gold", "linked"), path=outside)
+    spark.sql(f"CREATE VIEW {warehouse.name_of('gold', 'look')} AS SELECT 1 AS one")
+    return own
+
+
+def test_a_reset_removes_what_users_added_but_nothing_outside(
+    spark, warehouse, odd_folder, tmp_path
+):
+    jobs.load_silver(spark, odd_folder, warehouse)
+    for _ in range(2):
+        publish_checked_sales(warehouse, frame(spark, FACT_SNAPSHOT.schema, [[None] * 9]))
+    own = add_user_objects(spark, warehouse, str(tmp_path / "outside"))
+
+    listed = jobs.init_warehouse(spark, odd_folder, warehouse, reset=True)
+    assert_matches_sql(listed, odd_folder, "SELECT * FROM init_warehouse")
+    assert warehouse.read(own).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "outside")).count() == 4
+    for layer in ("silver", "gold", "audit"):
+        files = (tmp_path / "warehouse" / layer).rglob("*.parquet")
+        assert not any(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_reset_reports_what_is_gone(spark, warehouse, tmp_path):
+    add_user_objects(spark, warehouse, str(tmp_path / "outside"))
+    report = reset_and_report(warehouse)
+    assert report.where("rows_before = 0 AND rows_after = 0").count() == 15
+    assert set(bag(report.where("rows_after IS NULL").drop("layer", "rows_after"))) == {
+        ("notes", "table", 2),
+        ("mine", "table", 3),
+        ("linked", "table", 4),
+        ("look", "view", 1),
+    }
+
+
 def test_a_prefix_cannot_serve_two_folders(spark, warehouse, tmp_path):
     warehouse.create(BRONZE[LOCATIONS])
     with pytest.raises(ValueError, match="in use elsewhere"):
@@ -120,7 +162,7 @@ def test_refresh_builds_and_checks_the_star_of_the_files(
         parsed,
         "SELECT * FROM silver_quality_report UNION ALL SELECT * FROM gold_quality_report",
     )
-    assert bag(warehouse.read(LOAD_LOG).select("layer", "status")) == {
+    assert bag(warehouse.read(LOAD_LOG).where("status != 'started'").select("layer", "status")) == {
         ("bronze", "loaded"): 6,
         ("silver", "loaded"): 6,
         ("audit", "loaded"): 1,
@@ -140,6 +182,39 @@ def test_a_snapshot_replaces_the_last_and_is_validated(spark, warehouse, small_f
         validate_snapshot(warehouse)
 
 
+def refuse(*_):
+    raise PublicationInvalid("made-up fault")
+
+
+def test_a_snapshot_that_fails_or_is_invalid_leaves_all_three_old_tables(
+    spark, warehouse, small_folder, odd_folder, monkeypatch
+):
+    store_snapshot(warehouse, read_silver(spark, odd_folder))
+    old = [bag(warehouse.read(table)) for table in SNAPSHOT]
+
+    silver = read_silver(spark, small_folder)
+    failing = silver[SALES].where("assert_true(sls_cust_id < 0, 'outage') IS NULL")
+    with pytest.raises(Exception, match="outage"):
+        store_snapshot(warehouse, Layer(lambda name: failing if name == SALES else silver[name]))
+    monkeypatch.setattr(publish, "_validate_keys", refuse)
+    with pytest.raises(PublicationInvalid):
+        store_snapshot(warehouse, silver)
+    for view in (warehouse, reopened(warehouse)):
+        assert [bag(view.read(table)) for table in SNAPSHOT] == old
+
+
+def test_checked_sales_are_validated_before_they_replace_the_old(
+    spark, warehouse, odd_folder, monkeypatch
+):
+    fact = read_star(spark, odd_folder).fact
+    publish_checked_sales(warehouse, fact)
+    old = [bag(warehouse.read(table)) for table in JUDGED_SALES]
+    monkeypatch.setattr(publish, "_validate_split", refuse)
+    with pytest.raises(PublicationInvalid):
+        publish_checked_sales(warehouse, fact.limit(1))
+    assert [bag(warehouse.read(table)) for table in JUDGED_SALES] == old
+
+
 def test_published_and_rejected_sales_add_up_to_the_fact(spark, warehouse, odd_folder):
     fact = read_star(spark, odd_folder).fact
     for _ in range(2):
