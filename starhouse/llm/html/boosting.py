@@ -46,16 +46,17 @@ class BoostedTrees:
         cls,
         examples: np.ndarray,
         answers: np.ndarray,
-        trees: int = 120,
+        trees: int = 200,
         depth: int = 5,
-        rate: float = 0.3,
+        rate: float = 0.2,
         examples_per_tree: int = 5000,
         seed: int = 0,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by Newton steps.
 
         Each tree sees examples drawn in proportion to their gradients and weighted to make up for
-        it, so that the many examples that are already right cost next to nothing.
+        it, so that the many examples that are already right cost next to nothing. It also sees only
+        half of the features, so that the model doesn't come to rest on any one of them.
         """
         random = np.random.default_rng(seed)
         cuts = np.array([_cuts(values) for values in examples])
@@ -68,8 +69,9 @@ class BoostedTrees:
             chance = np.minimum(examples_per_tree * weight / weight.sum(), 1)
             drawn = np.flatnonzero(random.random(len(chance)) < chance)
             derivatives = np.array([gradient[drawn], curvature[drawn]]) / chance[drawn]
-            features, last_bins, steps = _grow(bins[:, drawn], derivatives, depth)
-            grown.append(Tree(features, cuts[features, last_bins], rate * steps))
+            offered = random.permutation(len(bins))[len(bins) // 2 :]
+            chosen, last_bins, steps = _grow(bins[np.ix_(offered, drawn)], derivatives, depth)
+            grown.append(Tree(offered[chosen], cuts[offered[chosen], last_bins], rate * steps))
             log_odds += grown[-1].predict(examples)
         return cls(tuple(grown))
 

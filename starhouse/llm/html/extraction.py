@@ -21,7 +21,7 @@ from starhouse.llm.html.layouts import example_pages
 from starhouse.llm.html.tree import Forest
 from starhouse.llm.workers import apply_kernel, whole_text
 
-TRAINING_PAGES = 2000
+TRAINING_PAGES = 4000
 
 
 @dataclass(frozen=True)

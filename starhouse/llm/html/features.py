@@ -89,6 +89,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # The branch is the subtree by which a node hangs off the path from the page to that body.
     branch = nearest((with_densest == parents) | (with_densest == nodes))
     siblings = over_children(np.ones(len(nodes)))[parents]
+    _, family = np.unique(parents * (len(_KINDS) + 1) + kinds, return_inverse=True)
 
     def earlier_on_page(values: np.ndarray) -> np.ndarray:
         before = offsets_of(values)
@@ -124,6 +125,8 @@ def node_features(forest: Forest) -> np.ndarray:
         page_share[parents[element]],
         # The siblings.
         siblings[element],
+        np.bincount(family)[family[element]],
+        over_children(is_a["title"])[parents[element]],
         (chars / np.maximum(chars[parents], 1))[element],
         (chars[parents] / np.maximum(siblings, 1))[element],
         (over_children(is_a["prose"])[parents] / np.maximum(siblings, 1))[element],

@@ -35,6 +35,7 @@ class _Layout:
         self.main_blocks: list[str] = []
         self.semantic = random.choice([0, 0, 0.5, 1, 1])
         self.named = random.choice([0, 0.7, 1, 1])
+        self.clutter = random.choice([0.2, 0.6, 1, 1, 1.2])
         self.paragraph_words = random.choice([3, 8, 20, 30, 40, 60, 100])
         self.paragraph_tag = random.choice(["p"] * 6 + ["div", "br"])
 
@@ -43,18 +44,22 @@ class _Layout:
         top += self._some((self._advert, 0.4), (self._form, 0.1))
         middle = self._some((self._menu, 0.15), (self._advert, 0.1)) + self._article()
         middle += self._some(*self._after_article(0.3))
-        middle = self._wrapped(middle, 0.4)
-        middle = self._some((self._sidebar, 0.15)) + middle + self._some((self._sidebar, 0.4))
+        left, right = self._some((self._sidebar, 0.15)), self._some((self._sidebar, 0.4))
+        columns = [left, self._wrapped(middle, 0.4), right]
         bottom = self._some((self._advert, 0.15), (self._comments, 0.1), (self._teasers, 0.1))
         bottom += self._some((self._footer, 0.85)) + self._some((self._notice, 0.15))
-        return self._wrapped(self._wrapped(top + self._wrapped(middle, 0.4) + bottom, 0.3), 0.1)
+        if not self.semantic and self._chance(0.2):
+            rows = ("<td>".join(["<tr>", *filter(None, row)]) for row in ([top], columns, [bottom]))
+            return f"<table>{''.join(rows)}</table>"
+        middle = self._wrapped("".join(columns), 0.4)
+        return self._wrapped(self._wrapped(top + middle + bottom, 0.3), 0.1)
 
     def _chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
     def _some(self, *parts: tuple) -> str:
-        """Each part with its probability, in any order."""
-        made = [make() for make, probability in parts if self._chance(probability)]
+        """Each part with its probability on a page of usual clutter, in any order."""
+        made = [make() for make, probability in parts if self._chance(probability * self.clutter)]
         return "".join(self.random.sample(made, len(made)))
 
     def _several(self, make, least: int, most: int) -> str:
@@ -65,7 +70,7 @@ class _Layout:
         return " ".join(self.random.choices(vocabulary, k=count))
 
     def _text(self, typical: int, *tags: str) -> str:
-        tag = self.random.choice(tags or ("p", "p", "div", "span"))
+        tag = self.random.choice(tags or ("p", "p", "div", "span", "span"))
         return f"<{tag}>{self._words(typical)}</{tag}>"
 
     def _link(self, typical: int = 1) -> str:
@@ -229,4 +234,4 @@ class _Layout:
             body = section()
         ending = self._some(*self._after_article(0.1, True), (lambda: self._footer(True), 0.1))
         article = title + body + ending
-        return article if self._chance(0.05) else self._part("content", article)
+        return article if self._chance(0.1) else self._part("content", article)

@@ -161,6 +161,8 @@ class _PageReader:
 
     def _start_tag(self, tag: str, cues: int) -> None:
         tags = self.forest.tags
+        if tag == self.stack[-1].tag and (tag in _HOLD_ONLY_TEXT or tag in _ENDS_WHEN_OPENED):
+            self._close_innermost()
         if tag in _BLOCKS and not self.stack[-1].hidden:
             ended = _ENDS_WHEN_OPENED.get(tag, ())
             while (around := tags[self.stack[-1].block]) in _HOLD_ONLY_TEXT or around in ended:
