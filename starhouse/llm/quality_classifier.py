@@ -114,7 +114,7 @@ def labelled(features: DataFrame, labels: DataFrame, key: str, label: str) -> Da
 
 def fit_discriminant(
     examples: DataFrame,
-    pooling: float = 0.1,
+    pooling: float = 0.3,
     shrinkage: float = 0.05,
     width: int = FEATURE_COUNT,
 ) -> Discriminant:
