@@ -4,9 +4,12 @@
 2. Nodes that share a band bucket with another are suspects. Only their texts are read again.
 3. Every suspect is compared with the hub of each of its buckets, the member with the most bucket
    mates. That connects a group of near copies of any size by a linear number of comparisons.
-4. Where a bucket still holds several groups, the members outside its largest group are compared
-   with the members of other groups, in tiles of bounded size. So no bucket is capped, and only
-   pairs that the sketches cannot rule out leave a tile.
+4. Where a bucket still holds several groups, a member can share with another group at most those of
+   its shingles that occur outside its own. If they are too few, it leaves the bucket. That is
+   exact, and it clears in linear time the buckets that a common passage or template has filled.
+5. Of those who remain, the members outside a bucket's largest group are compared with the members
+   of other groups, in tiles of bounded size. So no bucket is capped, and only pairs that the
+   sketches cannot rule out leave a tile.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +77,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, key: str, text: str)
 
         hub_links = _confirmed(_hub_pairs(suspects, similarity), sets, similarity)
         placed = _regrouped(suspects.withColumn("group", F.col("node")), hub_links)
-        further_links = _confirmed(_pairs_across_groups(placed, similarity), sets, similarity)
+        contenders = stage(_contenders(stage(_unsettled(placed).join(sets, "node")), similarity))
+        open_pairs = _pairs_across_groups(contenders, similarity)
+        further_links = _confirmed(open_pairs, contenders, similarity)
         grouped = _regrouped(placed, further_links).select("node", "group", "document")
 
         firsts = grouped.groupBy("group").agg(F.min("document").alias("leader"))
@@ -124,9 +129,46 @@ def _hub_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pairs_across_groups(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The bucket mates from different groups that the sketches don't rule out, each pair once."""
-    members = placed.select("*", F.posexplode("buckets").alias("place", "bucket"))
+def _in_several_groups(rows: DataFrame, column: str, *figures: Column) -> DataFrame:
+    is_shared = (F.min("group") < F.max("group")).alias("is_shared")
+    return rows.groupBy(column).agg(is_shared, *figures).where("is_shared").drop("is_shared")
+
+
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """The nodes in ``buckets`` of several groups, each with the ``smallest`` size in it."""
+    members = placed.select("node", "group", "summary.size", F.explode("buckets").alias("bucket"))
+    mixed = _in_several_groups(members, "bucket", F.min("size").alias("smallest"))
+    return (
+        join_summary(members, mixed, "bucket")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "smallest"))).alias("buckets"))
+        .join(placed.select("node", "group", "summary"), "node")
+    )
+
+
+def _contenders(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add how many shingles are ``shareable``, and keep the buckets where that may be enough."""
+    shingles = unsettled.select("node", "group", F.explode("shingles").alias("shingle"))
+    shareable = (
+        join_summary(shingles, _in_several_groups(shingles, "shingle"), "shingle")
+        .groupBy("node")
+        .agg(F.count("*").alias("shareable"))
+    )
+
+    def may_link(bucket: Column) -> Column:
+        best_mate = F.greatest(bucket["smallest"], "shareable")
+        return similarity.suffices(F.col("shareable"), F.col("summary.size") + best_mate)
+
+    return (
+        unsettled.join(shareable, "node")
+        .withColumn("buckets", F.filter("buckets", may_link)["bucket"])
+        .where(F.size("buckets") > 0)
+    )
+
+
+def _pairs_across_groups(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The bucket mates from different groups that nothing rules out so far, each pair once."""
+    members = contenders.select("*", F.posexplode("buckets").alias("place", "bucket"))
     mixed = (
         members.groupBy("bucket", "group")
         .count()
@@ -139,8 +181,8 @@ def _pairs_across_groups(placed: DataFrame, similarity: Similarity) -> DataFrame
         .where("rows > 0")
     )
     with_earlier = members.withColumn("earlier", F.slice("buckets", 1, F.col("place")))
-    member = F.struct("node", "group", "summary", "earlier").alias("member")
-    unsettled = stage(join_summary(with_earlier.select("bucket", member), mixed, "bucket"))
+    member = F.struct("node", "group", "summary", "shareable", "earlier").alias("member")
+    tiled = stage(join_summary(with_earlier.select("bucket", member), mixed, "bucket"))
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("member.node"), count)
@@ -148,15 +190,17 @@ def _pairs_across_groups(placed: DataFrame, similarity: Similarity) -> DataFrame
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    strays = unsettled.where("member.group != largest").select(
+    strays = tiled.where("member.group != largest").select(
         "bucket", one_of("rows"), each_of("columns"), "member", "largest"
     )
-    everyone = unsettled.select("bucket", each_of("rows"), one_of("columns"), "member")
+    everyone = tiled.select("bucket", each_of("rows"), one_of("columns"), "member")
     tile = ["bucket", "row", "column"]
+    at_most = F.least("one.shareable", "mate.shareable")
     return (
         strays.toDF(*tile, "one", "largest")
         .join(everyone.toDF(*tile, "mate"), tile)
         .where("mate.group = largest OR one.group < mate.group")
+        .where(similarity.suffices(at_most, F.col("one.summary.size") + F.col("mate.summary.size")))
         .where(similarity.is_plausible(F.col("one.summary"), F.col("mate.summary")))
         .where(~F.arrays_overlap("one.earlier", "mate.earlier"))
         .select("one.node", "mate.node", "one.group", "mate.group")

@@ -116,8 +116,11 @@ class Similarity:
     def holds(self, shingles: Column, others: Column) -> Column:
         """Whether two full shingle sets reach the threshold."""
         shared = F.size(F.array_intersect(shingles, others)).cast("bigint")
-        both = F.size(shingles).cast("bigint") + F.size(others)
-        return (100 + self.percent) * shared >= self.percent * both
+        return self.suffices(shared, F.size(shingles).cast("bigint") + F.size(others))
+
+    def suffices(self, shared: Column, both_sizes: Column) -> Column:
+        """Whether so many shared shingles make near copies of two sets with this sum of sizes."""
+        return (100 + self.percent) * shared >= self.percent * both_sizes
 
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = TextBatch(pc.ascii_lower(texts)).words
