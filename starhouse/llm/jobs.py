@@ -71,7 +71,7 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24, seed: in
     A record is the text in UTF-8 after an eight-byte length; null is stored as the empty text.
     The shards are balanced by ``rows``, so there is no ``grown_shard`` to keep when one is added.
     """
-    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    content = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     records = read_table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + 8).alias("size"),

@@ -8,6 +8,7 @@ its filter would give by chance.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _PREDICTION = "struct<lang_pred:string, score:double, n_ngrams:bigint>"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 # Few enough bytes of text that their hashes stay in the processor's cache.
 _SLICE_SIZE = 2**17
+_NGRAMS_AT_ONCE = 2**20
 # A task sums up its n-gram counts whenever it holds this many.
 _PENDING_COUNTS = 2**20
 
@@ -57,6 +59,10 @@ class FilterDesign:
     slots: int = 2**21
     hashes: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 < self.slots < 2**31 or self.slots % 8:
+            raise ValueError("slots must be a positive multiple of 8 below 2**31")
+
     def slots_of(self, grams: np.ndarray) -> list[np.ndarray]:
         """Per hash function, the slot of each n-gram, by double hashing."""
         low, high = grams.astype(np.uint32), (grams >> 32).astype(np.uint32)
@@ -64,22 +70,23 @@ class FilterDesign:
         return [value * self.slots >> 32 for value in spread]
 
     def ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per order, the hashes of all n-grams and the text that each is from.
+        """The hashes of all n-grams and the text that each is from, a bounded number at a time.
 
         They run over the lower-cased letters, with one space before, between and after the words.
         """
         padded = [f" {text.lower()} " for text in texts.to_pylist()]
         starts = offsets_of([len(text) for text in padded])
         characters = code_points("".join(padded))
-        is_letter = (character_kinds().take(characters) & LETTER).view(bool)
+        is_letter = (character_kinds()[characters] & LETTER).view(bool)
         stays = is_letter | np.roll(is_letter, 1)
         stays[starts[:-1]] = np.logical_or.reduceat(is_letter, starts[:-1])
-        letters = np.where(is_letter, characters, ord(" "))[stays].astype(np.uint64)
+        letters = np.where(is_letter, characters, ord(" "))[stays]
         owners = owners_of(count_between(stays, starts))
-        for order in self.orders:
-            grams = window_hashes(letters, order)
-            within_text = owners[: len(grams)] == owners[order - 1 :]
-            yield grams[within_text], owners[: len(grams)][within_text]
+        for first, order in product(range(0, len(letters), _NGRAMS_AT_ONCE), self.orders):
+            stretch = slice(first, first + _NGRAMS_AT_ONCE + order - 1)
+            grams = window_hashes(letters[stretch].astype(np.uint64), order)
+            at_start, at_end = owners[stretch][: len(grams)], owners[stretch][order - 1 :]
+            yield grams[at_start == at_end], at_start[at_start == at_end]
 
 
 class LanguageFilters:
@@ -157,8 +164,9 @@ def fit_language_filters(
 
         planes = np.zeros((max(-(-len(ranking) // 8), 1), design.slots), np.uint8)
         if ranking:
-            cells = _set_slots(counts, dict(ranking), design).toArrow()
-            planes[cells["plane"].to_numpy(), cells["slot"].to_numpy()] = cells["mask"].to_numpy()
+            filled = _set_slots(counts, dict(ranking), design).toArrow()
+            plane, octet, masks = (column.to_numpy() for column in filled.columns)
+            planes.view("<i8")[plane, octet] = masks
     return LanguageFilters([row["lang"] for row in ranking], planes, design)
 
 
@@ -192,7 +200,7 @@ def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 
 def _set_slots(counts: DataFrame, totals: dict[str, int], design: FilterDesign) -> DataFrame:
-    """The ``mask`` of languages for each ``plane`` and ``slot`` that has any."""
+    """Per plane and eight neighbouring slots, their masks of languages, if any bit is set."""
 
     def slots_of(grams: pa.Array) -> pa.Array:
         return matrix_rows(np.column_stack(design.slots_of(grams.to_numpy().view(np.uint64))))
@@ -209,6 +217,6 @@ def _set_slots(counts: DataFrame, totals: dict[str, int], design: FilterDesign)
     slots = F.explode(F.arrow_udf(slots_of, "array<bigint>")("gram")).alias("slot")
     return (
         members.select("index", slots)
-        .groupBy(F.expr("index div 8").alias("plane"), "slot")
-        .agg(F.expr("bit_or(shiftleft(1, index % 8))").alias("mask"))
+        .groupBy(F.expr("index div 8"), F.expr("slot div 8"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 8) * 8 + index % 8))"))
     )
