@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators.reshape import union_labelled
+from starhouse.scratch import stage, temporary_folder
 from starhouse.sources.archive import with_file_names
 from starhouse.sources.extracts import (
     REJECTION_COLUMNS,
@@ -73,8 +74,10 @@ def _load_table(
     lines = data_lines(read_lines(reading.read, path), table)
     counts = Observation()
     counted = lines.observe(counts, F.count("*").alias("read"))
-    quarantined = with_file_names(counted.where(is_rejected()), path)
-    rejected = warehouse.replace(QUARANTINES[table.name], quarantined)
+    with temporary_folder(reading, table.name) as scratch:
+        # Below a join that turns out empty, Spark would drop the count along with the rows.
+        bad_lines = stage(counted.where(is_rejected()).drop(*table.columns), scratch)
+        rejected = warehouse.replace(QUARANTINES[table.name], with_file_names(bad_lines, path))
 
     read = counts.get["read"]
     if rejected * 100 > read * max_percent:

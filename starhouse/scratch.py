@@ -26,7 +26,9 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starhouse-"))
+    file_system, path = locate(spark, "file:" + tempfile.mkdtemp(prefix="starhouse-"))
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(path.toString())
     return context.getCheckpointDir()
 
 

@@ -64,8 +64,9 @@ def shuffle_width(spark: SparkSession) -> int:
 def twin(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
     """Another session with this one's catalog and, but for ``changes``, its settings."""
     other = spark.newSession()
+    inherited = other.conf.getAll
     for name, value in (spark.conf.getAll | changes).items():
-        if other.conf.isModifiable(name):
+        if inherited.get(name) != value:
             other.conf.set(name, value)
     return other
 

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from starhouse.plans.bronze import load_bronze_layer, rejected_lines
-from starhouse.plans.jobs import bronze_quarantine, load_bronze_stop_on_error
+from starhouse.plans.jobs import bronze_quarantine, load_bronze, load_bronze_stop_on_error
 from starhouse.sources.archive import source_folders, unpack_extracts
 from starhouse.sources.parquet import EXTRACT_LINES
 from starhouse.streaming.jobs import stream_bronze_files
@@ -146,3 +146,10 @@ def test_long_and_foreign_file_names_come_back_unchanged(spark, tmp_path):
     folder = write_tables(tmp_path, {EXTRACT_LINES.name: lines})
     for job in (bronze_quarantine, stream_bronze_files):
         assert sorted(row.file_name for row in job(spark, folder).collect()) == sorted(names)
+
+
+def test_a_flawless_archive_is_counted_even_if_nothing_can_be_broadcast(spark, tmp_path):
+    lines = [("places.csv", number, LOCATIONS, "K1,DE") for number in (1, 2, 3)]
+    folder = write_tables(tmp_path, {EXTRACT_LINES.name: lines})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert (LOCATIONS, 2, 0) in bag(load_bronze(spark, folder))

@@ -100,6 +100,13 @@ def test_loading_twice_gives_the_same_stamped_rows_and_logs_both_runs(spark, war
         assert entry.rows_written == len(stored)
 
 
+def test_every_file_of_the_stored_sales_is_sorted_by_order_date(spark, warehouse, small_folder):
+    load_silver_layer(warehouse, read_bronze(spark, small_folder), SNAPSHOT_DATE, [SALES])
+    for file in warehouse.read(SILVER[SALES]).inputFiles():
+        days = spark.read.parquet(file).select("sls_order_dt").dropna().collect()
+        assert days == sorted(days)
+
+
 def test_a_load_that_breaks_while_writing_is_completed_by_a_restart(spark, warehouse, odd_folder):
     bronze = read_bronze(spark, odd_folder)
     is_first_task = F.spark_partition_id() == 0
