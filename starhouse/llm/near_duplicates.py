@@ -8,8 +8,9 @@
    its shingles that occur outside its own. If they are too few, it leaves the bucket. That is
    exact, and it clears in linear time the buckets that a common passage or template has filled.
 5. Of those who remain, the members outside a bucket's largest group are compared with the members
-   of other groups, in tiles of bounded size. So no bucket is capped, and only pairs that the
-   sketches cannot rule out leave a tile.
+   of other groups, in tiles of bounded size, so no bucket is capped. Their shareable shingles are
+   folded into a second parity bitmap. Each bit in which two of those differ proves a shingle that
+   one text lacks, so even the near misses among variants of one template stay inside the tile.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ TILE_SIDE = 512
 # Up to this many suspects, their keys are sent to the texts instead of shuffling the texts.
 MAX_BROADCAST_KEYS = 500_000
 
+# The 64-bit words of the bitmap of shareable shingles. As plain columns they compare fastest.
+_PARITY = [f"parity_{word}" for word in range(16)]
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
@@ -36,7 +40,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest key that links between near copies lead to, the row's own
     included, and ``kept`` says whether it is the row's own. A text that is null or has no word is
     linked with nothing. Rows are linked by their texts alone, also when they repeat a key. A null
-    key counts as the largest. Other columns are ignored, and an empty table gives no rows.
+    key counts as the largest. Texts of any length are compared in full, and a similarity right at
+    the threshold links. Other columns are ignored, and an empty table gives no rows.
     """
     return _with_leaders(docs, similarity, key, text).select(
         F.col("document.key").alias(key),
@@ -147,12 +152,16 @@ def _unsettled(placed: DataFrame) -> DataFrame:
 
 
 def _contenders(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add how many shingles are ``shareable``, and keep the buckets where that may be enough."""
+    """Count and fold the ``shareable`` shingles, and keep the buckets where they may be enough."""
     shingles = unsettled.select("node", "group", F.explode("shingles").alias("shingle"))
+    word = F.pmod(F.shiftright("shingle", 6), len(_PARITY))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    parity = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(len(_PARITY)))
     shareable = (
         join_summary(shingles, _in_several_groups(shingles, "shingle"), "shingle")
         .groupBy("node")
-        .agg(F.count("*").alias("shareable"))
+        .agg(F.count("*"), *parity)
+        .toDF("node", "shareable", *_PARITY)
     )
 
     def may_link(bucket: Column) -> Column:
@@ -180,25 +189,25 @@ def _pairs_across_groups(contenders: DataFrame, similarity: Similarity) -> DataF
         )
         .where("rows > 0")
     )
+    member = ["node", "group", "summary", "shareable", "earlier", *_PARITY]
     with_earlier = members.withColumn("earlier", F.slice("buckets", 1, F.col("place")))
-    member = F.struct("node", "group", "summary", "shareable", "earlier").alias("member")
-    tiled = stage(join_summary(with_earlier.select("bucket", member), mixed, "bucket"))
+    tiled = stage(join_summary(with_earlier.select("bucket", *member), mixed, "bucket"))
 
     def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("member.node"), count)
+        return F.pmod(F.xxhash64("node"), count).alias(f"among_{count}")
 
     def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    strays = tiled.where("member.group != largest").select(
-        "bucket", one_of("rows"), each_of("columns"), "member", "largest"
-    )
-    everyone = tiled.select("bucket", each_of("rows"), one_of("columns"), "member")
-    tile = ["bucket", "row", "column"]
-    at_most = F.least("one.shareable", "mate.shareable")
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(f"among_{count}")
+
+    strays = tiled.where("`group` != largest")
+    ones = strays.select("bucket", one_of("rows"), each_of("columns"), *member, "largest")
+    mates = tiled.select("bucket", each_of("rows"), one_of("columns"), *member)
+    lacking = " + ".join(f"bit_count(one.{word} ^ mate.{word})" for word in _PARITY)
+    by_parity = F.expr(f"(one.shareable + mate.shareable - ({lacking})) div 2")
+    at_most = F.least("one.shareable", "mate.shareable", by_parity)
     return (
-        strays.toDF(*tile, "one", "largest")
-        .join(everyone.toDF(*tile, "mate"), tile)
+        ones.alias("one")
+        .join(mates.alias("mate"), ["bucket", "among_rows", "among_columns"])
         .where("mate.group = largest OR one.group < mate.group")
         .where(similarity.suffices(at_most, F.col("one.summary.size") + F.col("mate.summary.size")))
         .where(similarity.is_plausible(F.col("one.summary"), F.col("mate.summary")))

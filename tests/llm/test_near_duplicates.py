@@ -47,10 +47,17 @@ def hard_cases() -> list[str | None]:
         for _ in range(random.choice([1, 1, 2, 3])):
             copy[random.randrange(80)] = f"edit{step}"
         drifting.append(copy)
+    # Variants of a template that is absent itself. They link only where their edits coincide.
+    edits = [set(random.sample(range(100), random.choice([2, 2, 3]))) for _ in range(150)]
+    variants = [
+        " ".join(f"v{key}_{at}" if at in edited else f"t{at}" for at in range(100))
+        for key, edited in enumerate(edits)
+    ]
     long_pair = [numbered_words("l", start, 120_000) for start in (0, 9000)]
     same_opening = numbered_words("l", 0, 3000) + " " + numbered_words("m", 0, 3000)
     texts = [*chain, *broken_chain, *sharing, *map(" ".join, drifting), *long_pair, same_opening]
-    return random.sample(texts + ODD_TEXTS * 2 + chain[:1] * 150, len(texts) + 174)
+    texts += variants + ODD_TEXTS * 2 + chain[:1] * 150
+    return random.sample(texts, len(texts))
 
 
 def test_groups_equal_those_of_all_pairs_also_in_small_tiles_without_broadcast(spark, monkeypatch):
