@@ -58,7 +58,11 @@ class Tokenizer:
         return len(self._tokens)
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text. Null and empty texts have none; no text is special."""
+        """The token ids of a whole text, however long. Null and empty texts have none.
+
+        No text stands for a special token. Each row is encoded by itself, so repeated rows get the
+        same ids, an empty table stays empty, and other columns play no part.
+        """
         return apply_kernel(self.encode_batch, whole_text(text), "array<int>", _SLICE_SIZE)
 
     def decode(self, ids: Column | str) -> Column:

@@ -47,7 +47,10 @@ class Extractor:
 
         Character references are decoded, white space within a block becomes one space, and blocks
         are joined by line feeds in page order; ``<br>`` ends a block. The result is empty for null
-        and for pages without main text. Pages are handled one by one, so nothing is shuffled.
+        and for pages without main text. A node whose scores add up to exactly 0 is dropped.
+
+        Each page is handled by itself, whatever its length or depth. So repeated rows get the same
+        text, an empty table stays empty, and other columns play no part.
         """
         return apply_kernel(self._main_texts, whole_text(html), "string")
 

@@ -110,7 +110,10 @@ class LanguageFilters:
         return apply_kernel(self._predictions, whole_text(text), _PREDICTION, _SLICE_SIZE)
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add the fields of ``predict`` to every row, in place of any columns of those names."""
+        """Add the fields of ``predict`` to every row, in place of any columns of those names.
+
+        Texts of any length count in full, repeated rows agree, and an empty table stays empty.
+        """
         return with_fields(docs, self.predict(text))
 
     def _hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -84,7 +84,11 @@ class Discriminant:
         return self.good is not None and self.bad is not None
 
     def score(self, features: Column | str) -> Column:
-        """The probability that a document with these ``quality_features`` is good."""
+        """The probability that a document with these ``quality_features`` is good.
+
+        It is never null, also for null, empty and very long texts. Each row is scored by itself, so
+        repeated rows agree, an empty table stays empty, and other columns play no part.
+        """
         if not self.tells_apart:
             return F.lit(self.good_share)
         return apply_kernel(self._scores, features, "double")

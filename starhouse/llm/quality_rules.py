@@ -71,7 +71,9 @@ class LabelModel:
         """Add ``quality_probability``, ``kept`` and the names of the rules with ``objections``.
 
         They replace columns of those names. A probability equal to ``min_probability`` is kept.
-        Where all rules abstain, as they do on nulls, it is the share of good documents.
+        Where all rules abstain, as they do on nulls, it is the share of good documents. Repeated
+        rows get the same verdict, and an empty table stays empty. Of the default rules only that of
+        length objects to an empty text, so a minimum length has to be enforced separately.
         """
         log_odds = F.lit(self._prior_log_odds)
         for rule, weights in zip(self.rules, self._vote_weights.tolist()):
