@@ -6,6 +6,9 @@ executor never costs more than the stage at hand. Run it as
     spark-submit corpus_pipeline.py FOLDER OUTPUT
 
 where FOLDER holds ``documents.parquet`` and ``labels.parquet``, and OUTPUT does not exist yet.
+
+All stages read whole texts of any length, turn an empty table into an empty one, and pass further
+columns through. Each copy of a repeated row is treated alike, except by the deduplication.
 """
 
 from argparse import ArgumentParser
@@ -72,7 +75,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and whether they decode to it again.
 
-    Null and empty texts have no tokens. Every row gives one row.
+    Null and empty texts have no tokens. Every row gives one row, and the three new columns replace
+    any of the same names.
     """
     return with_fields(docs, Tokenizer.from_file().encode_checked("text")).drop("text")
 
