@@ -1,8 +1,11 @@
 """Opening and resetting a warehouse with everything that any job may have stored in it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.gold.descriptions import DESCRIPTIONS
 from starhouse.incremental.customers import CUSTOMER_KEYS
 from starhouse.incremental.live import LiveTable
 from starhouse.incremental.products import REJECTED_PRODUCT_CHANGES
@@ -14,6 +17,7 @@ from starhouse.plans.refresh import QUALITY_REPORT
 from starhouse.plans.reports import REPORT_TABLES
 from starhouse.plans.setup import LAYERS, inventory, set_up
 from starhouse.scratch import stage
+from starhouse.session import concurrently
 from starhouse.streaming.customers import STREAMED_CUSTOMERS
 from starhouse.streaming.extracts import LANDED, LANDED_QUARANTINES
 from starhouse.streaming.sales import SALES_STREAM_TABLES
@@ -49,13 +53,7 @@ def open_warehouse(warehouse: Warehouse, reset: bool = False) -> Warehouse:
     has made in its schemas. That goes through the catalog, so other files are left alone.
     """
     if reset:
-        found = {layer: warehouse.objects(layer) for layer in (*LAYERS, LOAD_LOG.layer)}
-        for layer, objects in found.items():
-            for name, kind in objects.items():
-                warehouse.drop_object(layer, name, kind)
-        # A catalog that doesn't persist may not know all that is stored.
-        for table in ALL_TABLES:
-            warehouse.drop(table)
+        _drop_everything(warehouse)
     else:
         for table in filter(warehouse.holds, ALL_TABLES):
             warehouse.create(table)
@@ -83,3 +81,26 @@ def reset_and_report(warehouse: Warehouse) -> DataFrame:
         "rows_before",
         "rows_after",
     )
+
+
+def _drop_everything(warehouse: Warehouse) -> None:
+    # Listing comes first, as it refuses a schema that belongs to another warehouse.
+    found = [
+        (layer, name, kind)
+        for layer in (LOAD_LOG.layer, *reversed(LAYERS))
+        for name, kind in warehouse.objects(layer).items()
+    ]
+    # The declared tables count even if unlisted: a catalog that doesn't persist may not know them.
+    tables = {(table.layer, table.name): table for table in ALL_TABLES}
+    for layer, name, kind in found:
+        if kind == "table" and (layer, name) not in tables:
+            tables[layer, name] = warehouse.described(layer, name)
+
+    def readers_first(listed: tuple[str, str, str]) -> tuple[bool, ...]:
+        _, name, kind = listed
+        return kind == "table", name in DESCRIPTIONS, name != "fact_sales"
+
+    for listed in sorted(found, key=readers_first):
+        warehouse.unregister(*listed)
+    stored = filter(warehouse.holds, tables.values())
+    concurrently(warehouse.spark, [partial(warehouse.drop, table) for table in stored])

@@ -204,17 +204,16 @@ class Warehouse:
             if not listed.isTemporary
         }
 
-    def drop_object(self, layer: str, name: str, kind: str) -> None:
-        """Drop any one of a layer's ``objects``. Rows that lie outside the warehouse stay."""
-        full_name = self.name_of(layer, f"`{name}`")
-        columns = self.spark.catalog.listColumns(full_name) if kind == "table" else []
-        self.spark.sql(f"DROP {kind} {full_name}")
+    def described(self, layer: str, name: str) -> Table:
+        """A table as the catalog describes it, whoever made it."""
+        columns = self.spark.catalog.listColumns(self.name_of(layer, f"`{name}`"))
+        partition_by = columns[-1].name if columns[-1].isPartition else None
+        return Table(layer, name, {each.name: each.dataType for each in columns}, partition_by)
+
+    def unregister(self, layer: str, name: str, kind: str) -> None:
+        """Take one of a layer's ``objects`` out of the catalog. Only managed tables lose rows."""
+        self.spark.sql(f"DROP {kind} {self.name_of(layer, f'`{name}`')}")
         self._registered.discard(self.name_of(layer, name))
-        # Spark has deleted the rows of a managed table, but not those stored through this class.
-        if columns and sum(column.isPartition for column in columns) <= 1:
-            types = {column.name: column.dataType for column in columns}
-            partition_by = columns[-1].name if columns[-1].isPartition else None
-            self.drop(Table(layer, name, types, partition_by))
 
     def _register(self, table: Table, name: str) -> None:
         location = self._location(table)
