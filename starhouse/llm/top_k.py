@@ -41,11 +41,28 @@ def quantised(vector: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class Blocks:
-    """How many queries and candidates a task holds, and how many dimensions it adds in one step."""
+    """How many queries and candidates a task holds, and how many dimensions it adds in one step.
 
-    queries: int = 2048
-    candidates: int = 16384
+    Every vector is sent once per block of the other side, so large blocks save shuffling. Blocks of
+    wide vectors are cut down to about ``components`` numbers, which bounds a task's memory.
+    """
+
+    queries: int = 16384
+    candidates: int = 65536
     dimensions: int = 8
+    components: int = 2**22
+
+    def counts(self, queries: int, candidates: int, width: int, k: int) -> tuple[int, int]:
+        """The fewest blocks of queries and of candidates that keep these limits."""
+
+        def needed(rows: int, most_rows: int, numbers_per_row: int) -> int:
+            fitting = min(most_rows, max(self.components // numbers_per_row, 1))
+            return max(-(-rows // fitting), 1)
+
+        return (
+            needed(queries, self.queries, width + k),
+            needed(candidates, self.candidates, max(width, 1)),
+        )
 
 
 def top_inner_products(
@@ -70,8 +87,11 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     asking, offered = (stage(_usable(rows, key, vector)) for rows in (queries, candidates))
-    query_blocks = max(-(-asking.count() // blocks.queries), 1)
-    candidate_blocks = max(-(-offered.count() // blocks.candidates), 1)
+    sizes, widths = zip(_shape(asking), _shape(offered))
+    query_blocks, candidate_blocks = blocks.counts(*sizes, max(widths), k)
+    # Where there are fewer tiles than cores, cutting the candidates further copies only queries.
+    cores = asking.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(candidate_blocks, cores // query_blocks)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int")
@@ -103,6 +123,12 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.withColumn("serial", F.monotonically_increasing_id())
 
 
+def _shape(usable: DataFrame) -> tuple[int, int]:
+    """The number of vectors and the most components that any has."""
+    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return count, width or 0
+
+
 @dataclass(frozen=True)
 class _Columns:
     """Vectors in vertical layout.

@@ -48,6 +48,22 @@ def test_results_equal_a_full_search(spark, kind):
     assert bag(found) == searched_in_full(rows[::7], rows, 5)
 
 
+@pytest.mark.parametrize(("width", "k"), [(0, 1), (64, 20), (4096, 20), (64, 10_000)])
+def test_blocks_hold_a_bounded_number_of_components_and_matches(width, k):
+    blocks, queries, candidates = Blocks(), 10**7, 10**9
+    query_blocks, candidate_blocks = blocks.counts(queries, candidates, width, k)
+    assert queries / query_blocks <= min(blocks.queries, blocks.components / (width + k))
+    assert candidates / candidate_blocks <= blocks.candidates
+    assert candidates / candidate_blocks * width <= blocks.components
+
+
+def test_a_vector_wider_than_a_block_is_searched_in_full(spark):
+    rows = [(1, [1] * 50), (2, [0] * 49 + [7]), (3, [2, 2]), (4, [])]
+    vectors = vectors_of(spark, rows)
+    found = top_inner_products(vectors, vectors, 2, blocks=Blocks(components=10))
+    assert bag(found) == searched_in_full(rows, rows, 2)
+
+
 def test_unusable_rows_take_no_part_and_repeated_rows_all_do(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [-3, -1]), (3, [0, 0])]
     unusable = [(None, [9, 9]), (4, None), (5, [9, None]), (6, [2**40, 0])]
