@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.analytics.segments import STANDARD_SEGMENTS, SegmentRule, lifespan_months
+from starhouse.analytics.segments import STANDARD_SEGMENTS, SegmentRule
 from starhouse.functions.dates import completed_years, months_apart
 from starhouse.functions.numbers import band, total
 from starhouse.functions.text import UNKNOWN
@@ -21,22 +21,42 @@ AGE_BREAKPOINTS = (30, 40, 50)
 MID_TIER_SALES = (10_000, 50_000)
 
 
-def key_figures(fact: DataFrame, key: str, as_of: date, *more: Column) -> DataFrame:
-    """Per non-null ``key``: orders, revenue, units, last sale, lifespan, recency and ``more``."""
-    return (
+def key_figures(fact: DataFrame, key: str, as_of: date, **distinct_counts: str) -> DataFrame:
+    """Per non-null ``key``: orders, revenue, units, mean price, last sale, lifespan and recency.
+
+    ``distinct_counts`` maps further figures to the columns whose values they count. Spark would
+    copy each line once per distinct count and once more for the sums. Here the sums go with the
+    orders, and a hot key is still spread over tasks by the values that are counted.
+    """
+    counted = {"order_count": "order_number", **distinct_counts}
+    price = F.try_divide("sales_amount", "quantity")
+    per_value = (
         filled(fact, key, "sales_date")
-        .groupBy(key)
+        .groupingSets([[key, column] for column in counted.values()], key, *counted.values())
         .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            total("sales_amount").alias("total_sales"),
-            total("quantity").alias("total_quantity"),
-            F.max("sales_date").alias("last_sale_date"),
-            lifespan_months().alias("lifespan_months"),
-            months_apart(F.max("sales_date"), F.lit(as_of)).alias("recency_months"),
-            *more,
+            (F.grouping("order_number") == 0).alias("is_order"),
+            F.sum("sales_amount").alias("sales"),
+            F.sum("quantity").alias("units"),
+            F.sum(price).alias("prices"),
+            F.count(price).alias("priced_lines"),
+            F.min("sales_date").alias("first_day"),
+            F.max("sales_date").alias("last_day"),
         )
     )
 
+    def over_orders(column: str) -> Column:
+        return total(F.when(F.col("is_order"), F.col(column)))
+
+    return per_value.groupBy(key).agg(
+        *(F.count(column).alias(name) for name, column in counted.items()),
+        over_orders("sales").alias("total_sales"),
+        over_orders("units").alias("total_quantity"),
+        F.try_divide(over_orders("prices"), over_orders("priced_lines")).alias("avg_selling_price"),
+        F.max("last_day").alias("last_sale_date"),
+        months_apart(F.min("first_day"), F.max("last_day")).alias("lifespan_months"),
+        months_apart(F.max("last_day"), F.lit(as_of)).alias("recency_months"),
+    )
+
 
 def customer_report(
     fact: DataFrame,
@@ -46,8 +66,7 @@ def customer_report(
     age_breakpoints: Sequence[int] = AGE_BREAKPOINTS,
 ) -> DataFrame:
     """Per buying customer: age, segment, totals, recency and spend per order and per month."""
-    product_count = F.count_distinct("product_key").alias("product_count")
-    figures = key_figures(fact, "customer_key", as_of, product_count)
+    figures = key_figures(fact, "customer_key", as_of, product_count="product_key")
     age = completed_years(F.col("birthdate"), F.lit(as_of))
     return figures.join(customers, "customer_key", "left").select(
         "customer_key",
@@ -73,13 +92,7 @@ def product_report(
     fact: DataFrame, products: DataFrame, as_of: date, mid_tier: tuple[int, int] = MID_TIER_SALES
 ) -> DataFrame:
     """Per sold product: tier, totals, recency, mean selling price and revenue per month."""
-    figures = key_figures(
-        fact,
-        "product_key",
-        as_of,
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.avg(F.try_divide("sales_amount", "quantity")).alias("avg_selling_price"),
-    )
+    figures = key_figures(fact, "product_key", as_of, customer_count="customer_key")
     sales, (low, high) = F.col("total_sales"), mid_tier
     return figures.join(products, "product_key", "left").select(
         "product_key",

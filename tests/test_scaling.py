@@ -187,6 +187,12 @@ def test_analyses_aggregate_below_their_dimension(spark, small_folder, miniature
     assert "HashAggregate(keys=[member" in below_join.partition("FileScan")[0]
 
 
+@pytest.mark.parametrize("job", ["report_customers", "report_products"])
+def test_the_reports_make_one_row_of_a_line_per_distinct_count(spark, small_folder, job):
+    (copies,) = re.findall(r"Expand \[(\[.*\])\], ", final_plan(JOBS[job](spark, small_folder)))
+    assert copies.count("[") == 2
+
+
 def test_headers_are_dropped_within_the_scan(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("header\nline")
     lines = data_lines(read_lines(extract_session(spark).read, str(tmp_path)), BRONZE[SALES])
