@@ -43,11 +43,19 @@ def ship_library(spark: SparkSession) -> None:
 def apply_kernel(
     kernel: Kernel, values: Column | str, returns: str, slice_size: int = SLICE_SIZE
 ) -> Column:
-    """The column that ``kernel`` computes from ``values``, one slice of rows at a time."""
+    """The column that ``kernel`` computes from ``values``, one slice of rows at a time.
+
+    Each slice's result is handed back at once, so neither the worker nor the executor ever holds
+    that of a whole batch, which for token ids is larger than the text.
+    """
     ship_library(SparkSession.active())
 
-    def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[part]) for part in slices(batch, slice_size)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch, slice_size):
+                yield kernel(batch[part])
+            # Workers outlive their tasks, and Arrow would keep the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     # Unmarked, the kernel would run once more for every filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(values)
