@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.columns import with_fields
+from starhouse.llm.lookups import sent_if_few
 from starhouse.llm.odd_sketches import Similarity
 from starhouse.operators.components import connected_components
 from starhouse.operators.dedup import keep_first
@@ -25,8 +26,6 @@ from starhouse.scratch import scratch_scope, stage
 
 # A tile sets about this many members of a bucket against as many others.
 TILE_SIDE = 512
-# Up to this many suspects, their keys are sent to the texts instead of shuffling the texts.
-MAX_BROADCAST_KEYS = 500_000
 
 # The 64-bit words of the bitmap of shareable shingles. As plain columns they compare fastest.
 _PARITY = [f"parity_{word}" for word in range(16)]
@@ -57,11 +56,22 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is a row with the group's smallest key. Of rows that repeat both key and text, one stays.
+    Only those are brought together for that; all others are just held against the keys to drop.
     """
-    leaders = _with_leaders(docs, similarity, key, text).where("document = leader")
+    with scratch_scope(docs.sparkSession) as keep:
+        leads = F.expr("document = leader").alias("leads")
+        verdicts = _with_leaders(docs, similarity, key, text).groupBy("document", leads).count()
+        surplus = keep(verdicts.where("count > 1 OR NOT leads"))
     packed = docs.select(_identity(key, text), F.struct("*").alias("row"))
-    distinct = keep_first(packed, ["document"], ["document"])
-    return distinct.join(leaders.select("document").distinct(), "document").select("row.*")
+
+    def held_against(listed: DataFrame, how: str) -> DataFrame:
+        return packed.join(sent_if_few(listed.select("document")), "document", how)
+
+    kept, repeated = held_against(surplus, "anti"), surplus.where("leads")
+    # Spark would scan the texts a second time even for an empty list.
+    if not repeated.isEmpty():
+        kept = kept.union(keep_first(held_against(repeated, "semi"), ["document"], ["document"]))
+    return kept.select("row.*")
 
 
 def _identity(key: str, text: str) -> Column:
@@ -115,9 +125,7 @@ def _suspects(nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = suspects.select("document", "node")
-    if suspects.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
+    wanted = sent_if_few(suspects.select("document", "node"))
     found = keep_first(texts.join(wanted, "document").drop("document"), ["node"], ["node"])
     return found.select("node", similarity.shingles("text").alias("shingles"))
 

@@ -5,12 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.llm import jobs, near_duplicates
+from starhouse.llm import jobs, lookups, near_duplicates
 from starhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from starhouse.llm.odd_sketches import Similarity
 from starhouse.llm.specs import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.corpus import ODD_TEXTS, documents, stated_rows, with_clutter, words_of
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of, settings
 
 
 def shingle_set(text: str | None, width: int = 5) -> set[tuple]:
@@ -62,7 +62,7 @@ def hard_cases() -> list[str | None]:
 
 def test_groups_equal_those_of_all_pairs_also_in_small_tiles_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
     texts = hard_cases()
     docs = with_clutter(documents(spark, enumerate(texts)), "size", "node", "kept", "document")
     assert bag(near_duplicate_groups(docs)) == grouped_by_all_pairs(texts)
@@ -90,7 +90,9 @@ def test_rows_with_null_or_repeated_keys_are_linked_by_their_texts(spark):
     }
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_one_whole_row_of_each_group_stays(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", few_keys)
     docs = with_clutter(documents(spark, [*REPEATED_KEYS, (8, None), (9, "")]), "leader")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
@@ -100,6 +102,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     )
 
 
+def test_few_copies_are_dropped_without_shuffling_the_texts(spark):
+    kept = drop_near_duplicates(documents(spark, enumerate(["a b", "A B", "c"])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    final_plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    assert "LeftAnti" in final_plan and "ShuffleQueryStage" not in final_plan
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
