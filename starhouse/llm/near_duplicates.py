@@ -95,7 +95,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, key: str, text: str)
         contenders = stage(_contenders(stage(_unsettled(placed).join(sets, "node")), similarity))
         open_pairs = _pairs_across_groups(contenders, similarity)
         further_links = _confirmed(open_pairs, contenders, similarity)
-        grouped = _regrouped(placed, further_links).select("node", "group", "document")
+        grouped = _regrouped(placed.select("node", "group", "document"), further_links)
 
         firsts = grouped.groupBy("group").agg(F.min("document").alias("leader"))
         led = join_summary(grouped, firsts, "group").select("node", "leader")
@@ -240,7 +240,7 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` after linked groups have been merged."""
+    """``members`` after linked groups have been merged, stored for their several readers."""
     merged = connected_components(links).withColumnRenamed("node", "group")
     joined = members.join(merged, "group", "left")
-    return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
+    return stage(joined.withColumn("group", F.coalesce("root", "group")).drop("root"))
