@@ -22,7 +22,7 @@ from starhouse.llm.jobs import DEFAULT_MIXTURE, MIN_QUALITY_SCORE, read_table
 from starhouse.llm.language_id import fit_language_filters
 from starhouse.llm.mixing import mix_documents
 from starhouse.llm.near_duplicates import drop_near_duplicates
-from starhouse.llm.quality_classifier import fit_discriminant, labelled, quality_features
+from starhouse.llm.quality_classifier import fit_discriminant, labelled_texts, quality_features
 from starhouse.scratch import scratch_scope
 from starhouse.session import build_session
 
@@ -47,9 +47,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is scored as the empty text. Without examples of both classes, every document stays.
     """
-    features = docs.select("doc_id", quality_features("text").alias("features"))
     labels = read_table(spark, sf_dir, "labels")
-    model = fit_discriminant(labelled(features, labels, "doc_id", "quality"))
+    model = fit_discriminant(labelled_texts(docs, labels, "doc_id", "quality"))
     if not model.tells_apart:
         return docs
     return docs.where(model.score(quality_features("text")) >= MIN_QUALITY_SCORE)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import matrix_rows
+from starhouse.llm.lookups import are_few
 from starhouse.llm.text_statistics import measure
 from starhouse.llm.workers import apply_kernel, whole_text
 from starhouse.operators.joins import join_summary
@@ -116,6 +117,22 @@ def labelled(features: DataFrame, labels: DataFrame, key: str, label: str) -> Da
     return join_summary(keyed, agreed, "key").select("features", "label")
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, key: str, label: str, text: str = "text"
+) -> DataFrame:
+    """``labelled`` for the ``quality_features`` of texts.
+
+    Few labels are sent to the texts, so that only the labelled ones are measured. With many, all
+    texts are measured and their features joined. Either way no text is shuffled.
+    """
+    texts = docs.select(key, text).toDF("key", "text")
+    marks = labels.select(key, label).toDF("key", "label")
+    if are_few(marks):
+        texts = texts.join(F.broadcast(marks.select("key")), "key", "left_semi")
+    features = texts.select("key", quality_features("text").alias("features"))
+    return labelled(features, marks, "key", "label")
+
+
 def fit_discriminant(
     examples: DataFrame,
     pooling: float = 0.3,

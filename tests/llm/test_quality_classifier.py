@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starhouse.llm import jobs
-from starhouse.llm.quality_classifier import fit_discriminant, labelled
+from starhouse.llm import jobs, lookups
+from starhouse.llm.quality_classifier import fit_discriminant, labelled, labelled_texts
 from tests.llm.corpus import ODD_TEXTS, junk, prose, stored_rows, with_clutter, write_corpus
 from tests.support import bag, frame
 
@@ -59,6 +59,17 @@ def test_repeated_labels_count_once_and_doubtful_ones_not_at_all(spark):
     assert bag(labelled(features, labels, "id", "mark")) == {("f1", 1): 1}
 
 
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_the_same_texts_are_learned_from_with_few_and_many_labels(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", few_keys)
+    rows = [(1, "a"), (1, "a"), (2, "a b"), (3, None), (4, "a b c d"), (None, "a b c")]
+    docs = with_clutter(frame(spark, "id bigint, text string", rows), "label", "features")
+    marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (None, 1), (5, 0)]
+    examples = labelled_texts(docs, frame(spark, "id bigint, mark int", marks), "id", "mark")
+    words = [(round(np.expm1(row.features[0])), row.label) for row in examples.collect()]
+    assert sorted(words) == [(0, 0), (1, 1), (1, 1)]
+
+
 def test_the_job_predicts_held_out_labels(spark, medium_folder):
     scored = {row.doc_id: row for row in jobs.quality_scores(spark, medium_folder).collect()}
     assert all(row.held_out == (crc32(b"%d" % key) % 5 == 0) for key, row in scored.items())
