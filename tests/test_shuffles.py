@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from starhouse.gold.star import SURROGATE_KEYS, Star, hashed
 from starhouse.operators import joins
 from starhouse.plans import reload
 from starhouse.plans.setup import define_gold_views, gold_views
 from starhouse.scratch import stage
+from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
-from tests.support import plan_of, settings
+from tests.support import bag, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +41,8 @@ def test_a_reload_stores_only_the_old_state(spark, warehouse, odd_folder, monkey
     report = reload.reload_and_report(warehouse, read_bronze(spark, odd_folder), SNAPSHOT_DATE)
     assert {row.change_type for row in report.collect()} == {"added"}
     assert len(staged) == 1
+
+
+def test_lines_hashed_before_their_shuffle_give_the_hashed_fact(spark, odd_folder):
+    star = Star.over(read_silver(spark, odd_folder), SURROGATE_KEYS)
+    assert bag(star.hashed_fact) == bag(hashed(star.fact))
