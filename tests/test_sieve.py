@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from starhouse.incremental import sales
 from starhouse.incremental.deliveries import overlaid
 from starhouse.operators import sieve
 from starhouse.operators.joins import matching, not_matching
@@ -64,3 +65,11 @@ def test_laying_changes_over_lines_leaves_the_others_in_place(lines, changes):
     merged = overlaid(lines, changes, SALES, SALES_LINE_KEY).select("sls_sales")
     assert 0 < rows_shuffled(merged) < LINES / 10
     assert bag(merged) == {(5,): LINES - 200, (7,): 200}
+
+
+def test_reading_merged_sales_leaves_untouched_lines_in_place(warehouse, lines, changes):
+    sales.start_sales(warehouse, lines)
+    sales.apply_sales_changes(warehouse, changes)
+    merged = sales.LIVE_SALES.read(warehouse).select("sls_sales")
+    assert 0 < rows_shuffled(merged) < LINES / 10
+    assert bag(merged) == {(5,): LINES - 200, (7,): 200}
