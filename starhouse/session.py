@@ -3,6 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,21 @@ STREAM_SETTINGS = {
 # That takes memory, so it is only for sessions that the library builds.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# A sales line takes some 10 bytes in Parquet, 35 in a shuffle and over 300 in a task that sorts and
+# joins it. Spark's usual portions of 128 and 64 MB would thus be gigabytes of memory.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+# A shuffle starts with one partition for this much of the largest stored table.
+STORED_BYTES_PER_PARTITION = 4 * 2**20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The value that the library last gave the setting above, to tell it from the user's own.
+_FITTED_PARTITIONS = "spark.starhouse.fittedPartitions"
+_fitting = Lock()
+
 # These can only be set when a session starts.
 _START_SETTINGS = {
     # Recording the Python call site of every column takes longer than many a small load.
@@ -56,6 +73,24 @@ def with_default_settings(
     return spark
 
 
+def fit_tasks_to(spark: SparkSession, stored_bytes: int) -> None:
+    """Meet a table that is too large for the session's partitions with more tasks, not larger ones.
+
+    Adaptive execution merges small partitions, but never divides those of a sort or an aggregate.
+    So shuffles start wide enough for the largest table so far. What the session sets itself stays.
+    """
+    width = ceil(stored_bytes / STORED_BYTES_PER_PARTITION)
+    if width <= int(spark.conf.get(_PARTITIONS)):
+        return
+    with _fitting:
+        with_default_settings(spark, LARGE_TABLE_SETTINGS)
+        initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+        is_fitted = initial == spark.conf.get(_FITTED_PARTITIONS, None)
+        if initial is None or (is_fitted and int(initial) < width):
+            spark.conf.set(_INITIAL_PARTITIONS, width)
+            spark.conf.set(_FITTED_PARTITIONS, width)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks the cluster is set up to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.session import with_default_settings
+from starhouse.folders import stored_bytes
+from starhouse.session import fit_tasks_to, with_default_settings
 from starhouse.warehouse.tables import BRONZE, CUSTOMERS, PRODUCTS, SALES, Layer, Table
 
 # The day that jobs over such a folder take as today unless told otherwise, so that a rerun over
@@ -28,9 +29,11 @@ EXTRACT_LINES = Table(
 
 
 def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read one table of the folder with its declared schema."""
-    reader = with_default_settings(spark).read.schema(table.schema)
-    return reader.parquet(f"{folder}/{table.name}.parquet")
+    """Read one table of the folder with its declared schema, in tasks that suit its size."""
+    path = f"{folder}/{table.name}.parquet"
+    rows = with_default_settings(spark).read.schema(table.schema).parquet(path)
+    fit_tasks_to(spark, stored_bytes(spark, path))
+    return rows
 
 
 def read_changes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -10,10 +10,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.folders import entry_names, folder_exists, make_folder, qualified, write_file
+from starhouse.folders import (
+    entry_names,
+    folder_exists,
+    make_folder,
+    qualified,
+    stored_bytes,
+    write_file,
+)
 from starhouse.functions.text import Matching
 from starhouse.scratch import scoped_folder
-from starhouse.session import with_default_settings
+from starhouse.session import fit_tasks_to, with_default_settings
 from starhouse.warehouse.tables import BATCH, BRONZE, LOAD_TIME, SILVER, Layer, Table
 
 # An unpartitioned table keeps its files in the subfolder that this column and the first value would
@@ -73,6 +80,7 @@ class Warehouse:
                 self.create_layer(table.layer)
                 if not self.spark.catalog.tableExists(name):
                     self._register(table, name)
+                fit_tasks_to(self.spark, stored_bytes(self.spark, self._location(table)))
                 self._registered.add(name)
             if table.publication:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self._location(table))}")
@@ -248,6 +256,7 @@ class Warehouse:
             self._folder(table), table.file_format, mode="overwrite", partitionBy=_STATE
         )
         self.spark.catalog.refreshTable(name)
+        fit_tasks_to(self.spark, stored_bytes(self.spark, self._location(table)))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"NULL AS {name}" for name in table.columns)
