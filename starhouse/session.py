@@ -92,8 +92,8 @@ def fit_tasks_to(spark: SparkSession, stored_bytes: int) -> None:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks the cluster is set up to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
 
 
 def smallest_heap(spark: SparkSession) -> int:
@@ -114,9 +114,9 @@ def twin(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
 
 def narrowed(spark: SparkSession, width: int) -> SparkSession:
     """A session like this one, which stays as it is, that shuffles into at most ``width`` tasks."""
-    if shuffle_width(spark) <= width:
-        return spark
-    return twin(spark, {"spark.sql.shuffle.partitions": width})
+    names = _PARTITIONS, _INITIAL_PARTITIONS
+    wider = [name for name in names if int(spark.conf.get(name) or 0) > width]
+    return twin(spark, dict.fromkeys(wider, width)) if wider else spark
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -11,7 +11,7 @@ from starhouse.registry import JOBS
 from starhouse.sources.parquet import read_bronze
 from starhouse.warehouse.catalog import Warehouse
 from starhouse.warehouse.tables import BRONZE, SALES
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PORTION = 8192
@@ -60,3 +60,9 @@ def test_a_stored_table_widens_the_session_that_opens_it(warehouse, narrow, smal
     Warehouse(writer, warehouse.root, warehouse.prefix).replace(BRONZE[SALES], lines)
     Warehouse(narrow, warehouse.root, warehouse.prefix).read(BRONZE[SALES])
     assert int(narrow.conf.get(INITIAL_PARTITIONS)) > 2
+
+
+def test_running_totals_take_more_tasks_for_more_sales(narrow, small_folder, width):
+    spend = JOBS["customer_running_spend"](narrow, small_folder)
+    assert_matches_sql(spend, small_folder, "FROM customer_running_spend")
+    assert spend.rdd.getNumPartitions() == width
