@@ -1,5 +1,7 @@
 """Only the rows whose keys may have changed are shuffled, and the results stay exact."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -73,3 +75,10 @@ def test_reading_merged_sales_leaves_untouched_lines_in_place(warehouse, lines,
     merged = sales.LIVE_SALES.read(warehouse).select("sls_sales")
     assert 0 < rows_shuffled(merged) < LINES / 10
     assert bag(merged) == {(5,): LINES - 200, (7,): 200}
+
+
+def test_finding_the_touched_months_leaves_untouched_lines_in_place(warehouse, lines, changes):
+    sales.start_sales(warehouse, lines)
+    months = sales.touched_months(warehouse, changes)
+    assert 0 < rows_shuffled(months) < LINES / 10
+    assert bag(months) == {(date(2025, 1, 1),): 1}
