@@ -18,6 +18,7 @@ PORTION = 8192
 
 JOBS_THAT_SHUFFLE_LINES = [
     "gold_snapshot",
+    "report_products",
 ]
 
 
