@@ -42,12 +42,16 @@ _FACT_NAMES = {
 
 @dataclass(frozen=True)
 class Star:
-    """The gold layer as DataFrames: two dimensions, and the silver sales lines they describe."""
+    """The gold layer as DataFrames: two dimensions, and the silver sales lines they describe.
+
+    With ``few_products``, the products are broadcast, so no line is shuffled to meet them.
+    """
 
     customers: DataFrame
     products: DataFrame
     lines: DataFrame
     matching: Matching = Matching.EXACT
+    few_products: bool = False
 
     @classmethod
     def over(
@@ -62,7 +66,7 @@ class Star:
             raise ValueError(f"no such gold columns: {', '.join(unknown)}")
         builds = [partial(dimension.build, silver, wanted, folder) for dimension in DIMENSIONS]
         customers, products = concurrently(silver[SALES].sparkSession, builds)
-        return cls(customers, products, silver[SALES], silver.matching)
+        return cls(customers, products, silver[SALES], silver.matching, fits_broadcast(products))
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -106,7 +110,10 @@ class Star:
         return self.customers if dimension is CUSTOMER_DIMENSION else self.products
 
     def _linked(self, lines: DataFrame, dimension: Dimension) -> DataFrame:
-        return lines.join(self._rows_of(dimension), F.expr(dimension.link(self.matching)), "left")
+        rows = self._rows_of(dimension)
+        if dimension is PRODUCT_DIMENSION and self.few_products:
+            rows = F.broadcast(rows)
+        return lines.join(rows, F.expr(dimension.link(self.matching)), "left")
 
 
 def hashed(fact: DataFrame) -> DataFrame:

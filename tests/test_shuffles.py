@@ -46,3 +46,11 @@ def test_a_reload_stores_only_the_old_state(spark, warehouse, odd_folder, monkey
 def test_lines_hashed_before_their_shuffle_give_the_hashed_fact(spark, odd_folder):
     star = Star.over(read_silver(spark, odd_folder), SURROGATE_KEYS)
     assert bag(star.hashed_fact) == bag(hashed(star.fact))
+
+
+def test_flat_sales_broadcast_the_products_only_while_they_fit(spark, odd_folder, monkeypatch):
+    broadcast = Star.over(read_silver(spark, odd_folder)).flat
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    shuffled = Star.over(read_silver(spark, odd_folder)).flat
+    assert shuffles_lines_by_product(shuffled) and not shuffles_lines_by_product(broadcast)
+    assert bag(broadcast) == bag(shuffled)
