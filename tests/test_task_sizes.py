@@ -20,6 +20,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "gold_snapshot",
     "report_products",
     "sales_aggregate_table",
+    "report_customers",
 ]
 
 
