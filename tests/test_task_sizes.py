@@ -21,6 +21,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "report_products",
     "sales_aggregate_table",
     "report_customers",
+    "top_products_by_country",
 ]
 
 
