@@ -33,6 +33,9 @@ _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 LARGE_TABLE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # By default a walk-in account's lines stay in one task until they fill 256 MB of a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 # A shuffle starts with one partition for this much of the largest stored table.
 STORED_BYTES_PER_PARTITION = 4 * 2**20

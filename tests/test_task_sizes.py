@@ -22,6 +22,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "sales_aggregate_table",
     "report_customers",
     "top_products_by_country",
+    "case_insensitive_star",
 ]
 
 
@@ -70,3 +71,13 @@ def test_running_totals_take_more_tasks_for_more_sales(narrow, small_folder, wid
     spend = JOBS["customer_running_spend"](narrow, small_folder)
     assert_matches_sql(spend, small_folder, "FROM customer_running_spend")
     assert spend.rdd.getNumPartitions() == width
+
+
+def test_a_key_with_a_few_times_the_usual_rows_is_split(narrow):
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        narrow.conf.set(f"spark.sql.adaptive.{name}", "2k")
+    session.fit_tasks_to(narrow, 24 * PORTION)
+    lines = narrow.range(48_000).selectExpr("if(id % 10 = 0, 0, id) AS id", "md5(string(id))")
+    linked = lines.join(narrow.range(48_000), "id", "left")
+    linked.collect()
+    assert "skew=true" in plan_of(linked)
