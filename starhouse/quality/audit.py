@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.gold.dimensions import DIMENSIONS
-from starhouse.operators.joins import matching
 from starhouse.operators.reshape import union_all
+from starhouse.operators.sieve import few_matching
 from starhouse.plans.setup import gold_views
 from starhouse.quality.links import is_orphan
 from starhouse.quality.rules import repeated_values, tally
@@ -38,19 +38,24 @@ def audit_warehouse(warehouse: Warehouse, as_of: date) -> Findings:
         listed = [_offenders(silver[name], rules) for name, rules in silver_rules(as_of).items()]
         for name, (check, column) in PRIMARY_KEYS.items():
             bad_ids = tally(silver[name].select(column)).where(f"row_count > 1 OR {column} IS NULL")
-            listed.append(_all_of(matching(silver[name], bad_ids, [column]), check))
+            listed.append(_all_of(rows_with(silver[name], bad_ids, column), check))
         listed.append(_all_of(broken_versions(silver[PRODUCTS]), "product_timeline"))
 
         for dimension in DIMENSIONS:
             rows = stage(gold[dimension.name])
             for key in (dimension.key, dimension.business_key):
-                repeated = matching(rows, repeated_values(rows, key), [key])
+                repeated = rows_with(rows, repeated_values(rows, key), key)
                 listed.append(_all_of(repeated, f"{key}_unique"))
         listed.append(_all_of(gold["fact_sales"].where(is_orphan()), "fact_orphans"))
         offenders = keep(union_all(listed))
     return Findings(offenders, offenders.isEmpty())
 
 
+def rows_with(rows: DataFrame, bad_keys: DataFrame, column: str) -> DataFrame:
+    """The rows that have one of the bad keys. Those are rare, so the others aren't shuffled."""
+    return few_matching(rows, stage(bad_keys), [column])
+
+
 def _offenders(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Apply all rules in one scan."""
     broken = F.array(*(F.when(offends, check) for check, offends in rules.items()))

@@ -9,6 +9,7 @@ from starhouse.incremental import sales
 from starhouse.incremental.deliveries import overlaid
 from starhouse.operators import sieve
 from starhouse.operators.joins import matching, not_matching
+from starhouse.quality.audit import rows_with
 from starhouse.warehouse.tables import BRONZE, SALES, SALES_LINE_KEY
 from tests.support import bag, frame, settings
 
@@ -82,3 +83,9 @@ def test_finding_the_touched_months_leaves_untouched_lines_in_place(warehouse, l
     months = sales.touched_months(warehouse, changes)
     assert 0 < rows_shuffled(months) < LINES / 10
     assert bag(months) == {(date(2025, 1, 1),): 1}
+
+
+def test_listing_the_rows_of_bad_keys_leaves_sound_rows_in_place(lines, changes):
+    listed = rows_with(lines, changes, "sls_ord_num")
+    assert 0 < rows_shuffled(listed) < LINES / 10
+    assert listed.count() == 200
