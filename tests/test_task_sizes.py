@@ -23,6 +23,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "report_customers",
     "top_products_by_country",
     "case_insensitive_star",
+    "check_fact_orphans",
 ]
 
 
