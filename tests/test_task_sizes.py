@@ -24,6 +24,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "top_products_by_country",
     "case_insensitive_star",
     "check_fact_orphans",
+    "gold_catalog",
 ]
 
 
