@@ -25,6 +25,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "case_insensitive_star",
     "check_fact_orphans",
     "gold_catalog",
+    "quarantine_bad_sales",
 ]
 
 
