@@ -26,6 +26,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "check_fact_orphans",
     "gold_catalog",
     "quarantine_bad_sales",
+    "customer_clusters",
 ]
 
 
