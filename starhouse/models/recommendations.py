@@ -11,14 +11,15 @@ whole catalogue.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.dedup import top_ranked
-from starhouse.operators.joins import join_summary
+from starhouse.operators.joins import fits_broadcast, join_summary
 from starhouse.operators.reshape import filled
 from starhouse.operators.running import with_running_totals
 from starhouse.scratch import scratch_scope, stage
+from starhouse.session import shuffle_width
 from starhouse.silver.cleaning import current_versions
 
 # The days after which a purchase counts half as much towards a product's popularity.
@@ -47,31 +48,49 @@ def recommend(lines: DataFrame, versions: DataFrame, cutoff: date, offers: int =
 def _best_offers(lines: DataFrame, versions: DataFrame, cutoff: date, offers: int) -> DataFrame:
     bought = stage(_purchases(lines, cutoff))
     lists = stage(_ranked_lists(bought, versions))
-    owned = stage(bought.join(lists, "product_number").select("customer_id", "list", "place"))
+    places = lists.select("product_number", "list", "place")
+    if fits_broadcast(places):
+        places = F.broadcast(places)
+    owned = stage(bought.join(places, "product_number").select("customer_id", "list", "place"))
 
     head = max(_HEAD, offers)
     holdings = stage(_holdings(owned, head, offers))
-    candidates = holdings.withColumn("place", F.explode("free")).unionByName(
+    beyond = (
         _places_beyond(holdings.where(F.size("free") < offers), owned, head, offers)
+        .join(lists, ["list", "place"])
+        .select("customer_id", _offer().alias("offer"))
     )
-
-    # On the list of all products only the common taste scores. A product of a family that the
-    # customer knows gets its full score from the family's list.
-    own_taste = F.when(F.col("list") != _ALL, F.col("owned") * F.col("share_of_list")).otherwise(0)
-    score = (own_taste + COMMON_TASTE_WEIGHT * F.col("share_of_all")) / (
-        F.col("all_owned") + COMMON_TASTE_WEIGHT
-    )
+    # A customer's rows meet before their free places are laid out. The heads are small enough for
+    # Spark to broadcast, so the candidates are scored and ranked without being shuffled.
+    heads = stage(lists.where(F.col("place") <= head).hint("rebalance"))
     scored = (
-        candidates.join(lists, ["list", "place"])
-        .repartition("customer_id")
-        .groupBy("customer_id", "product_number")
-        .agg(F.max(score).alias("score"))
+        holdings.unionByName(beyond, allowMissingColumns=True)
+        .repartition(shuffle_width(lines.sparkSession), "customer_id")
+        .withColumn("place", F.explode_outer("free"))
+        .join(heads, ["list", "place"], "left")
+        .select("customer_id", F.inline(F.array(F.coalesce("offer", _offer()))))
+        .where(F.col("score").isNotNull())
     )
     order = [F.desc("score"), "product_number"]
     best = top_ranked(scored, ["customer_id"], order, offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_number", "score")
 
 
+def _offer() -> Column:
+    """The product at a free place of a customer's list, with its score.
+
+    On the list of all products only the common taste scores. A product of a family that the
+    customer knows has no score there, as it gets its full one from the family's list.
+    """
+    is_family = F.col("list") != _ALL
+    own_taste = F.when(is_family, F.col("owned") * F.col("share_of_list")).otherwise(0)
+    score = (own_taste + COMMON_TASTE_WEIGHT * F.col("share_of_all")) / (
+        F.col("all_owned") + COMMON_TASTE_WEIGHT
+    )
+    counts = is_family | ~F.array_contains("known_lists", F.col("family_list"))
+    return F.struct("product_number", F.when(counts, score).alias("score"))
+
+
 def _purchases(lines: DataFrame, cutoff: date) -> DataFrame:
     """One row per customer and product bought, with a whole-number weight that fades with age."""
     age = F.datediff(F.lit(cutoff), F.max("sls_order_dt"))
@@ -99,7 +118,8 @@ def _ranked_lists(bought: DataFrame, versions: DataFrame) -> DataFrame:
         bought.groupBy("product_number")
         .agg(F.sum("weight").alias("weight"))
         .join(families, "product_number")
-        .withColumn("list", F.explode(F.array(F.lit(_ALL), F.format_string("/%s/", "family"))))
+        .withColumn("family_list", F.format_string("/%s/", "family"))
+        .withColumn("list", F.explode(F.array(F.lit(_ALL), "family_list")))
     )
     placed = with_running_totals(
         entries.withColumn("descending", -F.col("weight")),
@@ -113,20 +133,27 @@ def _ranked_lists(bought: DataFrame, versions: DataFrame) -> DataFrame:
         "list",
         "place",
         "product_number",
+        "family_list",
         (F.col("weight") / F.col("list_weight")).alias("share_of_list"),
         (F.col("weight") / all_weight).alias("share_of_all"),
     )
 
 
 def _holdings(owned: DataFrame, head: int, offers: int) -> DataFrame:
-    """Per customer and list: how much of it they own, and the first ``free`` places of its head."""
+    """Per customer and list: how much of it they own, and the first ``free`` places of its head.
+
+    The row for the list of all products also names the customer's ``known_lists``.
+    """
     taken = F.collect_list(F.when(F.col("place") <= head, F.col("place")))
     head_places = F.sequence(F.lit(1), F.lit(head).cast("bigint"))
     free = F.slice(F.array_except(head_places, taken), 1, offers)
+    customer = Window.partitionBy("customer_id")
+    known_lists = F.when(F.col("list") == _ALL, F.collect_list("list").over(customer))
     return (
         owned.groupBy("customer_id", "list")
         .agg(F.count("*").alias("owned"), free.alias("free"))
-        .withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id")))
+        .withColumn("all_owned", F.max("owned").over(customer))
+        .withColumn("known_lists", known_lists)
     )
 
 

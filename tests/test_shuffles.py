@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starhouse.gold.star import SURROGATE_KEYS, Star, hashed
+from starhouse.models import recommendations
 from starhouse.operators import joins
 from starhouse.plans import reload
 from starhouse.plans.setup import define_gold_views, gold_views
 from starhouse.scratch import stage
 from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
+from starhouse.warehouse.tables import PRODUCTS, SALES
 from tests.support import bag, plan_of, settings
 
 
@@ -54,3 +56,13 @@ def test_flat_sales_broadcast_the_products_only_while_they_fit(spark, odd_folder
     shuffled = Star.over(read_silver(spark, odd_folder)).flat
     assert shuffles_lines_by_product(shuffled) and not shuffles_lines_by_product(broadcast)
     assert bag(broadcast) == bag(shuffled)
+
+
+def test_offers_are_ranked_where_their_candidates_are_laid_out(spark, small_folder):
+    silver = read_silver(spark, small_folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        offers = recommendations._best_offers(silver[SALES], silver[PRODUCTS], SNAPSHOT_DATE, 10)
+        after_laying_out, found, _ = plan_of(offers).partition("Union")
+    assert found and after_laying_out.count("+- Exchange") == 1
+    assert "Generate" in after_laying_out.partition("+- Exchange")[0]
+    assert "Aggregate" not in after_laying_out
