@@ -27,6 +27,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "gold_catalog",
     "quarantine_bad_sales",
     "customer_clusters",
+    "check_missing_references",
 ]
 
 
