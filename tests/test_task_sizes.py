@@ -28,6 +28,7 @@ JOBS_THAT_SHUFFLE_LINES = [
     "quarantine_bad_sales",
     "customer_clusters",
     "check_missing_references",
+    "query_gold",
 ]
 
 
