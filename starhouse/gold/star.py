@@ -131,8 +131,8 @@ def define_views(
     """Create or replace the three views, with a description on every column.
 
     ``silver_name`` and ``gold_name`` turn a table or view name into its name in the catalog.
-    The views store no rows, so they always show the present state of silver. Whether the stored fact
-    view broadcasts the products is decided by their size now, so define it again after a load.
+    The views store no rows, so they always show the present state of silver. Whether the stored
+    fact view broadcasts the products is decided by their size now, so define it again after a load.
     """
     names = {name: silver_name(name) for name in SILVER}
     line_columns = {name: source for source, name in _FACT_NAMES.items()}

@@ -9,7 +9,9 @@ from starhouse.gold.star import SURROGATE_KEYS, Star, hashed
 from starhouse.models import recommendations
 from starhouse.operators import joins
 from starhouse.plans import reload
-from starhouse.plans.setup import define_gold_views, gold_views
+from starhouse.plans.lifecycle import open_warehouse
+from starhouse.plans.setup import define_gold_views, gold_views, inventory
+from starhouse.plans.silver import load_silver_layer
 from starhouse.scratch import stage
 from starhouse.silver.jobs import read_silver
 from starhouse.sources.parquet import SNAPSHOT_DATE, read_bronze
@@ -66,3 +68,8 @@ def test_offers_are_ranked_where_their_candidates_are_laid_out(spark, small_fold
     assert found and after_laying_out.count("+- Exchange") == 1
     assert "Generate" in after_laying_out.partition("+- Exchange")[0]
     assert "Aggregate" not in after_laying_out
+
+
+def test_counting_an_opened_warehouse_shuffles_no_lines_by_product(spark, warehouse, odd_folder):
+    load_silver_layer(warehouse, read_bronze(spark, odd_folder), SNAPSHOT_DATE)
+    assert not shuffles_lines_by_product(inventory(open_warehouse(warehouse)))
