@@ -39,6 +39,8 @@ LARGE_TABLE_SETTINGS = {
 }
 # A shuffle starts with one partition for this much of the largest stored table.
 STORED_BYTES_PER_PARTITION = 4 * 2**20
+# A table that fills more partitions than this is large, however many the session has.
+_SMALL_TABLE_WIDTH = 12
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -77,16 +79,20 @@ def with_default_settings(
 
 
 def fit_tasks_to(spark: SparkSession, stored_bytes: int) -> None:
-    """Meet a table that is too large for the session's partitions with more tasks, not larger ones.
+    """Meet a large table with more tasks, not larger ones.
 
     Adaptive execution merges small partitions, but never divides those of a sort or an aggregate.
-    So shuffles start wide enough for the largest table so far. What the session sets itself stays.
+    So shuffles start wide enough for the largest table so far. A session with enough partitions
+    still needs the small portions, or they are merged again. What the session sets itself stays.
     """
     width = ceil(stored_bytes / STORED_BYTES_PER_PARTITION)
-    if width <= int(spark.conf.get(_PARTITIONS)):
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if width <= min(partitions, _SMALL_TABLE_WIDTH):
         return
     with _fitting:
         with_default_settings(spark, LARGE_TABLE_SETTINGS)
+        if width <= partitions:
+            return
         initial = spark.conf.get(_INITIAL_PARTITIONS, None)
         is_fitted = initial == spark.conf.get(_FITTED_PARTITIONS, None)
         if initial is None or (is_fitted and int(initial) < width):

@@ -87,3 +87,13 @@ def test_a_key_with_a_few_times_the_usual_rows_is_split(narrow):
     linked = lines.join(narrow.range(48_000), "id", "left")
     linked.collect()
     assert "skew=true" in plan_of(linked)
+
+
+def test_a_session_with_enough_partitions_still_gets_small_portions(narrow):
+    wide = session.twin(narrow, {"spark.sql.shuffle.partitions": 200})
+    names = session.LARGE_TABLE_SETTINGS
+    session.fit_tasks_to(wide, 2 * PORTION)
+    assert not any(wide.conf.get(name, None) for name in names)
+    session.fit_tasks_to(wide, 150 * PORTION)
+    assert {name: wide.conf.get(name, None) for name in names} == session.LARGE_TABLE_SETTINGS
+    assert session.shuffle_width(wide) == 200
