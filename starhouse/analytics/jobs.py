@@ -58,7 +58,7 @@ def report_products(
 
 def sales_aggregate_table(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, country and category with all subtotals, as the view ``report_sales_cube``."""
-    flat = read_star(spark, folder, "customer_key", "country", "category").flat
+    flat = read_star(spark, folder, "customer_key", "country", "category").slim_flat
     return _offer(shares.sales_cube(flat), "report_sales_cube")
 
 

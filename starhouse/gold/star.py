@@ -74,8 +74,18 @@ class Star:
 
         The attributes come from the joins that look up the keys, so they cost no further join.
         """
-        linked = self._linked(self._linked(self.lines, CUSTOMER_DIMENSION), PRODUCT_DIMENSION)
-        return _those_of(FLAT_COLUMNS, linked.withColumnsRenamed(_FACT_NAMES))
+        return self._flat(CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
+
+    @cached_property
+    def slim_flat(self) -> DataFrame:
+        """``flat``, for readers that use no more of a product than its key or one short attribute.
+
+        Broadcast products are looked up where the lines are read. The tasks that sort the lines by
+        customer then hold neither the product numbers nor the table of products.
+        """
+        if not self.few_products:
+            return self.flat
+        return self._flat(PRODUCT_DIMENSION, CUSTOMER_DIMENSION)
 
     @property
     def fact(self) -> DataFrame:
@@ -106,6 +116,10 @@ class Star:
             with_member(self._rows_of(dimension), dimension.business_key),
         )
 
+    def _flat(self, first: Dimension, second: Dimension) -> DataFrame:
+        linked = self._linked(self._linked(self.lines, first), second)
+        return _those_of(FLAT_COLUMNS, linked.withColumnsRenamed(_FACT_NAMES))
+
     def _rows_of(self, dimension: Dimension) -> DataFrame:
         return self.customers if dimension is CUSTOMER_DIMENSION else self.products
 
