@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.analytics import estimates, orders, reports, segments, shares, trends
 from starhouse.analytics.segments import STANDARD_SEGMENTS, SegmentRule
 from starhouse.gold.descriptions import DESCRIPTIONS
-from starhouse.gold.dimensions import PRODUCT_DIMENSION
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
 from starhouse.gold.jobs import read_star
 from starhouse.gold.star import Star
 from starhouse.plans.reports import MONTHLY_REPORT
@@ -40,7 +40,8 @@ def report_customers(
 ) -> DataFrame:
     """The key figures of every buying customer, offered as the view ``report_customers``."""
     star = read_star(spark, folder, "product_key", *DESCRIPTIONS["dim_customers"], as_of=as_of)
-    report = reports.customer_report(star.fact, star.customers, as_of, rule, age_breakpoints)
+    sales, customers = star.split_at(CUSTOMER_DIMENSION)
+    report = reports.customer_report(sales, customers, as_of, rule, age_breakpoints, link="member")
     return _offer(report, "report_customers")
 
 

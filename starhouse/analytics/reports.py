@@ -1,6 +1,6 @@
 """The customer report and the product report: the key figures of every buyer and every product.
 
-Both use dated fact rows only. The fact is aggregated by surrogate key first, and names are
+Both use dated fact rows only. The sales are aggregated by customer or product first, and names are
 joined to the result, so no text but the order number travels with the lines.
 """
 
@@ -64,11 +64,16 @@ def customer_report(
     as_of: date,
     rule: SegmentRule = STANDARD_SEGMENTS,
     age_breakpoints: Sequence[int] = AGE_BREAKPOINTS,
+    link: str = "customer_key",
 ) -> DataFrame:
-    """Per buying customer: age, segment, totals, recency and spend per order and per month."""
-    figures = key_figures(fact, "customer_key", as_of, product_count="product_key")
+    """Per buying customer: age, segment, totals, recency and spend per order and per month.
+
+    ``link`` is the column that ties the sales to the customers: ``member`` for the two halves of
+    ``Star.split_at``, whose lines are then never moved to their customers.
+    """
+    figures = key_figures(fact, link, as_of, product_count="product_key")
     age = completed_years(F.col("birthdate"), F.lit(as_of))
-    return figures.join(customers, "customer_key", "left").select(
+    return filled(figures.join(customers, link, "left"), "customer_key").select(
         "customer_key",
         "customer_number",
         "first_name",

@@ -104,6 +104,7 @@ class Star:
 
         Aggregating the sales by ``member`` before that join spares shuffling the lines. The other
         dimension has multiplied them already, which costs little if no column of it was wanted.
+        If its surrogate key was, the sales have that too.
         """
 
         def with_member(rows: DataFrame, column: str) -> DataFrame:
@@ -112,7 +113,7 @@ class Star:
         (other,) = (one for one in DIMENSIONS if one is not dimension)
         sales = with_member(self._linked(self.lines, other), dimension.line_column)
         return (
-            sales.select("member", *_FACT_NAMES).withColumnsRenamed(_FACT_NAMES),
+            _those_of(["member", *FACT_COLUMNS], sales.withColumnsRenamed(_FACT_NAMES)),
             with_member(self._rows_of(dimension), dimension.business_key),
         )
 

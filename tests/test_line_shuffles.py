@@ -26,3 +26,9 @@ def test_the_cube_looks_up_categories_before_the_lines_move(shuffling, odd_folde
     cube = JOBS["sales_aggregate_table"](shuffling, odd_folder)
     assert moved_to_customers(cube) & {"category", "sls_prd_key"} == {"category"}
     assert_matches_sql(cube, odd_folder, "FROM sales_aggregate_table")
+
+
+def test_the_customer_report_joins_customers_to_sums_only(shuffling, odd_folder):
+    report = JOBS["report_customers"](shuffling, odd_folder)
+    assert not moved_to_customers(report)
+    assert_matches_sql(report, odd_folder, "FROM report_customers")
