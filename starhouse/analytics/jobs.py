@@ -98,7 +98,7 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_by_country(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The best sellers of each country and year, with their share of its revenue."""
     star = read_star(spark, folder, "country", "product_key", "product_name")
-    return shares.top_products(star.flat, star.products, count)
+    return shares.top_products(star.slim_flat, star.products, count)
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:

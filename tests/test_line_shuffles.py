@@ -32,3 +32,10 @@ def test_the_customer_report_joins_customers_to_sums_only(shuffling, odd_folder)
     report = JOBS["report_customers"](shuffling, odd_folder)
     assert not moved_to_customers(report)
     assert_matches_sql(report, odd_folder, "FROM report_customers")
+
+
+def test_the_best_sellers_move_product_keys_instead_of_texts(shuffling, odd_folder):
+    best = JOBS["top_products_by_country"](shuffling, odd_folder)
+    moved = moved_to_customers(best)
+    assert moved & {"product_key", "product_name", "sls_prd_key"} == {"product_key"}
+    assert_matches_sql(best, odd_folder, "FROM top_products_by_country")
