@@ -8,7 +8,7 @@ they fit the heaps. Otherwise Spark decides: it shuffles the lines and splits th
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,9 @@ from starhouse.functions.text import Matching
 from starhouse.gold.descriptions import DESCRIPTIONS
 from starhouse.gold.dimensions import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION, Dimension
 from starhouse.operators.digests import row_hash
-from starhouse.operators.joins import fits_broadcast
+from starhouse.operators.joins import fits_broadcast, unmatched_values
+from starhouse.operators.sieve import may_match_any
+from starhouse.scratch import stage
 from starhouse.session import concurrently, shuffle_width
 from starhouse.warehouse.tables import SALES, SILVER, Layer
 
@@ -117,6 +119,27 @@ class Star:
             with_member(self._rows_of(dimension), dimension.business_key),
         )
 
+    def around_orphans(self) -> "Star":
+        """This star with all lines that lack a customer or a product, and only a few others.
+
+        Just the distinct keys meet the dimensions. The lines are sieved for the unknown ones where
+        they are read, and what remains is staged.
+        """
+        members = {f"_{one.name}": self._member(one, one.line_column) for one in DIMENSIONS}
+        searches = [partial(self._unknown_members, dimension) for dimension in DIMENSIONS]
+        found = concurrently(self.lines.sparkSession, searches)
+        unknown = {name: keys.toDF(name) for name, keys in zip(members, found, strict=True)}
+        suspects = may_match_any(self.lines.withColumns(members), unknown)
+        return replace(self, lines=stage(suspects.drop(*members)))
+
+    def _unknown_members(self, dimension: Dimension) -> DataFrame:
+        used = self.lines.select(self._member(dimension, dimension.line_column))
+        known = self._rows_of(dimension).select(self._member(dimension, dimension.business_key))
+        return stage(unmatched_values(used, known).select("value"))
+
+    def _member(self, dimension: Dimension, column: str) -> Column:
+        return F.expr(dimension.member_sql(column, self.matching))
+
     def _flat(self, first: Dimension, second: Dimension) -> DataFrame:
         linked = self._linked(self._linked(self.lines, first), second)
         return _those_of(FLAT_COLUMNS, linked.withColumnsRenamed(_FACT_NAMES))

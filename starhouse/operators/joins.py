@@ -53,6 +53,23 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by(rows, others, keys, "left_anti")
 
 
+def unmatched_values(referring: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``value`` that is referred to but no member, with its row_count. Null matches nothing.
+
+    Both sides have one column. They meet in a single aggregate, whereas the task of an anti join
+    would aggregate and sort each of them.
+    """
+    values = referring.toDF("value").withColumn("is_member", F.lit(False))
+    known = members.toDF("value").dropna().withColumn("is_member", F.lit(True))
+    return (
+        values.unionByName(known)
+        .groupBy("value")
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_member").alias("is_member"))
+        .where("NOT is_member")
+        .drop("is_member")
+    )
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     present = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
     equal = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]

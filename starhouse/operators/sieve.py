@@ -5,7 +5,7 @@ bounded size, in which every key sets three bits of one word. A row that finds o
 has none of the keys. Only the remaining rows go through the exact join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +49,15 @@ def without_few_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]
     return sieved.where(f"NOT {MAY_MATCH}").unionByName(cleared).drop(MAY_MATCH)
 
 
+def may_match_any(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of which any named column occurs in its table of ``others``, and a few more."""
+    marked = rows.selectExpr("*", "false AS _any")
+    for key, values in others.items():
+        sieved = _sieved(marked, values, [key])
+        marked = sieved.withColumn("_any", sieved["_any"] | sieved[MAY_MATCH]).drop(MAY_MATCH)
+    return marked.where("_any").drop("_any")
+
+
 def _sieved(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     query = sieved_sql("SELECT * FROM {rows}", "SELECT * FROM {others}", keys)
     return rows.sparkSession.sql(query, rows=rows, others=others)

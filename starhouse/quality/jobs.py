@@ -158,7 +158,7 @@ def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_fact_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """The fact rows that reach no customer or no product."""
-    return links.orphans(Star.over(_silver(spark, source), SURROGATE_KEYS).fact)
+    return links.orphans(Star.over(_silver(spark, source), SURROGATE_KEYS).around_orphans().fact)
 
 
 def check_missing_references(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starhouse import session
+from starhouse.gold.star import SURROGATE_KEYS, Star
+from starhouse.quality.links import orphans
 from starhouse.registry import JOBS
-from tests.support import assert_matches_sql, plan_of
+from starhouse.silver.jobs import read_silver
+from starhouse.warehouse.tables import SALES
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 @pytest.fixture
@@ -39,3 +43,16 @@ def test_the_best_sellers_move_product_keys_instead_of_texts(shuffling, odd_fold
     moved = moved_to_customers(best)
     assert moved & {"product_key", "product_name", "sls_prd_key"} == {"product_key"}
     assert_matches_sql(best, odd_folder, "FROM top_products_by_country")
+
+
+def test_only_suspect_lines_are_joined_to_list_the_orphans(shuffling, odd_folder):
+    listed = JOBS["check_fact_orphans"](shuffling, odd_folder)
+    assert not any(SALES in file for file in listed.inputFiles())
+    assert_matches_sql(listed, odd_folder, "FROM check_fact_orphans")
+
+
+def test_the_sieve_keeps_every_orphan_and_few_other_lines(spark, small_folder):
+    star = Star.over(read_silver(spark, small_folder), SURROGATE_KEYS)
+    sieved, expected = star.around_orphans(), bag(orphans(star.fact))
+    assert bag(orphans(sieved.fact)) == expected
+    assert 0 < sieved.lines.count() <= 1.1 * expected.total()
