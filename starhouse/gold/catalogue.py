@@ -1,9 +1,11 @@
 """The data catalogue: the columns of the star, what they mean and how well they are filled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.numbers import total
 from starhouse.gold.descriptions import DESCRIPTIONS
+from starhouse.gold.dimensions import CUSTOMER_DIMENSION
 from starhouse.gold.star import Star
 from starhouse.operators.reshape import rows_from, union_all
 
@@ -11,17 +13,30 @@ from starhouse.operators.reshape import rows_from, union_all
 def describe_star(star: Star) -> DataFrame:
     """One row per gold column with its position, type, description, row count and null count."""
     objects = {
-        "dim_customers": star.customers,
-        "dim_products": star.products,
-        "fact_sales": star.fact,
+        "dim_customers": (star.customers, star.customers.agg(*_counts(star.customers))),
+        "dim_products": (star.products, star.products.agg(*_counts(star.products))),
+        "fact_sales": (star.fact, _fact_counts(star)),
     }
-    return union_all(_describe(name, rows) for name, rows in objects.items())
+    return union_all(_describe(name, rows, filled) for name, (rows, filled) in objects.items())
 
 
-def _describe(name: str, rows: DataFrame) -> DataFrame:
-    filled = rows.agg(
-        F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in rows.columns)
-    )
+def _counts(rows: DataFrame) -> list[Column]:
+    """The number of rows, and of non-null values in each column."""
+    return [F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns)]
+
+
+def _fact_counts(star: Star) -> DataFrame:
+    """The ``_counts`` of the fact. They are taken per customer id first, so no line is shuffled."""
+    sales, customers = star.split_at(CUSTOMER_DIMENSION)
+    per_member = sales.groupBy("member").agg(*_counts(sales.drop("member")))
+    sums = [total(name).alias(name) for name in per_member.columns[1:]]
+    key = CUSTOMER_DIMENSION.key
+    if key in customers.columns:
+        sums.append(total(F.when(F.col(key).isNotNull(), F.col("row_count"))).alias(key))
+    return per_member.join(customers, "member", "left").agg(*sums)
+
+
+def _describe(name: str, rows: DataFrame, filled: DataFrame) -> DataFrame:
     return filled.select(
         rows_from(
             {

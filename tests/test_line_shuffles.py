@@ -56,3 +56,15 @@ def test_the_sieve_keeps_every_orphan_and_few_other_lines(spark, small_folder):
     sieved, expected = star.around_orphans(), bag(orphans(star.fact))
     assert bag(orphans(sieved.fact)) == expected
     assert 0 < sieved.lines.count() <= 1.1 * expected.total()
+
+
+def test_the_catalogue_counts_the_fact_without_moving_its_lines(shuffling, odd_folder):
+    catalogue = JOBS["gold_catalog"](shuffling, odd_folder).where("object_name = 'fact_sales'")
+    assert not moved_to_customers(catalogue)
+    expected = """
+        SELECT name AS column_name, (SELECT count(*) FROM fact_sales) AS row_count,
+            value AS null_count
+        FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM fact_sales) ON COLUMNS(*))
+    """
+    counts = catalogue.select("column_name", "row_count", "null_count")
+    assert_matches_sql(counts, odd_folder, expected)
