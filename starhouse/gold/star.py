@@ -92,7 +92,7 @@ class Star:
     @property
     def fact(self) -> DataFrame:
         """Every sales line with the keys of its customer and product; null where it has none."""
-        return _those_of(FACT_COLUMNS, self.flat)
+        return _those_of(FACT_COLUMNS, self.slim_flat)
 
     @property
     def hashed_fact(self) -> DataFrame:

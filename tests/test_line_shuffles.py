@@ -68,3 +68,10 @@ def test_the_catalogue_counts_the_fact_without_moving_its_lines(shuffling, odd_f
     """
     counts = catalogue.select("column_name", "row_count", "null_count")
     assert_matches_sql(counts, odd_folder, expected)
+
+
+def test_the_judged_fact_moves_product_keys_instead_of_numbers(shuffling, odd_folder):
+    fact = Star.over(read_silver(shuffling, odd_folder), SURROGATE_KEYS).fact
+    assert moved_to_customers(fact) & {"product_key", "sls_prd_key"} == {"product_key"}
+    rejected = JOBS["quarantine_bad_sales"](shuffling, odd_folder)
+    assert_matches_sql(rejected, odd_folder, "FROM quarantine_bad_sales")
