@@ -46,6 +46,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # The value that the library last gave the setting above, to tell it from the user's own.
 _FITTED_PARTITIONS = "spark.starhouse.fittedPartitions"
+_HAS_LARGE_TABLES = "spark.starhouse.hasLargeTables"
 _fitting = Lock()
 
 # These can only be set when a session starts.
@@ -90,7 +91,7 @@ def fit_tasks_to(spark: SparkSession, stored_bytes: int) -> None:
     if width <= min(partitions, _SMALL_TABLE_WIDTH):
         return
     with _fitting:
-        with_default_settings(spark, LARGE_TABLE_SETTINGS)
+        with_default_settings(spark, LARGE_TABLE_SETTINGS | {_HAS_LARGE_TABLES: "true"})
         if width <= partitions:
             return
         initial = spark.conf.get(_INITIAL_PARTITIONS, None)
@@ -100,6 +101,11 @@ def fit_tasks_to(spark: SparkSession, stored_bytes: int) -> None:
             spark.conf.set(_FITTED_PARTITIONS, width)
 
 
+def has_large_tables(spark: SparkSession) -> bool:
+    """Whether the session has opened a table that its tasks had to be fitted to."""
+    return spark.conf.get(_HAS_LARGE_TABLES, None) == "true"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))

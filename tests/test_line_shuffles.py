@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from starhouse import session
 from starhouse.gold.star import SURROGATE_KEYS, Star
+from starhouse.models import jobs as models
 from starhouse.quality.links import orphans
 from starhouse.registry import JOBS
 from starhouse.silver.jobs import read_silver
@@ -75,3 +76,12 @@ def test_the_judged_fact_moves_product_keys_instead_of_numbers(shuffling, odd_fo
     assert moved_to_customers(fact) & {"product_key", "sls_prd_key"} == {"product_key"}
     rejected = JOBS["quarantine_bad_sales"](shuffling, odd_folder)
     assert_matches_sql(rejected, odd_folder, "FROM quarantine_bad_sales")
+
+
+def test_cluster_features_join_customers_to_sums_only(shuffling, odd_folder, monkeypatch):
+    session.fit_tasks_to(shuffling, 9 * session.STORED_BYTES_PER_PARTITION)
+    monkeypatch.setattr(models, "cluster_customers", lambda report, clusters: report)
+    columns = ["customer_key", "recency_months", "order_count", "total_sales"]
+    features = models.customer_clusters(shuffling, odd_folder).select(columns)
+    assert not moved_to_customers(features)
+    assert_matches_sql(features, odd_folder, f"SELECT {', '.join(columns)} FROM report_customers")
