@@ -11,7 +11,7 @@ from starhouse.functions.numbers import total
 from starhouse.functions.text import is_blank
 from starhouse.gold.dimensions import DIMENSIONS, Dimension
 from starhouse.operators.components import connected_components
-from starhouse.operators.joins import join_summary
+from starhouse.operators.joins import join_summary, unmatched_values
 from starhouse.operators.reshape import filled, union_labelled
 from starhouse.quality.rules import repeated_values, tally
 from starhouse.scratch import stage
@@ -70,9 +70,9 @@ def without_dangling_keys(fact: DataFrame, customers: DataFrame, products: DataF
 def missing_references(silver: Layer) -> DataFrame:
     """Per relation, each value that is referred to but doesn't exist, and by how many rows."""
     missing = {
-        relation: tally(referring)
-        .join(members.distinct(), "value", "left_anti")
-        .select(F.col("value").cast("string").alias("missing_value"), "row_count")
+        relation: unmatched_values(referring, members).select(
+            F.col("value").cast("string").alias("missing_value"), "row_count"
+        )
         for relation, (referring, members) in _relations(silver).items()
     }
     return union_labelled(missing, "relation")

@@ -85,3 +85,9 @@ def test_cluster_features_join_customers_to_sums_only(shuffling, odd_folder, mon
     features = models.customer_clusters(shuffling, odd_folder).select(columns)
     assert not moved_to_customers(features)
     assert_matches_sql(features, odd_folder, f"SELECT {', '.join(columns)} FROM report_customers")
+
+
+def test_missing_references_are_found_without_a_join(shuffling, odd_folder):
+    missing = JOBS["check_missing_references"](shuffling, odd_folder)
+    assert "Join" not in plan_of(missing)
+    assert_matches_sql(missing, odd_folder, "FROM check_missing_references")
