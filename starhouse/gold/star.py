@@ -21,7 +21,7 @@ from starhouse.operators.digests import row_hash
 from starhouse.operators.joins import fits_broadcast, unmatched_values
 from starhouse.operators.sieve import may_match_any
 from starhouse.scratch import stage
-from starhouse.session import concurrently, shuffle_width
+from starhouse.session import concurrently, has_large_tables, shuffle_width
 from starhouse.warehouse.tables import SALES, SILVER, Layer
 
 SURROGATE_KEYS = (CUSTOMER_DIMENSION.key, PRODUCT_DIMENSION.key)
@@ -171,6 +171,7 @@ def define_views(
     ``silver_name`` and ``gold_name`` turn a table or view name into its name in the catalog.
     The views store no rows, so they always show the present state of silver. Whether the stored
     fact view broadcasts the products is decided by their size now, so define it again after a load.
+    A temporary one measures them only for large tables, where that repays the extra job.
     """
     names = {name: silver_name(name) for name in SILVER}
     line_columns = {name: source for source, name in _FACT_NAMES.items()}
@@ -179,7 +180,7 @@ def define_views(
         for dimension in DIMENSIONS
     }
     products = PRODUCT_DIMENSION.rows_sql(matching).format(**names)
-    few_products = not temporary and fits_broadcast(
+    few_products = (not temporary or has_large_tables(spark)) and fits_broadcast(
         spark.sql(products).select("product_id", PRODUCT_DIMENSION.business_key)
     )
     queries["fact_sales"] = f"""

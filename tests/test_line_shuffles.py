@@ -91,3 +91,10 @@ def test_missing_references_are_found_without_a_join(shuffling, odd_folder):
     missing = JOBS["check_missing_references"](shuffling, odd_folder)
     assert "Join" not in plan_of(missing)
     assert_matches_sql(missing, odd_folder, "FROM check_missing_references")
+
+
+def test_sql_over_large_sales_shuffles_no_lines_by_product(shuffling, odd_folder):
+    session.fit_tasks_to(shuffling, 9 * session.STORED_BYTES_PER_PARTITION)
+    answer = JOBS["query_gold"](shuffling, odd_folder)
+    assert "hashpartitioning(sls_prd_key" not in plan_of(answer)
+    assert_matches_sql(answer, odd_folder, "FROM customer_mix")
